@@ -26,13 +26,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     apply_required_conf(spark)
-    if checkpoint_dir:
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -42,6 +41,11 @@ def apply_required_conf(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# Session key remembering the folder picked for a local session without
+# spark.checkpoint.dir (that setting cannot change once the context runs).
+_LOCAL_ROOT = "rookline.local.checkpoint.root"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -49,15 +53,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     session without the setting gets a fresh folder of its own, because there
     the local disk is the only disk.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(_LOCAL_ROOT, None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         root = tempfile.mkdtemp(prefix="rookline-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+        spark.conf.set(_LOCAL_ROOT, root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 
