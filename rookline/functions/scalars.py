@@ -17,7 +17,7 @@ __all__ = [
     "col_of", "surrogate_key", "time_control_seconds", "time_control_increment",
     "impute_start", "from_epoch", "clock_seconds", "clock_text", "add_seconds",
     "seconds_between", "archive_month", "url_tail", "blank_to_null", "iso_utc",
-    "parse_datetime", "parse_date", "if_", "greatest_or_least", "SECONDS",
+    "parse_datetime", "parse_date", "parse_once", "if_", "greatest_or_least", "SECONDS",
     "is_json_number", "variant_seconds", "SURROGATE_NULL",
 ]
 
@@ -43,6 +43,16 @@ def col_of(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def parse_once(df, source: str, schema, alias: str):
+    """Add the JSON text ``source`` parsed with ``schema`` as struct ``alias``.
+
+    The parse runs inside a one-row generator.  Spark pushes filters below
+    plain projections by substituting their expressions, which would parse a
+    large payload once in the filter and again in the projection; filters on
+    generator output stay above it, so each payload is parsed exactly once."""
+    return df.select("*", F.inline(F.array(F.struct(F.from_json(source, schema).alias(alias)))))
+
+
 def surrogate_key(*fields) -> Column:
     """MD5 hex of the fields as text joined by '-', NULL written as a placeholder."""
     parts = [F.coalesce(col_of(f).cast("string"), F.lit(SURROGATE_NULL)) for f in fields]

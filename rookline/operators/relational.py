@@ -87,13 +87,17 @@ def flag_first(df: DataFrame, by: list[str], order: list[Column], name: str) ->
     return df.withColumn(name, F.row_number().over(w) == 1)
 
 
-def flag_extremes(df: DataFrame, by: list[str], value: str, first_name: str, last_name: str) -> DataFrame:
+def flag_extremes(df: DataFrame, by: list[str], value: str, first_name: str, last_name: str,
+                  stats_from: DataFrame | None = None) -> DataFrame:
     """Flags for ``value`` equal to its per-key minimum and maximum (ties all true,
     a NULL value gives NULL).
 
     Computed as a grouped aggregate joined back rather than a window, so wide
-    rows are not sorted per key and partial aggregation absorbs a hot key."""
-    ext = df.groupBy(*by).agg(F.min(value).alias("__min"), F.max(value).alias("__max"))
+    rows are not sorted per key and partial aggregation absorbs a hot key.
+    ``stats_from`` may supply the same keys and values from a narrower source
+    (for instance the raw table before an expensive projection)."""
+    ext = (stats_from if stats_from is not None else df).groupBy(*by).agg(
+        F.min(value).alias("__min"), F.max(value).alias("__max"))
     joined = df.join(ext, on=by, how="left")
     return (joined.withColumn(first_name, F.col(value) == F.col("__min"))
             .withColumn(last_name, F.col(value) == F.col("__max"))

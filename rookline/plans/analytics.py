@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookline.functions.scalars import (SECONDS, clock_seconds, time_control_increment, time_control_seconds,
-                                        url_tail)
+from rookline.functions.scalars import (SECONDS, clock_seconds, parse_once, time_control_increment,
+                                        time_control_seconds, url_tail)
 from rookline.operators.temporal import previous_values, running_aggregate, with_bucket
 from rookline.sources.schemas import GAME_PAYLOAD, MOVES_MAP
 from rookline.sources.tables import read_table
@@ -30,7 +30,7 @@ def with_side(src_games: DataFrame) -> DataFrame:
     The side is white when the lower-cased payload White name equals the
     lower-cased username, else black when Black's does, else NULL.  The
     outcome is the player's 'win', 'loss' or 'draw', NULL for other results."""
-    g = src_games.withColumn("g", F.from_json("payload", GAME_PAYLOAD))
+    g = parse_once(src_games, "payload", GAME_PAYLOAD, "g")
     user = F.lower("username")
     side = (F.when(F.lower("g.white.username") == user, F.lit("white"))
             .when(F.lower("g.black.username") == user, F.lit("black")))
@@ -264,11 +264,18 @@ def _live_sides(src_games: DataFrame) -> DataFrame:
         "base", time_control_seconds(tc)).withColumn("inc", time_control_increment(tc))
 
 
+def _shifted(arr: Column, first: Column) -> Column:
+    """``arr`` moved one place right, with ``first`` in front (the 'previous' of each element)."""
+    return F.concat(F.array(first), F.slice(arr, 1, F.greatest(F.size(arr) - 1, F.lit(0))))
+
+
 def player_moves(src_games: DataFrame) -> DataFrame:
     """The tracked player's own moves in live games, with clock and think time.
 
     Think time = previous clock of the side (the base time before its first
-    clocked move) + increment − this clock; rounds without the clock skipped."""
+    clocked move) + increment − this clock; rounds without the clock skipped.
+    The previous clock comes from a shifted copy of the clock array, so each
+    game's rounds are walked once."""
     g = _live_sides(src_games)
     rounds = _sorted_rounds(F.col("g.parsed_pgn.moves"))
     is_white = F.col("side") == "white"
@@ -277,11 +284,14 @@ def player_moves(src_games: DataFrame) -> DataFrame:
         F.when(is_white, r["white_move"]).otherwise(r["black_move"]).alias("move"),
         clock_seconds(F.when(is_white, r["white_clock"]).otherwise(r["black_clock"])).alias("clock"))),
         lambda r: r["clock"].isNotNull())
+    g = g.select("username", "game_url", "time_class", "base", "inc",
+                 F.inline(F.array(F.struct(mine.alias("__mine")))))
     base = F.col("base").cast(SECONDS)
     inc = F.col("inc").cast(SECONDS)
-    with_prev = F.transform(mine, lambda r, i: F.struct(
+    prev = _shifted(F.transform("__mine", lambda r: r["clock"]), base)
+    with_prev = F.zip_with("__mine", prev, lambda r, p: F.struct(
         r["round"].alias("round"), r["move"].alias("move"), r["clock"].alias("clock"),
-        (F.when(i == 0, base).otherwise(mine[i - 1]["clock"]) + inc - r["clock"]).cast(SECONDS).alias("think")))
+        (p + inc - r["clock"]).cast(SECONDS).alias("think")))
     x = g.select("username", "game_url", "time_class", "base", F.explode(with_prev).alias("m"))
     return x.select("username", "game_url", "time_class", "base", F.col("m.round").alias("round"),
                     F.col("m.move").alias("move"), F.col("m.clock").alias("remaining_seconds"),
@@ -329,20 +339,25 @@ def clock_anomalies(src_games: DataFrame) -> DataFrame:
     """Games with inconsistent clocks: missing White clocks, missing mid-game
     Black clocks, gaps in round numbers, or (live) clocks rising by more than
     the increment."""
-    g = src_games.withColumn("g", F.from_json("payload", GAME_PAYLOAD)).where(
-        F.col("g.parsed_pgn.moves").isNotNull())
-    rounds = _sorted_rounds(F.col("g.parsed_pgn.moves"))
-    g = g.withColumn("r", rounds).where(F.col("r").isNotNull())
+    g = parse_once(src_games, "payload", GAME_PAYLOAD, "g")
+    g = g.select("username", "game_url", "g", F.inline(F.array(F.struct(
+        _sorted_rounds(F.col("g.parsed_pgn.moves")).alias("r"))))).where(F.col("r").isNotNull())
     tc = F.col("g.time_control")
     live = tc.rlike(r"^\d+\z") | tc.rlike(r"^\d+\+\d+\z")
     inc = time_control_increment(tc).cast(SECONDS)
     last_round = F.array_max(F.transform("r", lambda x: x["round"]))
 
+    def clocks(side: str) -> Column:
+        return F.filter(F.transform("r", lambda x: clock_seconds(x[f"{side}_clock"])), lambda c: c.isNotNull())
+
     def rises(side: str) -> Column:
-        clocks = F.filter(F.transform("r", lambda x: clock_seconds(x[f"{side}_clock"])), lambda c: c.isNotNull())
-        flags = F.transform(clocks, lambda c, i: F.when((i > 0) & (c > clocks[i - 1] + inc), 1).otherwise(0))
+        arr = F.col(f"__{side}_clocks")
+        prev = _shifted(arr, F.lit(None).cast(SECONDS))
+        flags = F.zip_with(arr, prev, lambda c, p: F.when(c > p + inc, 1).otherwise(0))
         return F.aggregate(flags, F.lit(0), lambda a, b: a + b)
 
+    g = g.select("username", "game_url", "r", "g", F.inline(F.array(F.struct(
+        clocks("white").alias("__white_clocks"), clocks("black").alias("__black_clocks")))))
     x = g.select(
         "username", "game_url",
         F.size(F.filter("r", lambda x: x["white_clock"].isNull())).cast("bigint").alias("missing_white_clock"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookline.functions.scalars import (archive_month, from_epoch, greatest_or_least, is_json_number,
-                                        surrogate_key, url_tail, variant_seconds)
+                                        parse_once, surrogate_key, variant_seconds)
 from rookline.operators.relational import type_mapper
 from rookline.operators.temporal import asof_latest
 from rookline.sources.schemas import ARCHIVES_PAYLOAD, PLAYER_PAYLOAD, GAME_PAYLOAD
@@ -135,7 +135,7 @@ def latest_game_per_player(archives: DataFrame, src_games: DataFrame, months: in
     listed = archives.select("username", "archive_month").where(F.col("archive_month").isNotNull()).distinct()
     rank = F.dense_rank().over(Window.partitionBy("username").orderBy(F.col("archive_month").desc()))
     recent = listed.withColumn("__r", rank).where(F.col("__r") <= months).drop("__r")
-    g = src_games.select("username", "game_url", F.from_json("payload", GAME_PAYLOAD).alias("g"))
+    g = parse_once(src_games.select("username", "game_url", "payload"), "payload", GAME_PAYLOAD, "g")
     start = F.when(is_json_number("g.start_time"), variant_seconds("g.start_time"))
     end = F.when(is_json_number("g.end_time"), variant_seconds("g.end_time"))
     sort_time = F.when(start > 0, start).otherwise(end)

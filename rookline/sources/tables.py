@@ -14,13 +14,28 @@ LANDING_TABLES = ("roster", "player_polls", "archive_polls", "src_games",
                   "game_responses", "poll_responses", "feed_keys")
 
 
+# Tables whose rows carry large JSON documents; parsing them is the main CPU cost.
+JSON_HEAVY = ("src_games", "game_responses")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Scan one table of a data folder (JSON-heavy tables spread over all cores)."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in JSON_HEAVY else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster's cores when it yields fewer splits
+    than cores (a few small files), so CPU-bound JSON parsing runs in
+    parallel.  Large inputs already have more splits and are left alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
