@@ -369,6 +369,61 @@ def clock_anomalies(src_games: DataFrame) -> DataFrame:
                    | (F.col("round_gaps") > 0) | (F.col("clock_rises") > 0))
 
 
+# Reference SQL (DuckDB) stating each result plainly, used to test the jobs.
+
+PLAYER_RESULTS_SQL = """
+with s as (
+    select username, payload->>'$.time_class' as time_class, payload->>'$.parsed_pgn.result' as res,
+           case when lower(payload->>'$.white.username') = lower(username) then 'white'
+                when lower(payload->>'$.black.username') = lower(username) then 'black' end as side
+    from src_games
+), o as (
+    select username, time_class,
+           case when side is null then null
+                when (side = 'white' and res = '1-0') or (side = 'black' and res = '0-1') then 'win'
+                when (side = 'white' and res = '0-1') or (side = 'black' and res = '1-0') then 'loss'
+                when res = '1/2-1/2' then 'draw' end as outcome
+    from s
+)
+select username, time_class, count(*) as games,
+       count(*) filter (where outcome = 'win') as wins,
+       count(*) filter (where outcome = 'loss') as losses,
+       count(*) filter (where outcome = 'draw') as draws,
+       (count(*) filter (where outcome = 'win') + 0.5 * count(*) filter (where outcome = 'draw')) / count(*) as score
+from o where outcome is not null
+group by username, time_class
+"""
+
+TIME_CONTROL_CATALOG_SQL = """
+select payload->>'$.time_control' as time_control, payload->>'$.time_class' as time_class,
+       case when regexp_full_match(payload->>'$.time_control', '[0-9]+/[0-9]+')
+                 then cast(split_part(payload->>'$.time_control', '/', 2) as bigint)
+            when regexp_full_match(payload->>'$.time_control', '[0-9]+[+][0-9]+')
+                 then cast(split_part(payload->>'$.time_control', '+', 1) as bigint)
+            when regexp_full_match(payload->>'$.time_control', '[0-9]+')
+                 then cast(payload->>'$.time_control' as bigint) end as base_seconds,
+       case when regexp_full_match(payload->>'$.time_control', '[0-9]+[+][0-9]+')
+                 then cast(split_part(payload->>'$.time_control', '+', 2) as bigint) else 0 end as increment_seconds,
+       count(*) as games
+from src_games
+group by 1, 2
+"""
+
+DISTINCT_GAMES_SQL = """
+with ranked as (
+    select *, row_number() over (partition by game_url order by ingested_at_utc desc, username desc) as rn,
+           count(distinct username) over (partition by game_url) as tracked_players,
+           max(end_time_utc) over (partition by game_url) as last_end
+    from src_games
+)
+select game_url, payload->>'$.uuid' as uuid, last_end at time zone 'UTC' as end_time_utc,
+       payload->>'$.time_class' as time_class, payload->>'$.time_control' as time_control,
+       payload->>'$.white.username' as white_username, payload->>'$.black.username' as black_username,
+       payload->>'$.parsed_pgn.result' as result, tracked_players
+from ranked where rn = 1
+"""
+
+
 # Jobs over a data folder.
 
 def _games(spark, data_dir):

@@ -165,6 +165,51 @@ def archive_coverage(archives: DataFrame, src_games: DataFrame) -> DataFrame:
                     F.coalesce("games", F.lit(0)).cast("bigint").alias("games"))
 
 
+# Reference SQL (DuckDB) stating each result plainly, used to test the jobs.
+
+POLL_ERROR_SUMMARY_SQL = """
+with p as (
+    select method, username, ingested_at_utc, payload, error from player_polls
+    union all
+    select method, username, ingested_at_utc, payload, error from archive_polls
+)
+select method, username, cast(ingested_at_utc at time zone 'UTC' as date) as day,
+       count(*) as polls,
+       count(*) filter (where payload is not null) as ok,
+       count(*) filter (where payload is null and error like 'not_found:%') as not_found,
+       count(*) filter (where payload is null and error is not null and error not like 'not_found:%') as failed,
+       count(*) filter (where payload is null and error is null) as empty
+from p
+group by all
+"""
+
+LANDING_DUPLICATES_SQL = """
+with p as (
+    select method, username, ingested_at_utc, payload, error from player_polls
+    union all
+    select method, username, ingested_at_utc, payload, error from archive_polls
+)
+select method, username, ingested_at_utc at time zone 'UTC' as ingested_at_utc, count(*) as copies,
+       count(distinct coalesce(payload, '<null>') || '|' || coalesce(error, '<null>')) = 1 as identical
+from p
+group by method, username, ingested_at_utc
+having count(*) > 1
+"""
+
+POLL_GAPS_SQL = """
+with t as (select distinct username, ingested_at_utc from player_polls),
+pairs as (
+    select a.username, a.ingested_at_utc as gap_start, min(b.ingested_at_utc) as gap_end
+    from t a join t b on a.username = b.username and b.ingested_at_utc > a.ingested_at_utc
+    group by a.username, a.ingested_at_utc
+)
+select username, gap_start at time zone 'UTC' as gap_start, gap_end at time zone 'UTC' as gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 as gap_seconds
+from pairs
+where (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 > 600
+"""
+
+
 # Jobs over a data folder.
 
 def poll_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

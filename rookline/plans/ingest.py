@@ -287,6 +287,17 @@ def new_games_feed(roster: DataFrame, src_games: DataFrame, game_responses: Data
                         F.col("f.new_count").cast("bigint").alias("new_count"), F.col("f.max_end").alias("max_end"))
 
 
+# Reference SQL (DuckDB) stating each result plainly, used to test the jobs.
+
+HIGH_WATER_MARKS_SQL = """
+select username,
+       max(end_time_utc) at time zone 'UTC' as mark,
+       (max(end_time_utc) + interval 1 second) at time zone 'UTC' as fetch_from
+from src_games
+group by username
+"""
+
+
 # Jobs over a data folder.
 
 def validate_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,6 +168,38 @@ def last_game_asof_poll(player_polls: DataFrame, src_games: DataFrame) -> DataFr
     return j.select("username", "ingested_at_utc", F.col("__m.ts").alias("last_game_dt"), "games_before")
 
 
+# Reference SQL (DuckDB): the as-of written as a plain inequality join.
+
+LAST_GAME_ASOF_POLL_SQL = """
+with polls as (select distinct username, ingested_at_utc from player_polls)
+select p.username,
+       p.ingested_at_utc at time zone 'UTC' as ingested_at_utc,
+       max(g.end_time_utc) at time zone 'UTC' as last_game_dt,
+       count(g.end_time_utc) as games_before
+from polls p
+left join src_games g on g.username = p.username and g.end_time_utc <= p.ingested_at_utc
+group by p.username, p.ingested_at_utc
+"""
+
+GAME_ARCHIVES_SQL = """
+with ok as (
+    select username, ingested_at_utc, payload,
+           row_number() over (partition by username order by ingested_at_utc desc, payload desc) as rn
+    from archive_polls where payload is not null
+), urls as (
+    select username, ingested_at_utc, unnest(from_json(payload->'$.archives', '["VARCHAR"]')) as archive_url
+    from ok where rn = 1
+), months as (
+    select *, cast(strptime(substr(split_part(archive_url, 'games/', 2), 1, 7), '%Y/%m') as date) as archive_month
+    from urls
+)
+select md5(username || '-' || archive_url) as id, username, ingested_at_utc at time zone 'UTC' as ingested_dt,
+       archive_url, archive_month,
+       archive_month = max(archive_month) over (partition by username) as flag_most_recent_archive
+from months
+"""
+
+
 # Jobs over a data folder.
 
 def player_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
