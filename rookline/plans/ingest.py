@@ -13,6 +13,8 @@ so the driver loops only over the (small) number of fetches per player.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -256,13 +258,17 @@ def ingest_summary(roster: DataFrame, game_responses: DataFrame, src_games: Data
     # Exact repeats of a response are separate rows; count each one.
     per_response = keyed.join(with_games.select("__response").distinct(), on="__response", how="left_semi")
     result = ingest_games(src_games, game_responses, roster)
-    stats = names.agg(F.countDistinct("username").alias("players_seen")).crossJoin(
-        per_response.agg(F.count(F.lit(1)).alias("players_ingested"))).crossJoin(
-        result.submitted.agg(F.count(F.lit(1)).alias("games_upserted"))).crossJoin(
-        responses.agg(F.count_if(F.col("transport_error").isNotNull() | F.col("body").isNull())
-                      .alias("fetch_errors")))
-    return stats.select(*[F.col(c).cast("bigint") for c in
-                          ("players_seen", "players_ingested", "games_upserted", "fetch_errors")])
+    # Four one-row counts, combined as (metric, value) rows and folded into one row.
+    metrics = [
+        names.agg(F.countDistinct("username").alias("v")).withColumn("m", F.lit("players_seen")),
+        per_response.agg(F.count(F.lit(1)).alias("v")).withColumn("m", F.lit("players_ingested")),
+        result.submitted.agg(F.count(F.lit(1)).alias("v")).withColumn("m", F.lit("games_upserted")),
+        responses.agg(F.count_if(F.col("transport_error").isNotNull() | F.col("body").isNull()).alias("v"))
+        .withColumn("m", F.lit("fetch_errors")),
+    ]
+    long = reduce(DataFrame.unionByName, metrics)
+    names_out = ("players_seen", "players_ingested", "games_upserted", "fetch_errors")
+    return long.agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).cast("bigint").alias(n) for n in names_out])
 
 
 def new_games_feed(roster: DataFrame, src_games: DataFrame, game_responses: DataFrame,
