@@ -165,6 +165,18 @@ def archive_coverage(archives: DataFrame, src_games: DataFrame) -> DataFrame:
                     F.coalesce("games", F.lit(0)).cast("bigint").alias("games"))
 
 
+def ingest_lag(src_games: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """How long after a game ends it reaches the landed table, per player and
+    UTC day of the game end: games, mean, approximate p90 and maximum lag in
+    seconds.  Rows without an end time are left out; a replaced row counts
+    with its latest write."""
+    g = src_games.where(F.col("end_time_utc").isNotNull())
+    lag = (F.unix_micros("ingested_at_utc") - F.unix_micros("end_time_utc")) / 1e6
+    return g.groupBy("username", F.to_date("end_time_utc").alias("day")).agg(
+        F.count(F.lit(1)).alias("games"), F.avg(lag).alias("mean_lag_seconds"),
+        F.percentile_approx(lag, 0.9, accuracy).alias("p90_lag_seconds"), F.max(lag).alias("max_lag_seconds"))
+
+
 # Reference SQL (DuckDB) stating each result plainly, used to test the jobs.
 
 POLL_ERROR_SUMMARY_SQL = """
@@ -245,6 +257,10 @@ def profile_asof_game_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_asof_game(read_table(spark, data_dir, "src_games"), read_table(spark, data_dir, "player_polls"))
 
 
+def ingest_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_lag(read_table(spark, data_dir, "src_games"))
+
+
 def archive_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_coverage(game_archives(read_table(spark, data_dir, "archive_polls")),
                             read_table(spark, data_dir, "src_games"))

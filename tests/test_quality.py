@@ -28,3 +28,13 @@ def test_not_null_and_unique(spark):
 
 def test_there_are_24_checks():
     assert len(CHECKS) == 24
+
+
+def test_ingest_lag_per_player_day(spark):
+    from rookline.plans.audits import ingest_lag
+    from tests.builders import games_df, ts
+    g = games_df(spark, [("a", "u1", ts("2024-01-01 10:00:00"), ts("2024-01-01 10:10:00"), "{}"),
+                         ("a", "u2", ts("2024-01-01 11:00:00"), ts("2024-01-01 11:00:30"), "{}"),
+                         ("a", "u3", None, ts("2024-01-01 11:00:30"), "{}")])
+    r = ingest_lag(g).collect()
+    assert len(r) == 1 and r[0].games == 2 and r[0].max_lag_seconds == 600.0 and r[0].mean_lag_seconds == 315.0
