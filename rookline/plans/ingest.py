@@ -30,19 +30,17 @@ FEED_PREFIX = "chesscom_games"
 def validate_roster(roster: DataFrame) -> DataFrame:
     """Trim fields, default and check the platform, blank names to NULL.
 
-    A blank username or an unknown platform fails the job.  The check sits in
-    the ``username`` expression itself, so no downstream projection can prune
-    it away."""
+    A blank username or an unknown platform fails the job.  The check is a
+    filter that raises on a bad row, so no downstream projection or bare
+    count can prune it away."""
     user = blank_to_null("username")
     platform = F.coalesce(F.lower(blank_to_null("online_platform")), F.lit("chesscom"))
-    bad_user = user.isNull()
-    bad_platform = ~platform.isin(*PLATFORMS)
-    checked = (F.when(bad_user, F.raise_error(F.lit("roster has a blank username")))
-               .when(bad_platform, F.raise_error(F.concat(
-                   F.lit("unknown platform for "), user, F.lit(": "), platform)))
-               .otherwise(user))
-    return roster.select(checked.cast("string").alias("username"), platform.alias("online_platform"),
-                         blank_to_null("player_name").alias("player_name"))
+    check = (F.when(user.isNull(), F.raise_error(F.lit("roster has a blank username")))
+             .when(~platform.isin(*PLATFORMS), F.raise_error(F.concat(
+                 F.lit("unknown platform for "), user, F.lit(": "), platform)))
+             .otherwise(F.lit(True)))
+    return roster.where(check).select(user.alias("username"), platform.alias("online_platform"),
+                                      blank_to_null("player_name").alias("player_name"))
 
 
 def roster_names(roster: DataFrame) -> DataFrame:

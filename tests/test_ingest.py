@@ -120,3 +120,8 @@ def test_marks_and_feed(spark):
         ("chesscom_games:alice:2024-06-01T12:00:01+00:00", 2, ts("2024-06-02 00:00:00"))]
     seen = spark.createDataFrame([(feed[0].run_key, ts("2024-06-02 00:00:00"))], FEED_KEYS)
     assert new_games_feed(roster, games, resp, seen).collect() == []
+
+
+def test_roster_check_survives_a_bare_count(spark):
+    with pytest.raises(Exception):
+        validate_roster(roster_df(spark, [("ok", None, None), (" ", None, None)])).count()
