@@ -123,3 +123,17 @@ def union_relations(relations: list[DataFrame], include: list[str] | None = None
 def union_distinct(*relations: DataFrame) -> DataFrame:
     """Multi-way UNION (duplicates removed)."""
     return reduce(lambda a, b: a.unionByName(b), relations).distinct()
+
+
+def upsert(target: DataFrame, batch: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Keyed upsert: each batch key keeps its last row by ``order`` and replaces
+    every other column of the target row with that key (NULLs included).
+
+    The last write per key is a grouped max over a struct, so a key repeated
+    many times in one batch stays a partial aggregate; the replacement is an
+    anti-join plus a union by name."""
+    value_cols = [c for c in target.columns if c not in keys]
+    last = batch.groupBy(*keys).agg(F.max(F.struct(F.struct(*order).alias("__o"), *value_cols)).alias("__b"))
+    latest = last.select(*keys, *[F.col(f"__b.{c}").alias(c) for c in value_cols])
+    kept = target.join(latest.select(*keys), on=keys, how="left_anti")
+    return kept.select(*target.columns).unionByName(latest.select(*target.columns))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookline.functions.scalars import blank_to_null, from_epoch, is_json_number, iso_utc, variant_seconds
+from rookline.operators.relational import upsert
 from rookline.session import checkpoint_root
 from rookline.sources.schemas import GAME_RESPONSE_BODY, GAMES, POLL_METHODS
 from rookline.sources.tables import read_table
@@ -174,14 +175,10 @@ def _passes_mark(end_time_utc, fetched_at, mark):
 
 def _latest_per_key(rows: DataFrame) -> DataFrame:
     """Last write per (username, game_url): latest round, then later listing."""
-    order = F.struct("__round", "month_pos", "game_pos")
-    best = rows.groupBy("username", "game_url").agg(
-        F.max(F.struct(order.alias("o"), "player_name", "end_time_utc", "ingested_at_utc", "payload"))
-        .alias("b"))
-    return best.select("username", F.col("b.player_name").alias("player_name"), "game_url",
-                       F.col("b.end_time_utc").alias("end_time_utc"),
-                       F.col("b.ingested_at_utc").alias("ingested_at_utc"),
-                       F.col("b.payload").alias("payload"), F.lit(None).cast("string").alias("error"))
+    shaped = rows.select("username", "player_name", "game_url", "end_time_utc", "ingested_at_utc", "payload",
+                         F.lit(None).cast("string").alias("error"), "__round", "month_pos", "game_pos")
+    empty = shaped.limit(0).select(*GAMES.fieldNames())
+    return upsert(empty, shaped, ["username", "game_url"], ["__round", "month_pos", "game_pos"])
 
 
 class IngestResult:
@@ -241,8 +238,8 @@ def ingest_games(src_games: DataFrame, game_responses: DataFrame, roster: DataFr
     if submitted is None:
         submitted = cand.limit(0)
     upserted = _latest_per_key(submitted)
-    table = (src_games.join(upserted.select("username", "game_url"), on=["username", "game_url"], how="left_anti")
-             .select(*GAMES.fieldNames()).unionByName(upserted.select(*GAMES.fieldNames())))
+    table = upsert(src_games.select(*GAMES.fieldNames()), upserted.withColumn("__o", F.lit(0)),
+                   ["username", "game_url"], ["__o"])
     return IngestResult(table, submitted, upserted)
 
 

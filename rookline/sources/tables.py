@@ -60,3 +60,30 @@ def materialize(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def empty_table(spark: SparkSession, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def model_table_name(model: str, alias: str | None = None, meta_alias: str | None = None) -> str:
+    """A model's table name: the explicit alias, else the configured alias, else the model name."""
+    return alias or meta_alias or model
+
+
+def model_table_path(root: str, model: str, alias: str | None = None, meta_alias: str | None = None,
+                     schema: str | None = None, folder: str | None = None, default_schema: str = "main") -> str:
+    """Where a model is stored: ``root/<schema>/<name>``; the schema is the explicit
+    one, else the model's folder, else the default."""
+    return os.path.join(root, schema or folder or default_schema, model_table_name(model, alias, meta_alias))
+
+
+def create_landing(spark: SparkSession, root: str) -> list[str]:
+    """Create the six empty landing tables (games and the five poll logs) under
+    ``root`` with their fixed schemas, where they do not exist yet.  Existing
+    tables are left untouched; returns the tables created."""
+    from rookline.sources.schemas import GAMES, POLL_LOG, POLL_METHODS
+    wanted = {"games": GAMES, **{t: POLL_LOG for t in POLL_METHODS.values()}}
+    made = []
+    for name, schema in wanted.items():
+        path = os.path.join(root, name)
+        if not table_exists(spark, path):
+            spark.createDataFrame([], schema).write.parquet(path)
+            made.append(name)
+    return made

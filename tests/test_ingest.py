@@ -125,3 +125,20 @@ def test_marks_and_feed(spark):
 def test_roster_check_survives_a_bare_count(spark):
     with pytest.raises(Exception):
         validate_roster(roster_df(spark, [("ok", None, None), (" ", None, None)])).count()
+
+
+def test_generic_upsert_last_write_wins_and_replaces_nulls(spark):
+    from rookline.operators.relational import upsert
+    target = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, v int, w string")
+    batch = spark.createDataFrame([("a", 5, None, 1), ("a", 6, None, 2), ("c", 7, "z", 1)],
+                                  "k string, v int, w string, o int")
+    out = sorted(tuple(r) for r in upsert(target, batch, ["k"], ["o"]).collect())
+    assert out == [("a", 6, None), ("b", 2, "y"), ("c", 7, "z")]
+
+
+def test_create_landing_and_table_names(spark, tmp_path):
+    from rookline.sources.tables import create_landing, model_table_path
+    made = create_landing(spark, str(tmp_path))
+    assert sorted(made) == ["archives", "games", "games_to_move", "player", "player_stats", "tournaments"]
+    assert create_landing(spark, str(tmp_path)) == []
+    assert model_table_path("/w", "chesscom_games", meta_alias="games", folder="chesscom") == "/w/chesscom/games"
