@@ -75,21 +75,16 @@ def time_control_increment(tc) -> Column:
             .otherwise(F.lit(0).cast("bigint")))
 
 
-def _hms_micros(text: Column) -> Column:
-    """Microseconds of an 'H:MM:SS[.f]' text (a two-part text reads as H:MM)."""
+def clock_seconds(clock) -> Column:
+    """A clock text 'H:MM:SS[.f]' as seconds, decimal(18,6); hours may exceed 24
+    (a two-part text reads as H:MM)."""
+    text = col_of(clock)
     parts = F.split(text, ":")
     n = F.size(parts)
-    h = F.when(n >= 2, parts.getItem(0)).cast("decimal(18,6)")
-    m = F.when(n == 3, parts.getItem(1)).when(n == 2, parts.getItem(1)).cast("decimal(18,6)")
-    s = F.when(n == 3, parts.getItem(2)).otherwise(F.lit("0")).cast("decimal(18,6)")
-    total = h * 3600 + m * 60 + s
-    return F.when(text.isNotNull(), (total * 1000000).cast("bigint"))
-
-
-def clock_seconds(clock) -> Column:
-    """A clock text 'H:MM:SS[.f]' as seconds, decimal(18,6); hours may exceed 24."""
-    clock = col_of(clock)
-    return (_hms_micros(clock).cast("decimal(24,0)") / F.lit(1000000)).cast(SECONDS)
+    h = F.when(n >= 2, parts.getItem(0)).cast("bigint")
+    m = F.when(n >= 2, parts.getItem(1)).cast("bigint")
+    s = F.when(n == 3, parts.getItem(2)).otherwise(F.lit("0")).cast(SECONDS)
+    return ((h * 3600 + m * 60).cast(SECONDS) + s).cast(SECONDS)
 
 
 def clock_text(seconds) -> Column:
