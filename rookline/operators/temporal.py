@@ -19,6 +19,30 @@ from pyspark.sql import functions as F
 from rookline.functions.scalars import seconds_between, surrogate_key, add_seconds
 
 
+def clock_delta(clock: Column, w, is_first: Column, base: Column, increment: Column) -> Column:
+    """Time used on a move from a clock showing time *left*: the previous clock
+    (``base`` on the first move) minus (this clock minus the increment), with
+    NULL read as 0 and negatives kept.  ``w`` orders the moves of one game."""
+    first = base - (clock - increment)
+    later = F.lag(clock).over(w) - (clock - increment)
+    return F.coalesce(F.when(is_first, first).otherwise(later), F.lit(0))
+
+
+def forward_timeline(anchor: Column, duration: Column, w, is_first: Column) -> Column:
+    """Start of each step when steps run forward from ``anchor``: the anchor on
+    the first step, else the anchor plus all earlier steps' durations (NULL
+    when the first step is missing)."""
+    earlier = F.sum(duration).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    return F.when(is_first, anchor).otherwise(add_seconds(anchor, earlier))
+
+
+def backward_timeline(anchor: Column, duration: Column, w_desc) -> Column:
+    """Start of each step when steps are walked back from an end ``anchor``:
+    the anchor minus this and every later step's duration (``w_desc`` orders
+    the steps latest first)."""
+    return add_seconds(anchor, -F.sum(duration).over(w_desc))
+
+
 def with_bucket(df: DataFrame, ts: str, unit: str = "day", name: str = "__bucket") -> DataFrame:
     """Add the time bucket a row's timeline position falls in."""
     return df.withColumn(name, F.date_trunc(unit, F.col(ts)))
