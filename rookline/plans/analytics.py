@@ -409,6 +409,63 @@ from src_games
 group by 1, 2
 """
 
+OPENING_PERFORMANCE_SQL = """
+with s as (
+    select username, split_part(payload->>'$.eco', '/', -1) as opening, payload->>'$.parsed_pgn.result' as res,
+           case when lower(payload->>'$.white.username') = lower(username) then 'white'
+                when lower(payload->>'$.black.username') = lower(username) then 'black' end as side
+    from src_games
+), o as (
+    select username, opening, side,
+           case when (side = 'white' and res = '1-0') or (side = 'black' and res = '0-1') then 'win'
+                when (side = 'white' and res = '0-1') or (side = 'black' and res = '1-0') then 'loss'
+                when res = '1/2-1/2' then 'draw' end as outcome
+    from s where side is not null
+)
+select username, opening, side, count(*) as games,
+       count(*) filter (where outcome = 'win') as wins, count(*) filter (where outcome = 'draw') as draws,
+       count(*) filter (where outcome = 'loss') as losses,
+       (count(*) filter (where outcome = 'win') + 0.5 * count(*) filter (where outcome = 'draw')) / count(*) as score
+from o where outcome is not null
+group by username, opening, side
+"""
+
+HEAD_TO_HEAD_SQL = """
+with holders as (
+    select game_url, min(username) as player_a, max(username) as player_b, max(end_time_utc) as last_end,
+           arg_max(payload, (ingested_at_utc, username)) as payload
+    from src_games group by game_url having count(distinct username) = 2
+), s as (
+    select player_a, player_b, last_end, payload->>'$.parsed_pgn.result' as res,
+           case when lower(payload->>'$.white.username') = lower(player_a) then 'white'
+                when lower(payload->>'$.black.username') = lower(player_a) then 'black' end as a_side
+    from holders
+)
+select player_a, player_b, count(*) as games,
+       count(*) filter (where (a_side = 'white' and res = '1-0') or (a_side = 'black' and res = '0-1')) as a_wins,
+       count(*) filter (where (a_side = 'white' and res = '0-1') or (a_side = 'black' and res = '1-0')) as b_wins,
+       count(*) filter (where res = '1/2-1/2') as draws,
+       max(last_end) at time zone 'UTC' as last_played
+from s where a_side is not null and res in ('1-0', '0-1', '1/2-1/2')
+group by player_a, player_b
+"""
+
+LONGEST_GAMES_SQL = """
+with d as (
+    select game_url, max(end_time_utc) as end_time_utc, arg_max(payload, (ingested_at_utc, username)) as payload
+    from src_games group by game_url
+), r as (
+    select payload->>'$.time_class' as time_class, game_url, end_time_utc,
+           cast(len(json_keys(payload->'$.parsed_pgn.moves')) as int) as rounds
+    from d where json_type(payload->'$.parsed_pgn.moves') = 'OBJECT'
+), ranked as (
+    select *, cast(row_number() over (partition by time_class order by rounds desc, game_url) as int) as rank from r
+)
+select time_class, rank, game_url, rounds, end_time_utc at time zone 'UTC' as end_time_utc
+from ranked where rank <= 10
+"""
+
+
 DISTINCT_GAMES_SQL = """
 with ranked as (
     select *, row_number() over (partition by game_url order by ingested_at_utc desc, username desc) as rn,

@@ -208,6 +208,31 @@ group by method, username, ingested_at_utc
 having count(*) > 1
 """
 
+FOLLOWER_GROWTH_SQL = """
+with ok as (
+    select username, ingested_at_utc, cast(payload->>'$.followers' as bigint) as followers,
+           payload->>'$.league' as league
+    from player_polls where payload is not null
+), seq as (
+    select *, lag(league) over (partition by username order by ingested_at_utc) as prev_league,
+           row_number() over (partition by username order by ingested_at_utc) as n
+    from ok
+), ends as (
+    select username, min(ingested_at_utc) as first_poll, max(ingested_at_utc) as last_poll,
+           arg_min(followers, ingested_at_utc) as first_followers, arg_max(followers, ingested_at_utc) as last_followers,
+           count(*) filter (where n > 1 and prev_league is distinct from league) as league_changes
+    from seq group by username
+)
+select username, first_poll at time zone 'UTC' as first_poll, last_poll at time zone 'UTC' as last_poll,
+       first_followers, last_followers, last_followers - first_followers as growth,
+       case when last_poll = first_poll then null
+            else (last_followers - first_followers) / ((epoch_us(last_poll) - epoch_us(first_poll)) / 86400e6) end
+           as per_day,
+       league_changes
+from ends
+"""
+
+
 POLL_GAPS_SQL = """
 with t as (select distinct username, ingested_at_utc from player_polls),
 pairs as (

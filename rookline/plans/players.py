@@ -200,6 +200,35 @@ from months
 """
 
 
+PLAYER_SNAPSHOT_SQL = """
+with p as (
+    select username, ingested_at_utc at time zone 'UTC' as ingested_dt, ingested_at_utc, payload from player_polls
+), last_game as (
+    select p.username, p.ingested_at_utc, max(g.end_time_utc) at time zone 'UTC' as last_game_dt
+    from (select distinct username, ingested_at_utc from p) p
+    join src_games g on g.username = p.username and g.end_time_utc <= p.ingested_at_utc
+    group by all
+), s as (
+    select p.*, l.last_game_dt,
+           to_timestamp(cast(payload->>'$.last_online' as bigint)) at time zone 'UTC' as reported,
+           row_number() over (partition by p.username order by p.ingested_dt desc) as rn
+    from p left join last_game l on l.username = p.username and l.ingested_at_utc = p.ingested_at_utc
+)
+select md5(username || '-' || cast(ingested_dt as varchar)) as id, username,
+       payload->>'$.player_id' as player_id, payload->>'$."@id"' as api_id, payload->>'$.url' as url,
+       payload->>'$.name' as name, payload->>'$.avatar' as avatar, payload->>'$.league' as league,
+       payload->>'$.status' as status, split_part(payload->>'$.country', '/', -1) as country,
+       cast(payload->>'$.is_streamer' as boolean) as is_streamer, cast(payload->>'$.verified' as boolean) as verified,
+       cast(payload->>'$.followers' as bigint) as followers, ingested_dt,
+       to_timestamp(cast(payload->>'$.joined' as bigint)) at time zone 'UTC' as joined_dt,
+       cast(payload->'$.streaming_platforms' as varchar) as streaming_platforms,
+       rn = 1 as flag_latest_snapshot,
+       case when last_game_dt is null then reported when reported is null then last_game_dt
+            else greatest(last_game_dt, reported) end as last_online_dt
+from s
+"""
+
+
 # Jobs over a data folder.
 
 def player_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
