@@ -19,6 +19,23 @@ from rookline.plans.players import game_archives
 from rookline.sources.schemas import PLAYER_PAYLOAD
 from rookline.sources.tables import read_table
 
+PAYLOAD_KEY_INVENTORY_SQL = """
+with p as (
+    select method as source, payload from player_polls
+    union all select method, payload from archive_polls
+    union all select 'games', payload from src_games
+), objects as (
+    select source, payload from p where json_valid(payload) and json_type(payload) = 'OBJECT'
+), keys as (
+    select source, payload, unnest(list_distinct(json_keys(payload))) as json_key from objects
+), totals as (select source, count(*) as n from objects group by source)
+select k.source, k.json_key, count(*) as rows,
+       count(*) filter (where json_type(json_extract(k.payload, '$."' || k.json_key || '"')) = 'NULL') as null_values,
+       count(*) / any_value(t.n) as share
+from keys k join totals t on t.source = k.source
+group by k.source, k.json_key
+"""
+
 PROFILE_ATTRIBUTES = ["name", "status", "league", "country", "is_streamer", "verified"]
 
 
@@ -52,18 +69,23 @@ def landing_duplicates(player_polls: DataFrame, archive_polls: DataFrame) -> Dat
 
 
 def payload_key_inventory(player_polls: DataFrame, archive_polls: DataFrame, src_games: DataFrame) -> DataFrame:
-    """Top-level JSON keys per payload source, how often present and how often null."""
+    """Top-level JSON keys per payload source, how often present and how often null.
+
+    Each payload is parsed once into a map of key to raw value text (a JSON
+    null reads as NULL; arrays and invalid text give no map).  A key repeated
+    inside one object counts once for that row, as null when any copy is."""
     polls = _polls(player_polls, archive_polls).select(F.col("method").alias("source"), "payload")
     games = src_games.select(F.lit("games").alias("source"), "payload")
-    p = polls.unionByName(games).withColumn("keys", F.array_distinct(F.json_object_keys("payload")))
-    objects = p.where(F.col("keys").isNotNull())
+    m = polls.unionByName(games).select("source", F.from_json("payload", "map<string,string>").alias("m"))
+    objects = m.where(F.col("m").isNotNull())
     totals = objects.groupBy("source").agg(F.count(F.lit(1)).alias("__objects"))
-    k = objects.select("source", "payload", F.explode("keys").alias("json_key"))
-    # A present key whose value reads as NULL holds JSON null.
-    path = F.concat(F.lit("$['"), F.col("json_key"), F.lit("']"))
-    k = k.withColumn("__null", F.call_function("get_json_object", F.col("payload"), path).isNull())
-    counts = k.groupBy("source", "json_key").agg(F.count(F.lit(1)).alias("rows"),
-                                                 F.count_if("__null").alias("null_values"))
+    keyed = objects.select(
+        "source", F.array_distinct(F.map_keys("m")).alias("keys"),
+        F.array_distinct(F.map_keys(F.map_filter("m", lambda k, v: v.isNull()))).alias("null_keys"))
+    k = keyed.select("source", "null_keys", F.explode("keys").alias("json_key"))
+    counts = k.groupBy("source", "json_key").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.array_contains("null_keys", F.col("json_key"))).alias("null_values"))
     return counts.join(totals, on="source").select(
         "source", "json_key", "rows", "null_values", (F.col("rows") / F.col("__objects")).alias("share"))
 
