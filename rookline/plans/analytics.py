@@ -327,6 +327,35 @@ def think_time_quantiles(src_games: DataFrame, accuracy: int = 10000) -> DataFra
         "time_class", "moves", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
+# Move-number bands of a game: opening up to round 10, middlegame to round 30.
+PHASES = (("opening", 10), ("middlegame", 30))
+
+
+def think_time_by_phase(src_games: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Think time of the player's own live moves by game phase (opening,
+    middlegame, endgame by round number), per player and time class: moves,
+    mean, approximate p90 and maximum."""
+    m = player_moves(src_games)
+    phase = F.when(F.col("round") <= PHASES[0][1], F.lit(PHASES[0][0])).when(
+        F.col("round") <= PHASES[1][1], F.lit(PHASES[1][0])).otherwise(F.lit("endgame"))
+    t = F.col("think").cast("double")
+    return m.groupBy("username", "time_class", phase.alias("phase")).agg(
+        F.count(F.lit(1)).alias("moves"), F.avg(t).alias("mean_think"),
+        F.percentile_approx(t, 0.9, accuracy).alias("p90_think"), F.max(t).alias("max_think"))
+
+
+def rating_volatility(src_games: DataFrame) -> DataFrame:
+    """How much a player's rating moves per time class: games, lowest and highest
+    rating, standard deviation, mean absolute change between consecutive games
+    and the largest single change."""
+    h = rating_history(src_games)
+    change = F.abs(F.col("rating_change"))
+    return h.groupBy("username", "time_class").agg(
+        F.count(F.lit(1)).alias("games"), F.min("rating").alias("min_rating"), F.max("rating").alias("max_rating"),
+        F.stddev_samp(F.col("rating").cast("double")).alias("rating_stddev"),
+        F.avg(change.cast("double")).alias("mean_abs_change"), F.max(change).alias("largest_change"))
+
+
 def time_trouble_moves(src_games: DataFrame) -> DataFrame:
     """The player's moves made with under a tenth of the base time left."""
     m = player_moves(src_games)
@@ -551,5 +580,13 @@ def time_trouble_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_trouble_moves(_games(spark, data_dir))
 
 
+def think_time_by_phase_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return think_time_by_phase(_games(spark, data_dir))
+
+
+def rating_volatility_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_volatility(_games(spark, data_dir))
+
+
 def clock_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clock_anomalies(_games(spark, data_dir))

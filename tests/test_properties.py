@@ -36,3 +36,16 @@ def test_checks_fail_on_seeded_bad_data(spark, sf001):
     assert got[("online_sessions", "not_null", "id")].failing_rows == 1
     assert got[("game_moves", "unique", "id")].passed
     assert got[("typed_games", "ratio_condition", "start_dt")].severity == "warn"
+
+
+def test_phase_and_volatility_reports_agree_with_their_sources(spark, sf001):
+    from rookline.plans.analytics import (player_moves, rating_history, rating_volatility, think_time_by_phase,
+                                          think_time_stats)
+    src = read_table(spark, sf001, "src_games")
+    by_phase = think_time_by_phase(src).groupBy("username", "time_class").agg(F.sum("moves").alias("m"))
+    stats = think_time_stats(src).select("username", "time_class", F.col("moves").alias("m"))
+    assert by_phase.exceptAll(stats).count() == 0 and stats.exceptAll(by_phase).count() == 0
+    vol = rating_volatility(src).agg(F.sum("games")).first()[0]
+    assert vol == rating_history(src).count()
+    assert player_moves(src).where(F.col("round") <= 10).count() == think_time_by_phase(src).where(
+        F.col("phase") == "opening").agg(F.sum("moves")).first()[0]
