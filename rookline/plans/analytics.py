@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rookline.functions.scalars import (SECONDS, clock_seconds, parse_once, time_control_increment,
                                         time_control_seconds, url_tail)
 from rookline.operators.temporal import previous_values, running_aggregate, with_bucket
+from rookline.plans.games import round_array
 from rookline.sources.schemas import GAME_PAYLOAD, MOVES_MAP
 from rookline.sources.tables import read_table
 
@@ -247,11 +248,7 @@ def time_control_catalog(src_games: DataFrame) -> DataFrame:
 
 def _sorted_rounds(moves_json: Column) -> Column:
     """Rounds of a game as an array of structs sorted by integer round number."""
-    entries = F.map_entries(F.from_json(moves_json, MOVES_MAP))
-    return F.array_sort(F.transform(entries, lambda e: F.struct(
-        e["key"].cast("int").alias("round"),
-        e["value"]["white"]["move"].alias("white_move"), e["value"]["white"]["clock"].alias("white_clock"),
-        e["value"]["black"]["move"].alias("black_move"), e["value"]["black"]["clock"].alias("black_clock"))))
+    return round_array(moves_json)
 
 
 def _live_sides(src_games: DataFrame) -> DataFrame:

@@ -1,0 +1,21 @@
+"""In-row move timing equals the plain explode-and-window version on the sf0.01 games."""
+
+from rookline.plans.games import DAILY_MOVE_ORDER, LIVE_MOVE_ORDER, daily_rounds, live_rounds, typed_games
+from rookline.sources.tables import read_table
+from tests import windowed_moves
+
+
+def same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_live_rounds_equal_windowed(spark, sf001):
+    typed = typed_games(read_table(spark, sf001, "src_games")).cache()
+    cols = LIVE_MOVE_ORDER + ["username"]
+    assert same(live_rounds(typed).select(*cols), windowed_moves.live_rounds(typed).select(*cols))
+
+
+def test_daily_rounds_equal_windowed(spark, sf001):
+    typed = typed_games(read_table(spark, sf001, "src_games")).cache()
+    cols = DAILY_MOVE_ORDER + ["white_username", "black_username"]
+    assert same(daily_rounds(typed).select(*cols), windowed_moves.daily_rounds(typed).select(*cols))
