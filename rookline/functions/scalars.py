@@ -17,7 +17,7 @@ __all__ = [
     "col_of", "surrogate_key", "time_control_seconds", "time_control_increment",
     "impute_start", "from_epoch", "clock_seconds", "clock_text", "add_seconds",
     "seconds_between", "archive_month", "url_tail", "blank_to_null", "iso_utc",
-    "parse_datetime", "parse_date", "parse_once", "if_", "greatest_or_least", "SECONDS",
+    "parse_datetime", "parse_date", "parse_once", "json_field", "if_", "greatest_or_least", "SECONDS",
     "is_json_number", "variant_seconds", "SURROGATE_NULL",
 ]
 
@@ -53,6 +53,15 @@ def parse_once(df, source: str, schema, alias: str):
     return df.select("*", F.inline(F.array(F.struct(F.from_json(source, schema).alias(alias)))))
 
 
+def json_field(payload, path: str, dtype: str = "string") -> Column:
+    """One field of a JSON text by path (``$.a.b``, ``$['@id']``), cast to ``dtype``.
+
+    A missing path or JSON null gives NULL; a value that cannot be cast fails,
+    as a bad cast should.  For many fields of one payload, parse once with a
+    schema instead (``parse_once``)."""
+    return F.variant_get(F.try_parse_json(col_of(payload)), path, dtype)
+
+
 def surrogate_key(*fields) -> Column:
     """MD5 hex of the fields as text joined by '-', NULL written as a placeholder."""
     parts = [F.coalesce(col_of(f).cast("string"), F.lit(SURROGATE_NULL)) for f in fields]

@@ -38,6 +38,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+                    partitions: int | None = None) -> DataFrame:
+    """Scan a landing table that lives in an existing database (for example the
+    Postgres landing schema) instead of Parquet.  With a numeric
+    ``partition_column`` and bounds the read is split into ``partitions``
+    parallel range queries."""
+    props = dict(properties or {})
+    if partition_column:
+        return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                               numPartitions=partitions, properties=props)
+    return spark.read.jdbc(url, table, properties=props)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

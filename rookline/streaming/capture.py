@@ -38,17 +38,21 @@ def capture_batch(roster: DataFrame, state_dir: str, log_root: str, batch: DataF
 
 
 def capture_polls_stream(spark: SparkSession, responses_dir: str, roster: DataFrame, work_dir: str,
-                         files_per_batch: int | None = 1) -> DataFrame:
+                         files_per_batch: int | None = 1, processing_time: str | None = None):
     """Capture every response file in ``responses_dir`` (then stop) and return the logs.
 
     State, checkpoint and logs live under ``work_dir``; running again with the
-    same ``work_dir`` resumes from the checkpoint."""
+    same ``work_dir`` resumes from the checkpoint.  With ``processing_time``
+    (for example '5 minutes', the poll cadence) the capture keeps running on
+    that schedule and the running query is returned instead."""
     log_root = os.path.join(work_dir, "logs")
     state = os.path.join(work_dir, "state")
     stream = read_folder_stream(spark, responses_dir, POLL_RESPONSES, files_per_batch)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: capture_batch(roster, state, log_root, df, bid))
-    run_until_done(writer, os.path.join(work_dir, "checkpoint"))
+    query = run_until_done(writer, os.path.join(work_dir, "checkpoint"), processing_time)
+    if processing_time:
+        return query
     return read_logs(spark, log_root)
 
 

@@ -91,3 +91,10 @@ def test_parse_datetime(spark):
 def test_iso_utc(spark):
     df = spark.createDataFrame([(ts("2024-01-10 06:17:08"),)], "t timestamp")
     assert df.select(S.iso_utc("t")).first()[0] == "2024-01-10T06:17:08+00:00"
+
+
+def test_json_field(spark):
+    df = spark.createDataFrame([('{"a": {"b": "1500"}, "@id": "x", "n": null}',)], "p string")
+    r = df.select(S.json_field("p", "$.a.b", "bigint"), S.json_field("p", "$['@id']"),
+                  S.json_field("p", "$.n"), S.json_field("p", "$.missing")).first()
+    assert tuple(r) == (1500, "x", None, None)
