@@ -95,8 +95,9 @@ def player_logins(snapshot: DataFrame) -> DataFrame:
 
 
 def chosen_archive_poll(archive_polls: DataFrame, prefer_failed: bool = False) -> DataFrame:
-    """One archive poll per player: the latest successful one, or (reproducing
-    the original listing rule) the latest failed one when any exists.
+    """One archive poll per player: the latest successful one, or (with
+    ``prefer_failed``, the older listing rule) the latest failed one when any
+    exists.
 
     A grouped max over a struct, so the choice is a partial aggregate."""
     failed = F.col("payload").isNull()
