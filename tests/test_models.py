@@ -150,3 +150,27 @@ def test_archives_latest_success_and_prefer_failed(spark):
     flagged = [str(r.archive_month) for r in rows if r.flag_most_recent_archive]
     assert flagged == ["2024-10-01"]
     assert game_archives(polls, prefer_failed=True).collect() == []
+
+
+def test_colour_match_is_exact_unless_ignore_case(spark):
+    from tests.builders import DAILY_MOVES, DAILY_URL, game_payload
+    # The header spells the tracked player's name with different capitals.
+    payload = game_payload(DAILY_URL, "daily", "1/86400", epoch("2024-03-05 12:00:00"), DAILY_MOVES,
+                           white="carol", black="Alice", start_time=epoch("2024-03-01 08:00:00"))
+    typed = typed_games(games_df(spark, [("alice", DAILY_URL, ts("2024-03-05 12:00:00"),
+                                          ts("2024-03-05 12:30:00"), payload)]))
+    exact = game_activity(typed, daily_rounds(typed)).collect()
+    loose = game_activity(typed, daily_rounds(typed), ignore_case=True).collect()
+    assert exact == [] and len(loose) == 2
+
+
+def test_login_keeps_least_snapshot_id(spark):
+    from rookline.functions.scalars import surrogate_key
+    from pyspark.sql import functions as F
+    games = games_df(spark, [live_game_row()])
+    snap = player_snapshot(snapshot_polls(spark), games)
+    logins = {r.start_dt: r.id for r in player_logins(snap).collect()}
+    both = [r.id for r in snap.collect() if r.last_online_dt == ts("2024-03-02 00:00:10")]
+    assert len(both) == 2 and logins[ts("2024-03-02 00:00:10")] == min(both)
+    expected = snap.select(surrogate_key("username", "ingested_dt").alias("k"), "id").where(F.col("k") != F.col("id"))
+    assert expected.count() == 0
