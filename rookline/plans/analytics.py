@@ -492,6 +492,119 @@ from ranked where rank <= 10
 """
 
 
+ACCURACY_SUMMARY_SQL = """
+with s as (
+    select username, payload->>'$.time_class' as time_class,
+           case when lower(payload->>'$.white.username') = lower(username) then 'white'
+                when lower(payload->>'$.black.username') = lower(username) then 'black' end as side,
+           cast(payload->>'$.accuracies.white' as double) as wa, cast(payload->>'$.accuracies.black' as double) as ba
+    from src_games
+)
+select username, time_class, count(*) as analysed_games,
+       avg(case when side = 'white' then wa else ba end) as avg_accuracy,
+       avg(case when side = 'white' then ba else wa end) as avg_opponent_accuracy,
+       max(case when side = 'white' then wa else ba end) as best_accuracy
+from s where side is not null and wa is not null and ba is not null
+group by username, time_class
+"""
+
+TOURNAMENT_PARTICIPATION_SQL = """
+with s as (
+    select username, payload->>'$.tournament' as tournament_url, end_time_utc,
+           payload->>'$.parsed_pgn.result' as res, case when lower(payload->>'$.white.username') = lower(username) then 'white'
+                when lower(payload->>'$.black.username') = lower(username) then 'black' end as side
+    from src_games
+), o as (select *, case when side is null then null
+                when (side = 'white' and res = '1-0') or (side = 'black' and res = '0-1') then 'win'
+                when (side = 'white' and res = '0-1') or (side = 'black' and res = '1-0') then 'loss'
+                when res = '1/2-1/2' then 'draw' end as outcome from s)
+select username, tournament_url, count(*) as games_seen,
+       count(*) filter (where outcome = 'win') as wins, count(*) filter (where outcome = 'draw') as draws,
+       count(*) filter (where outcome = 'loss') as losses,
+       min(end_time_utc) at time zone 'UTC' as first_end, max(end_time_utc) at time zone 'UTC' as last_end
+from o where tournament_url is not null and tournament_url <> ''
+group by username, tournament_url
+"""
+
+TERMINATION_BREAKDOWN_SQL = """
+with d as (
+    select game_url, arg_max(payload, (ingested_at_utc, username)) as payload from src_games group by game_url
+), r as (
+    select payload->>'$.time_class' as time_class,
+           case when strpos(payload->>'$.parsed_pgn.headers.Termination', ' won by ') > 0
+                     or strpos(payload->>'$.parsed_pgn.headers.Termination', ' drawn by ') > 0
+                then regexp_extract(payload->>'$.parsed_pgn.headers.Termination', '^.*? (?:won|drawn) by (.*)$', 1)
+           end as reason
+    from d
+)
+select time_class, reason, count(*) as games,
+       count(*) / sum(count(*)) over (partition by time_class) as share
+from r group by time_class, reason
+"""
+
+RATING_GAP_OUTCOMES_SQL = """
+with d as (
+    select game_url, arg_max(payload, (ingested_at_utc, username)) as payload from src_games group by game_url
+), x as (
+    select try_cast(payload->>'$.parsed_pgn.headers.WhiteElo' as bigint)
+               - try_cast(payload->>'$.parsed_pgn.headers.BlackElo' as bigint) as d,
+           case payload->>'$.parsed_pgn.result' when '1-0' then 1.0 when '0-1' then 0.0 when '1/2-1/2' then 0.5 end as s
+    from d
+)
+select cast(floor(d / 100.0) * 100 as bigint) as band, count(*) as games, avg(s) as white_score,
+       avg(1.0 / (1.0 + pow(10.0, -d / 400.0))) as expected_score
+from x where d is not null and s is not null
+group by 1
+"""
+
+RATING_HISTORY_SQL = """
+with s as (
+    select username, game_url, payload->>'$.time_class' as time_class, end_time_utc, case when lower(payload->>'$.white.username') = lower(username) then 'white'
+                when lower(payload->>'$.black.username') = lower(username) then 'black' end as side,
+           cast(payload->>'$.white.rating' as bigint) as wr, cast(payload->>'$.black.rating' as bigint) as br
+    from src_games where end_time_utc is not null
+), r as (
+    select username, game_url, time_class, end_time_utc, side,
+           case when side = 'white' then wr else br end as rating,
+           case when side = 'white' then br else wr end as opponent_rating
+    from s where side is not null
+)
+select username, game_url, time_class, end_time_utc at time zone 'UTC' as end_time_utc, side, rating, opponent_rating,
+       row_number() over w as game_number,
+       rating - lag(rating) over w as rating_change
+from r
+window w as (partition by username, time_class order by end_time_utc, game_url)
+"""
+
+PLAYER_STREAKS_SQL = """
+with s as (
+    select username, game_url, end_time_utc, payload->>'$.parsed_pgn.result' as res, case when lower(payload->>'$.white.username') = lower(username) then 'white'
+                when lower(payload->>'$.black.username') = lower(username) then 'black' end as side
+    from src_games where end_time_utc is not null
+), o as (
+    select username, game_url, end_time_utc, case when side is null then null
+                when (side = 'white' and res = '1-0') or (side = 'black' and res = '0-1') then 'win'
+                when (side = 'white' and res = '0-1') or (side = 'black' and res = '1-0') then 'loss'
+                when res = '1/2-1/2' then 'draw' end as outcome from s
+), seq as (
+    select *, row_number() over (partition by username order by end_time_utc, game_url) as n,
+           row_number() over (partition by username, outcome order by end_time_utc, game_url) as k
+    from o where outcome is not null
+), runs as (
+    select username, outcome, n - k as grp, count(*) as len, max(n) as last_n from seq group by username, outcome, n - k
+), per as (
+    select username, sum(len) as games,
+           coalesce(max(len) filter (where outcome = 'win'), 0) as longest_win,
+           coalesce(max(len) filter (where outcome = 'loss'), 0) as longest_loss,
+           arg_max(case outcome when 'win' then len when 'loss' then -len else 0 end, last_n) as current_streak
+    from runs group by username
+)
+select username, cast(games as bigint) as games, cast(longest_win as bigint) as longest_win,
+       cast(longest_loss as bigint) as longest_loss, cast(current_streak as bigint) as current_streak
+from per
+"""
+
+
 DISTINCT_GAMES_SQL = """
 with ranked as (
     select *, row_number() over (partition by game_url order by ingested_at_utc desc, username desc) as rn,

@@ -255,6 +255,41 @@ from ends
 """
 
 
+PROFILE_ASOF_GAME_SQL = """
+with ok as (
+    select distinct username, ingested_at_utc, cast(payload->>'$.followers' as bigint) as followers,
+           payload->>'$.league' as league, payload->>'$.status' as status,
+           split_part(payload->>'$.country', '/', -1) as country
+    from player_polls where payload is not null
+), m as (
+    select g.username, g.game_url, g.end_time_utc, max(p.ingested_at_utc) as poll_time
+    from src_games g left join ok p on p.username = g.username and p.ingested_at_utc <= g.end_time_utc
+    group by g.username, g.game_url, g.end_time_utc
+)
+select m.username, m.game_url, m.end_time_utc at time zone 'UTC' as end_time_utc,
+       m.poll_time at time zone 'UTC' as poll_time, p.followers, p.league, p.status, p.country
+from m left join ok p on p.username = m.username and p.ingested_at_utc = m.poll_time
+"""
+
+ARCHIVE_COVERAGE_SQL = """
+with ok as (
+    select username, arg_max(payload, (ingested_at_utc, payload)) as payload
+    from archive_polls where payload is not null group by username
+), listed as (
+    select distinct username,
+           cast(strptime(substr(split_part(u, 'games/', 2), 1, 7), '%Y/%m') as date) as month
+    from (select username, unnest(from_json(payload->'$.archives', '["VARCHAR"]')) as u from ok)
+), landed as (
+    select username, cast(date_trunc('month', end_time_utc at time zone 'UTC') as date) as month, count(*) as games
+    from src_games where end_time_utc is not null group by all
+)
+select coalesce(l.username, g.username) as username, coalesce(l.month, g.month) as month,
+       l.month is not null as listed, g.month is not null as landed, coalesce(g.games, 0) as games
+from listed l full join landed g on l.username = g.username and l.month = g.month
+where coalesce(l.username, g.username) in (select username from listed)
+"""
+
+
 POLL_GAPS_SQL = """
 with t as (select distinct username, ingested_at_utc from player_polls),
 pairs as (
