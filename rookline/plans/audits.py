@@ -290,6 +290,27 @@ where coalesce(l.username, g.username) in (select username from listed)
 """
 
 
+STALE_PLAYERS_SQL = """
+with players as (select distinct nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username from roster),
+now as (select max(ingested_at_utc) as t from player_polls),
+latest as (
+    select username, case when payload is null then error end as last_error,
+           row_number() over (partition by username
+                              order by ingested_at_utc desc, payload is null desc, error desc nulls last) as rn
+    from player_polls
+),
+per as (
+    select p.username, max(p.ingested_at_utc) filter (where p.payload is not null) as last_ok,
+           any_value(l.last_error) as last_error
+    from player_polls p join latest l on l.username = p.username and l.rn = 1
+    group by p.username
+)
+select p.username, per.last_ok at time zone 'UTC' as last_ok, per.last_error
+from players p left join per on per.username = p.username
+where per.last_ok is null or per.last_ok < (select t from now) - interval 86400 second
+"""
+
+
 POLL_GAPS_SQL = """
 with t as (select distinct username, ingested_at_utc from player_polls),
 pairs as (

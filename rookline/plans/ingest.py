@@ -299,6 +299,36 @@ group by username
 """
 
 
+VALIDATE_ROSTER_SQL = """
+select nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username,
+       coalesce(lower(nullif(regexp_replace(online_platform, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '')), 'chesscom') as online_platform,
+       nullif(regexp_replace(player_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as player_name
+from roster
+"""
+
+GAME_LANDING_ROWS_SQL = """
+with names as (
+    select nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username, min(nullif(regexp_replace(player_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '')) as player_name
+    from roster group by 1
+), r as (
+    select g.username, g.fetched_at, g.body from game_responses g
+    where g.body is not null and g.username in (select username from names)
+), months as (
+    select username, fetched_at, unnest(map_entries(cast(body->'$.months' as MAP(VARCHAR, JSON)))) as e from r
+), games as (
+    select username, fetched_at, e.key as month_key, unnest(from_json(e.value->'$.games', '["JSON"]')) as g
+    from months
+)
+select x.username, n.player_name, g->>'$.url' as game_url,
+       case when json_type(g->'$.end_time') in ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
+            then make_timestamp(cast(cast(g->>'$.end_time' as double) * 1000000 as bigint)) end as end_time_utc,
+       x.fetched_at at time zone 'UTC' as ingested_at_utc, cast(g as varchar) as payload,
+       cast(null as varchar) as error, month_key
+from games x join names n on n.username = x.username
+where g->>'$.url' is not null and g->>'$.url' <> ''
+"""
+
+
 # Jobs over a data folder.
 
 def validate_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:

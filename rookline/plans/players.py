@@ -230,6 +230,30 @@ from s
 """
 
 
+PLAYER_SNAPSHOT_SKIP_ERRORS_SQL = PLAYER_SNAPSHOT_SQL.replace(
+    "ingested_at_utc, payload from player_polls",
+    "ingested_at_utc, payload from player_polls where payload is not null")
+
+PLAYER_CURRENT_SQL = f"""
+with snap as ({PLAYER_SNAPSHOT_SQL})
+select username, player_id, api_id, url, name, avatar, league, status, country, is_streamer, verified, followers,
+       ingested_dt, joined_dt, streaming_platforms, last_online_dt
+from snap where flag_latest_snapshot
+"""
+
+PLAYER_LOGINS_SQL = f"""
+with snap as ({PLAYER_SNAPSHOT_SQL})
+select min(id) as id, username, last_online_dt as start_dt, last_online_dt as end_dt
+from snap where last_online_dt is not null
+group by username, last_online_dt
+"""
+
+GAME_ARCHIVES_PREFER_FAILED_SQL = GAME_ARCHIVES_SQL.replace(
+    "order by ingested_at_utc desc, payload desc) as rn\n    from archive_polls where payload is not null",
+    "order by payload is null desc, ingested_at_utc desc, payload desc) as rn\n    from archive_polls").replace(
+    "from ok where rn = 1", "from ok where rn = 1 and payload is not null")
+
+
 # Jobs over a data folder.
 
 def player_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
