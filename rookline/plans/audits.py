@@ -290,7 +290,7 @@ where coalesce(l.username, g.username) in (select username from listed)
 """
 
 
-STALE_PLAYERS_SQL = """
+STALE_PLAYERS_SQL = r"""
 with players as (select distinct nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username from roster),
 now as (select max(ingested_at_utc) as t from player_polls),
 latest as (

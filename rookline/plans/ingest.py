@@ -299,14 +299,14 @@ group by username
 """
 
 
-VALIDATE_ROSTER_SQL = """
+VALIDATE_ROSTER_SQL = r"""
 select nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username,
        coalesce(lower(nullif(regexp_replace(online_platform, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '')), 'chesscom') as online_platform,
        nullif(regexp_replace(player_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as player_name
 from roster
 """
 
-GAME_LANDING_ROWS_SQL = """
+GAME_LANDING_ROWS_SQL = r"""
 with names as (
     select nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username, min(nullif(regexp_replace(player_name, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '')) as player_name
     from roster group by 1
