@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from rookline.functions.scalars import SECONDS, seconds_between
 from rookline.operators.relational import union_distinct, union_relations
 from rookline.operators.temporal import sessionize, split_at_boundaries
-from rookline.plans.games import daily_rounds, typed_games
-from rookline.plans.players import player_logins, player_snapshot
+from rookline.plans.games import DAILY_GAME_MOVES_SQL, TYPED_GAMES_SQL, daily_rounds, typed_games
+from rookline.plans.players import PLAYER_LOGINS_SQL, player_logins, player_snapshot
 from rookline.sources.tables import read_table
 
 ACTIVITY = ["id", "username", "start_dt", "end_dt"]
@@ -134,6 +134,135 @@ def weekly_top_online(daily: DataFrame, top: int = 10) -> DataFrame:
             .select("week_start", F.col("rank").cast("int").alias("rank"), "username", "online_seconds"))
 
 
+# Reference SQL (DuckDB), built on the typed-games, daily-moves and logins SQL.
+
+def _activity_sql(ignore_case: bool = False, drop_terminal: bool = False) -> str:
+    same = (lambda a, b: f"lower({a}) = lower({b})") if ignore_case else (lambda a, b: f"{a} = {b}")
+    terminal = " and gm.black_move <> 'TERMINAL'" if drop_terminal else ""
+    return f"""
+select id, username, start_dt, end_dt from ({TYPED_GAMES_SQL}) g
+where time_class <> 'daily' and start_dt is not null and end_dt is not null
+union
+select gm.id, gm.username, gm.round_start_dt, gm.round_start_dt
+from ({DAILY_GAME_MOVES_SQL}) gm join ({TYPED_GAMES_SQL}) g on g.id = gm.game_id
+where {same("g.white_username", "gm.username")} and gm.round_start_dt is not null
+union
+select gm.id, gm.username, gm.round_end_dt, gm.round_end_dt
+from ({DAILY_GAME_MOVES_SQL}) gm join ({TYPED_GAMES_SQL}) g on g.id = gm.game_id
+where {same("g.black_username", "gm.username")} and gm.black_move <> 'TERMINATION'{terminal}
+  and gm.round_end_dt is not null
+"""
+
+
+GAME_ACTIVITY_SQL = _activity_sql()
+GAME_ACTIVITY_IGNORE_CASE_SQL = _activity_sql(ignore_case=True)
+GAME_ACTIVITY_DROP_TERMINAL_SQL = _activity_sql(drop_terminal=True)
+
+
+def _sessions_sql(merged: bool) -> str:
+    if merged:
+        reference = "max(end_dt) over (partition by username order by start_dt, end_dt, id " \
+                    "rows between unbounded preceding and 1 preceding)"
+        number = "sum(opens) over (partition by username order by start_dt, end_dt, id " \
+                 "rows between unbounded preceding and current row)"
+    else:
+        reference = "lag(end_dt) over (partition by username order by start_dt, end_dt, id)"
+        number = "sum(opens) over (partition by username order by start_dt " \
+                 "range between unbounded preceding and current row)"
+    return f"""
+with rows_ as (
+    select id, username, start_dt, end_dt from ({PLAYER_LOGINS_SQL})
+    union all
+    select id, username, start_dt, end_dt from ({GAME_ACTIVITY_SQL})
+), prev as (select *, {reference} as ref_end from rows_),
+flags as (
+    select *, case when ref_end is not null and (epoch_us(start_dt) - epoch_us(ref_end)) <= 600000000
+                   then 0 else 1 end as opens
+    from prev
+), numbered as (select *, cast({number} as bigint) as sid from flags),
+bounds as (
+    select username, cast(sid as varchar) as session_id, min(start_dt) - interval 60 second as lo,
+           max(end_dt) + interval 60 second as hi
+    from numbered group by username, sid
+)
+select md5(username || '-' || session_id) as id, username, session_id, lo as session_start_dt,
+       hi as session_end_dt,
+       cast(cast(epoch_us(hi) - epoch_us(lo) as decimal(24, 6)) * 0.000001 as decimal(18, 6))
+           as session_duration_seconds
+from bounds
+"""
+
+
+ONLINE_SESSIONS_SQL = _sessions_sql(merged=False)
+ONLINE_SESSIONS_MERGED_SQL = _sessions_sql(merged=True)
+
+
+def _pieces_sql(unit: str) -> str:
+    """Sessions cut at every ``unit`` boundary, one row per non-empty piece."""
+    return f"""
+with s as ({ONLINE_SESSIONS_SQL}),
+cuts as (
+    select username, session_id, session_start_dt as lo, session_end_dt as hi,
+           unnest(generate_series(date_trunc('{unit}', session_start_dt), date_trunc('{unit}', session_end_dt),
+                                  interval 1 {unit})) as cut
+    from s
+)
+select username, session_id, greatest(lo, cut) as p_lo, least(hi, cut + interval 1 {unit}) as p_hi
+from cuts where least(hi, cut + interval 1 {unit}) > greatest(lo, cut)
+"""
+
+
+_SECONDS = "cast(cast(epoch_us(p_hi) - epoch_us(p_lo) as decimal(24, 6)) * 0.000001 as decimal(18, 6))"
+
+DAILY_ONLINE_TIME_SQL = f"""
+select username, cast(p_lo as date) as day, cast(sum({_SECONDS}) as decimal(18, 6)) as online_seconds,
+       count(*) as sessions
+from ({_pieces_sql("day")}) group by 1, 2
+"""
+
+WEEKLY_ACTIVITY_HEATMAP_SQL = f"""
+select username, cast(isodow(p_lo) as int) as weekday, cast(hour(p_lo) as int) as hour,
+       cast(sum({_SECONDS}) as decimal(18, 6)) as online_seconds
+from ({_pieces_sql("hour")}) group by 1, 2, 3 having sum({_SECONDS}) > 0
+"""
+
+WEEKLY_TOP_ONLINE_SQL = f"""
+with w as (
+    select cast(date_trunc('week', day) as date) as week_start, username,
+           cast(sum(online_seconds) as decimal(18, 6)) as online_seconds
+    from ({DAILY_ONLINE_TIME_SQL}) group by 1, 2
+), r as (
+    select *, cast(row_number() over (partition by week_start order by online_seconds desc, username) as int) as rank
+    from w
+)
+select week_start, rank, username, online_seconds from r where rank <= 10
+"""
+
+CONCURRENT_PLAYERS_SQL = f"""
+with s as ({ONLINE_SESSIONS_SQL}),
+slots as (
+    select distinct username,
+           unnest(generate_series(cast(floor(epoch_us(session_start_dt) / 300000000) as bigint),
+                                  cast(ceil(epoch_us(session_end_dt) / 300000000) as bigint) - 1)) as slot
+    from s
+)
+select make_timestamp(slot * 300000000) as slot_start, count(*) as players from slots group by slot
+"""
+
+SESSION_GAMES_SQL = f"""
+with s as ({ONLINE_SESSIONS_SQL}),
+g as (
+    select username, start_dt, end_dt from ({TYPED_GAMES_SQL}) t
+    where time_class <> 'daily' and start_dt is not null and end_dt is not null
+)
+select s.username, s.session_id, count(g.start_dt) as games,
+       cast(coalesce(sum(cast(cast(epoch_us(g.end_dt) - epoch_us(g.start_dt) as decimal(24, 6)) * 0.000001
+                              as decimal(18, 6))), 0) as decimal(18, 6)) as play_seconds
+from s left join g on g.username = s.username and g.start_dt >= s.session_start_dt and g.end_dt <= s.session_end_dt
+group by s.username, s.session_id
+"""
+
+
 # Jobs over a data folder.
 
 def _typed_and_daily(spark, data_dir):
