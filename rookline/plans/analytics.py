@@ -605,6 +605,13 @@ from per
 """
 
 
+RATING_VOLATILITY_SQL = f"""
+select username, time_class, count(*) as games, min(rating) as min_rating, max(rating) as max_rating,
+       stddev_samp(cast(rating as double)) as rating_stddev, avg(cast(abs(rating_change) as double)) as mean_abs_change,
+       max(abs(rating_change)) as largest_change
+from ({RATING_HISTORY_SQL}) group by username, time_class
+"""
+
 DISTINCT_GAMES_SQL = """
 with ranked as (
     select *, row_number() over (partition by game_url order by ingested_at_utc desc, username desc) as rn,
