@@ -612,6 +612,52 @@ select username, time_class, count(*) as games, min(rating) as min_rating, max(r
 from ({RATING_HISTORY_SQL}) group by username, time_class
 """
 
+_PLAYER_MOVES_SQL = """
+with s as (
+    select username, game_url, payload->>'$.time_class' as time_class, payload->>'$.time_control' as tc, payload,
+           case when lower(payload->>'$.white.username') = lower(username) then 'white'
+                when lower(payload->>'$.black.username') = lower(username) then 'black' end as side
+    from src_games
+), live as (
+    select *, case when regexp_full_match(tc, '[0-9]+[+][0-9]+') then cast(split_part(tc, '+', 1) as bigint)
+                   else cast(tc as bigint) end as base,
+           case when regexp_full_match(tc, '[0-9]+[+][0-9]+') then cast(split_part(tc, '+', 2) as bigint)
+                else 0 end as inc
+    from s
+    where time_class is not null and time_class <> 'daily' and side is not null
+      and (regexp_full_match(tc, '[0-9]+') or regexp_full_match(tc, '[0-9]+[+][0-9]+'))
+), r as (
+    select username, game_url, time_class, base, inc, cast(e.key as int) as round,
+           e.value->>('$.' || side || '.move') as move, e.value->>('$.' || side || '.clock') as clock
+    from (select *, unnest(map_entries(cast(payload->'$.parsed_pgn.moves' as MAP(VARCHAR, JSON)))) as e from live)
+), c as (
+    select *, cast(split_part(clock, ':', 1) as bigint) * 3600 + cast(split_part(clock, ':', 2) as bigint) * 60
+              + cast(split_part(clock, ':', 3) as decimal(18, 6)) as secs
+    from r where clock is not null
+)
+select *, coalesce(lag(secs) over (partition by username, game_url order by round), base) + inc - secs as think
+from c
+"""
+
+THINK_TIME_STATS_SQL = f"""
+with m as ({_PLAYER_MOVES_SQL}),
+ranked as (
+    select username, time_class, cast(think as double) as t,
+           row_number() over (partition by username, time_class order by think) as k,
+           count(*) over (partition by username, time_class) as n
+    from m
+)
+select username, time_class, count(*) as moves, avg(t) as mean_think,
+       max(t) filter (where k = cast(ceil(n / 2.0) as bigint)) as median_think, max(t) as max_think
+from ranked group by username, time_class
+"""
+
+TIME_TROUBLE_MOVES_SQL = f"""
+select username, game_url, round, move, cast(secs as decimal(18, 6)) as remaining_seconds
+from ({_PLAYER_MOVES_SQL}) where secs < base / 10.0
+"""
+
+
 DISTINCT_GAMES_SQL = """
 with ranked as (
     select *, row_number() over (partition by game_url order by ingested_at_utc desc, username desc) as rn,

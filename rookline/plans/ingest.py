@@ -329,6 +329,79 @@ where g->>'$.url' is not null and g->>'$.url' <> ''
 """
 
 
+CAPTURE_POLLS_SQL = r"""
+with players as (select distinct nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username from roster),
+runs as (select distinct method, fetched_at from poll_responses),
+resp as (
+    select method, fetched_at, username, body, transport_error,
+           row_number() over (partition by method, fetched_at, username
+                              order by body desc nulls last, transport_error desc nulls last) as rn
+    from poll_responses where username in (select username from players)
+),
+grid as (select r.method, r.fetched_at, p.username from runs r cross join players p),
+j as (
+    select g.method, g.fetched_at, g.username, x.body, x.transport_error,
+           json_valid(x.body) and json_type(x.body) = 'OBJECT' as is_object
+    from grid g left join resp x
+      on x.method = g.method and x.fetched_at = g.fetched_at and x.username = g.username and x.rn = 1
+),
+m as (
+    select *, case when is_object then
+                   case when (body->'$.message') is null or json_type(body->'$.message') = 'NULL'
+                             or (json_type(body->'$.message') = 'VARCHAR' and (body->>'$.message') = '')
+                        then (body->'$.error') else (body->'$.message') end end as msg
+    from j
+),
+c as (
+    select *, coalesce(is_object and json_type(msg) = 'VARCHAR'
+                       and (lower(msg->>'$') like '%not found%'
+                            or (json_type(body->'$.code') in ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT') and cast(body->>'$.code' as double) = 0)),
+                       false) as not_found
+    from m
+)
+select method, username, fetched_at at time zone 'UTC' as ingested_at_utc,
+       case when transport_error is not null or not_found then null else body end as payload,
+       case when transport_error is not null then transport_error
+            when not_found then 'not_found: ' || (msg->>'$') end as error
+from c
+"""
+
+NEW_GAMES_FEED_SQL = r"""
+with names as (select distinct nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username from roster),
+marks as (select username, max(end_time_utc) at time zone 'UTC' as mark from src_games group by username),
+r as (
+    select username, fetched_at at time zone 'UTC' as fetched_at, body from game_responses
+    where body is not null and username in (select username from names)
+),
+months as (select *, unnest(map_entries(cast(body->'$.months' as MAP(VARCHAR, JSON)))) as e from r),
+games as (select username, fetched_at, body, unnest(from_json(e.value->'$.games', '["JSON"]')) as g from months),
+listed as (
+    select username, fetched_at, body,
+           case when json_type(g->'$.end_time') in ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT', 'UHUGEINT')
+                then make_timestamp(cast(cast(g->>'$.end_time' as double) * 1000000 as bigint)) end as end_ts
+    from games
+),
+new as (
+    select l.* from listed l left join marks k on k.username = l.username
+    where k.mark is null or l.end_ts is null or (l.end_ts >= k.mark + interval 1 second and l.end_ts <= l.fetched_at)
+),
+per as (
+    select username, fetched_at, count(*) as new_count, max(end_ts) as max_end
+    from new group by username, fetched_at, body
+),
+keyed as (
+    select *, 'chesscom_games:' || username || ':'
+              || coalesce(strftime(max_end, '%Y-%m-%dT%H:%M:%S') || '+00:00', 'unknown') as run_key
+    from per where new_count > 0
+),
+firsts as (
+    select *, row_number() over (partition by run_key order by fetched_at, new_count, username, max_end) as rn
+    from keyed where run_key not in (select run_key from feed_keys)
+)
+select run_key, username, fetched_at, new_count, max_end from firsts where rn = 1
+"""
+
+
 # Jobs over a data folder.
 
 def validate_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
