@@ -658,6 +658,46 @@ from ({_PLAYER_MOVES_SQL}) where secs < base / 10.0
 """
 
 
+CLOCK_ANOMALIES_SQL = """
+with g as (
+    select username, game_url, payload->>'$.time_control' as tc,
+           cast(payload->'$.parsed_pgn.moves' as MAP(VARCHAR, JSON)) as m
+    from src_games where json_type(payload->'$.parsed_pgn.moves') = 'OBJECT'
+), r as (
+    select username, game_url, tc, cast(e.key as int) as round,
+           e.value->>'$.white.clock' as wc, e.value->>'$.black.clock' as bc
+    from (select *, unnest(map_entries(m)) as e from g)
+), s as (
+    select *, max(round) over (partition by username, game_url) as last,
+           case when regexp_full_match(tc, '[0-9]+[+][0-9]+') then cast(split_part(tc, '+', 2) as bigint) else 0 end
+               as inc,
+           regexp_full_match(tc, '[0-9]+') or regexp_full_match(tc, '[0-9]+[+][0-9]+') as live
+    from r
+), side_clocks as (
+    select username, game_url, live, inc, round, 'w' as side,
+           cast(split_part(wc, ':', 1) as bigint) * 3600 + cast(split_part(wc, ':', 2) as bigint) * 60
+           + cast(split_part(wc, ':', 3) as decimal(18, 6)) as c from s where wc is not null
+    union all
+    select username, game_url, live, inc, round, 'b',
+           cast(split_part(bc, ':', 1) as bigint) * 3600 + cast(split_part(bc, ':', 2) as bigint) * 60
+           + cast(split_part(bc, ':', 3) as decimal(18, 6)) from s where bc is not null
+), rises as (
+    select username, game_url,
+           count(*) filter (where live and c > prev + inc) as clock_rises
+    from (select *, lag(c) over (partition by username, game_url, side order by round) as prev from side_clocks)
+    group by username, game_url
+), counts as (
+    select username, game_url, count(*) filter (where wc is null) as missing_white_clock,
+           count(*) filter (where bc is null and round <> last) as missing_black_mid,
+           max(round) - count(*) as round_gaps
+    from s group by username, game_url
+)
+select c.username, c.game_url, c.missing_white_clock, c.missing_black_mid, cast(c.round_gaps as bigint) as round_gaps,
+       coalesce(r.clock_rises, 0) as clock_rises
+from counts c left join rises r on r.username = c.username and r.game_url = c.game_url
+where c.missing_white_clock > 0 or c.missing_black_mid > 0 or c.round_gaps > 0 or coalesce(r.clock_rises, 0) > 0
+"""
+
 DISTINCT_GAMES_SQL = """
 with ranked as (
     select *, row_number() over (partition by game_url order by ingested_at_utc desc, username desc) as rn,

@@ -311,6 +311,26 @@ where per.last_ok is null or per.last_ok < (select t from now) - interval 86400
 """
 
 
+PROFILE_HISTORY_SQL = """
+with p as (
+    select distinct username, ingested_at_utc, payload->>'$.name' as name, payload->>'$.status' as status,
+           payload->>'$.league' as league, split_part(payload->>'$.country', '/', -1) as country,
+           cast(payload->>'$.is_streamer' as boolean) as is_streamer, cast(payload->>'$.verified' as boolean) as verified
+    from player_polls where payload is not null
+), c as (
+    select *, lag(struct_pack(name, status, league, country, is_streamer, verified)) over w as prev,
+           row_number() over w as n
+    from p window w as (partition by username order by ingested_at_utc)
+), v as (
+    select * from c
+    where n = 1 or prev is distinct from struct_pack(name, status, league, country, is_streamer, verified)
+)
+select username, ingested_at_utc at time zone 'UTC' as valid_from,
+       lead(ingested_at_utc) over (partition by username order by ingested_at_utc) at time zone 'UTC' as valid_to,
+       name, status, league, country, is_streamer, verified,
+       lead(ingested_at_utc) over (partition by username order by ingested_at_utc) is null as is_current
+from v
+"""
 POLL_GAPS_SQL = """
 with t as (select distinct username, ingested_at_utc from player_polls),
 pairs as (

@@ -107,6 +107,40 @@ def build_models(spark: SparkSession, data_dir: str, out_root: str, strict: bool
     return row_counts(models)
 
 
+# Reference SQL (DuckDB): row counts and checks over the ten model statements.
+
+def _model_sql() -> dict[str, str]:
+    from rookline.plans import games, players, sessions
+    return {
+        "typed_games": games.TYPED_GAMES_SQL, "live_game_moves": games.LIVE_GAME_MOVES_SQL,
+        "daily_game_moves": games.DAILY_GAME_MOVES_SQL, "game_moves": games.GAME_MOVES_SQL,
+        "player_snapshot": players.PLAYER_SNAPSHOT_SQL, "player_current": players.PLAYER_CURRENT_SQL,
+        "player_logins": players.PLAYER_LOGINS_SQL, "game_activity": sessions.GAME_ACTIVITY_SQL,
+        "online_sessions": sessions.ONLINE_SESSIONS_SQL, "game_archives": players.GAME_ARCHIVES_SQL,
+    }
+
+
+def _check_sql(model: str, check: str, column: str, severity: str, sql: str) -> str:
+    if check == "not_null":
+        failing = f"select count(*) from ({sql}) where {column} is null"
+    elif check == "unique":
+        failing = (f"select count(*) from (select {column} from ({sql}) where {column} is not null "
+                   f"group by {column} having count(*) > 1)")
+    else:
+        failing = (f"select case when count(*) filter (where start_dt is null or start_dt > end_dt) * 1.0 "
+                   f"/ nullif(count(*), 0) > 0.01 then 1 else 0 end from ({sql})")
+    return (f"select '{model}' as model, '{check}' as check_name, '{column}' as column_name, "
+            f"'{severity}' as severity, cast(({failing}) as bigint) as failing_rows")
+
+
+BUILD_MODELS_SQL = "\nunion all\n".join(
+    f"select '{name}' as model, cast(count(*) as bigint) as row_count from ({sql})"
+    for name, sql in _model_sql().items())
+
+QUALITY_CHECKS_SQL = "select *, failing_rows = 0 as passed from (\n" + "\nunion all\n".join(
+    _check_sql(m, c, col, sev, _model_sql()[m]) for m, c, col, sev in CHECKS) + "\n)"
+
+
 # Jobs over a data folder.
 
 def quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:

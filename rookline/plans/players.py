@@ -254,6 +254,38 @@ GAME_ARCHIVES_PREFER_FAILED_SQL = GAME_ARCHIVES_SQL.replace(
     "from ok where rn = 1", "from ok where rn = 1 and payload is not null")
 
 
+LATEST_GAME_PER_PLAYER_SQL = f"""
+with a as ({GAME_ARCHIVES_SQL}),
+months as (
+    select username, archive_month from (
+        select distinct username, archive_month from a where archive_month is not null)
+    qualify dense_rank() over (partition by username order by archive_month desc) <= 2
+),
+g as (
+    select username, game_url, payload,
+           case when json_type(payload->'$.start_time') in ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+                then cast(payload->>'$.start_time' as double) end as st,
+           case when json_type(payload->'$.end_time') in ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')
+                then cast(payload->>'$.end_time' as double) end as et
+    from src_games
+),
+c as (
+    select g.*, case when st > 0 then st else et end as sort_time
+    from g join months m on m.username = g.username
+     and m.archive_month = cast(date_trunc('month', make_timestamp(cast(g.et * 1000000 as bigint))) as date)
+),
+best as (
+    select *, row_number() over (partition by username order by sort_time desc, game_url desc) as rn
+    from c where sort_time > 0
+)
+select username, game_url, make_timestamp(cast(sort_time * 1000000 as bigint)) as game_time,
+       payload->>'$.white.username' as white_username, cast(payload->>'$.white.rating' as bigint) as white_rating,
+       payload->>'$.white.result' as white_result, payload->>'$.black.username' as black_username,
+       cast(payload->>'$.black.rating' as bigint) as black_rating, payload->>'$.black.result' as black_result
+from best where rn = 1
+"""
+
+
 # Jobs over a data folder.
 
 def player_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
