@@ -46,9 +46,9 @@ def sessions_batch(state_dir: str, sessions_root: str, buckets: int, batch: Data
     polls = in_touched(read_staged(spark, polls_root, POLL_LOG))
     games = in_touched(read_staged(spark, games_root, GAMES))
     fresh = sessions_for(polls, games).withColumn(BUCKET, player_bucket("username", buckets))
-    stage = os.path.join(state_dir, "stage", f"batch_id={batch_id}")
-    fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-    spark.read.parquet(stage).write.mode("overwrite").partitionBy(BUCKET).parquet(sessions_root)
+    # The sessions table is an output only (recomputed from the staged rows),
+    # so its touched bucket partitions are replaced directly.
+    fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(sessions_root)
 
 
 def online_sessions_stream(spark: SparkSession, polls_dir: str, games_dir: str, work_dir: str,
@@ -61,8 +61,8 @@ def online_sessions_stream(spark: SparkSession, polls_dir: str, games_dir: str,
     state = os.path.join(work_dir, "state")
     writer = both.writeStream.foreachBatch(lambda df, bid: sessions_batch(state, sessions_root, buckets, df, bid))
     run_until_done(writer, os.path.join(work_dir, "checkpoint"))
+    schema = ("id string, username string, session_id string, session_start_dt timestamp, "
+              "session_end_dt timestamp, session_duration_seconds decimal(18,6), player_bucket int")
     if not table_exists(spark, sessions_root):
-        return spark.createDataFrame([], "id string, username string, session_id string, "
-                                         "session_start_dt timestamp, session_end_dt timestamp, "
-                                         "session_duration_seconds decimal(18,6)")
-    return spark.read.parquet(sessions_root).select(*SESSION_COLUMNS)
+        return spark.createDataFrame([], schema).select(*SESSION_COLUMNS)
+    return spark.read.schema(schema).parquet(sessions_root).select(*SESSION_COLUMNS)
