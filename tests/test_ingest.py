@@ -142,3 +142,21 @@ def test_create_landing_and_table_names(spark, tmp_path):
     assert sorted(made) == ["archives", "games", "games_to_move", "player", "player_stats", "tournaments"]
     assert create_landing(spark, str(tmp_path)) == []
     assert model_table_path("/w", "chesscom_games", meta_alias="games", folder="chesscom") == "/w/chesscom/games"
+
+
+def test_ingest_summary_counts(spark):
+    from rookline.plans.ingest import ingest_summary
+    m = epoch("2024-06-01 12:00:00")
+    base = games_df(spark, [("alice", "old", ts("2024-06-01 12:00:00"), ts("2024-06-01 13:00:00"), "{}")])
+    body = months_body({"2024/06": [game("new", m + 5), game("stale", m - 5), game("new", m + 5)]})
+    resp = game_responses_df(spark, [
+        ("alice", ts("2024-06-02 00:00:00"), body, None),
+        ("alice", ts("2024-06-02 00:00:00"), body, None),     # an exact repeat of the row above
+        ("bob", ts("2024-06-02 00:00:00"), months_body({}), None),
+        ("bob", ts("2024-06-03 00:00:00"), None, "HTTP 502"),
+        ("stranger", ts("2024-06-02 00:00:00"), body, None),
+    ])
+    roster = roster_df(spark, [("alice", None, None), (" bob", None, None), ("carol", None, None)])
+    r = ingest_summary(roster, resp, base).first()
+    # Three roster players; two alice responses list games; each submits 'new' twice; one fetch failed.
+    assert tuple(r) == (3, 2, 4, 1)
