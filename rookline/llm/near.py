@@ -31,6 +31,9 @@ BLOCK = 256
 
 STEP = 0x9E3779B1
 
+#: Cells of the bitmap that tells which documents may be in a cluster; it takes 8 MB at most.
+CELLS, BITMAP = 1 << 26, 1 << 15
+
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """For each text the sorted hashes of its distinct runs of `size` words.  A shorter text is one run; a text
@@ -130,6 +133,16 @@ def _compare(similarity: int):
     return run
 
 
+def _maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents without most of those whose id is not in the column `node` of ids, so that fewer texts travel."""
+    bits = ids.groupBy(F.floor(F.pmod("node", F.lit(CELLS)) / BITMAP).alias("part")).agg(
+        F.bitmap_construct_agg(F.pmod("node", F.lit(BITMAP))).alias("bits"))
+    place = F.pmod("doc_id", F.lit(BITMAP))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = docs.join(F.broadcast(bits), F.floor(F.pmod("doc_id", F.lit(CELLS)) / BITMAP) == bits["part"])
+    return held.where(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1).select("doc_id", "text")
+
+
 def near_copies(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SIZE, similarity: int = SIMILARITY,
                 block: int = BLOCK) -> DataFrame:
     """Classes of near duplicates: doc_id, n_shingles, component_id and kept, a row for each row of docs.
@@ -152,7 +165,8 @@ def near_copies(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SIZE,
     # A document goes to its own block's comparison and to that with each other block of its cluster.
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
     members = clusters.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    members = members.join(docs, members["node"] == docs["doc_id"]).select(
+    texts = _maybe_among(docs, clusters)
+    members = members.join(texts, members["node"] == texts["doc_id"]).select(
         "component", "doc_id", "text", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
     links = (members.groupBy("component", F.least("own", "other"), F.greatest("own", "other"))
              .applyInArrow(_compare(similarity), "a long, b long"))
