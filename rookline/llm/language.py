@@ -113,25 +113,27 @@ def known_shares(texts: pa.Array, filters: LanguageFilters) -> np.ndarray:
     return np.clip((share - filters.chance) / (1 - filters.chance), 0, 1)
 
 
-def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """doc_id, lang_pred and score for every row, from its text alone.
+def predict(texts: pa.Array, filters: LanguageFilters) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's language and score.
 
     The score is the share of the text's n-grams that the language knows.  A null text, or one without any letter, is
     `und` with score 0.  Of languages that fit equally well, the alphabetically first is taken.
     """
+    shares = known_shares(texts, filters)
+    letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+    names = np.array([*filters.languages, UNKNOWN], object)
+    return names[np.where(letters, shares.argmax(axis=1), -1)], np.where(letters, shares.max(axis=1), 0.0)
+
+
+def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+    """doc_id, lang_pred and score for every row, from its text alone."""
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = shared.value
-        names = np.array([*filters.languages, UNKNOWN])
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
-                shares = known_shares(part["text"], filters)
-                letters = pc.fill_null(pc.match_substring_regex(part["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
-                best = np.where(letters, shares.argmax(axis=1), len(names) - 1)
-                score = np.where(letters, shares.max(axis=1), 0.0)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(names[best].tolist(), pa.string()), pa.array(score)],
+            for part in (batch.slice(start, 1000) for start in range(0, len(batch), 1000)):
+                lang, score = predict(part["text"], shared.value)
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(lang, pa.string()), pa.array(score)],
                                                  ["doc_id", "lang_pred", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
@@ -143,12 +145,16 @@ def held_out() -> Column:
 
 
 def keep_identified(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents whose language is known well enough.  A predicted language fills in a missing `lang`."""
-    found = identify(docs, learn(docs.where(~held_out()))).where(f"lang_pred != '{UNKNOWN}' and score >= {least_score}")
-    found = found.select(F.col("doc_id").alias("found_id"), "lang_pred").dropDuplicates(["found_id"])
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]))
-    return joined.select(*(F.coalesce(docs["lang"], "lang_pred").alias("lang") if c == "lang" else docs[c]
-                           for c in docs.columns))
+    """The rows whose text is in a language that is known well enough.  All columns stay as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(learn(docs.where(~held_out())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(start, 1000) for start in range(0, len(batch), 1000)):
+                lang, score = predict(part["text"], shared.value)
+                yield part.filter(pa.array((lang != UNKNOWN) & (score >= least_score)))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def identify_job(spark: SparkSession, data_dir: str) -> DataFrame:
