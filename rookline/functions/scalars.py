@@ -8,8 +8,6 @@ on an exact zero residual.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ __all__ = [
     "col_of", "surrogate_key", "time_control_seconds", "time_control_increment",
     "impute_start", "from_epoch", "clock_seconds", "clock_text", "add_seconds",
     "seconds_between", "archive_month", "url_tail", "blank_to_null", "iso_utc",
-    "parse_datetime", "parse_date", "parse_once", "json_field", "if_", "greatest_or_least", "SECONDS",
+    "parse_datetime", "parse_date", "parse_once", "json_field", "SECONDS",
     "is_json_number", "variant_seconds", "SURROGATE_NULL",
 ]
 
@@ -190,24 +188,3 @@ def parse_date(text) -> Column:
     return (F.when(text.isNull() | (text == ""), F.lit(None).cast("date"))
             .when(text.rlike(r"^[0-9]+\z"), F.to_date(from_epoch(text)))
             .otherwise(text.cast("date")))
-
-
-def if_(condition, if_true, if_false) -> Column:
-    """CASE WHEN condition THEN a ELSE b; a NULL condition takes the else branch."""
-    return F.when(col_of(condition), col_of(if_true)).otherwise(col_of(if_false))
-
-
-def greatest_or_least(op: str, fields) -> Column:
-    """Row-wise max ('greatest') or min ('least') ignoring NULLs; all NULL gives NULL."""
-    operation = (op or "").lower()
-    if operation not in ("greatest", "least"):
-        raise ValueError(f"first argument must be 'greatest' or 'least', not: {op}")
-    if not fields:
-        raise ValueError("fields list can't be empty")
-    cols = [col_of(f) for f in fields if f is not None and not (isinstance(f, str) and f.strip() == "")]
-    if not cols:
-        return F.lit(None)
-    if len(cols) == 1:
-        return cols[0]
-    fn = F.greatest if operation == "greatest" else F.least
-    return reduce(lambda a, b: fn(a, b), cols) if len(cols) > 2 else fn(*cols)

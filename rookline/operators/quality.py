@@ -30,8 +30,3 @@ def ratio_condition(df: DataFrame, condition, max_ratio: float = 0.01, where=Non
                      F.count(F.lit(1)).cast("double").alias("total_count"))
     ratio = F.try_divide(F.col("bad_count"), F.when(F.col("total_count") != 0, F.col("total_count")))
     return stats.withColumn("bad_ratio", ratio).where(F.col("bad_ratio") > max_ratio)
-
-
-def failing_count(check: DataFrame) -> DataFrame:
-    """Number of rows a check returned, as a one-row frame."""
-    return check.agg(F.count(F.lit(1)).cast("bigint").alias("failing_rows"))

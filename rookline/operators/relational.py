@@ -1,92 +1,13 @@
-"""Declarative projections, per-key flags and unions.
-
-A column mapping is ``{type: {expression: alias}}`` in declaration order,
-where an expression is a column name or a SQL expression text.  The type
-``json`` keeps JSON text as a string and ``keep`` leaves the value as it is.
-It yields one cast-and-aliased column per entry, the way a schema-on-read
-model declares its typed projection.
-"""
+"""Per-key flags, unions and the keyed upsert."""
 
 from __future__ import annotations
 
 from functools import reduce
-from typing import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _unwrap(column_mapping):
-    if isinstance(column_mapping, Mapping) and column_mapping.get("column_mapping") is not None:
-        column_mapping = column_mapping["column_mapping"]
-    if column_mapping is None:
-        raise ValueError("column mapping is null")
-    return column_mapping
-
-
-def _expr(e) -> Column:
-    if isinstance(e, Column):
-        return e
-    e = e.strip()
-    return F.col(e) if e.isidentifier() else F.expr(e)
-
-
-def type_mapper(column_mapping) -> list[Column]:
-    """Cast and alias each mapped expression, in declaration order."""
-    out = []
-    for cast_type, mappings in _unwrap(column_mapping).items():
-        if not isinstance(mappings, Mapping):
-            raise ValueError(f"expected a mapping under type {cast_type!r}, got {mappings!r}")
-        for expr, alias in mappings.items():
-            c = _expr(expr)
-            t = cast_type.strip()
-            if t in ("", "keep"):
-                typed = c
-            else:
-                typed = c.cast("string" if t == "json" else t)
-            out.append(typed.alias(alias.strip()))
-    return out
-
-
-def meta_columns(column_mapping, exclude: Iterable[str] | None = None) -> list[str]:
-    """The mapped aliases in order, minus an exclusion list (a bare string is an error)."""
-    if isinstance(exclude, str):
-        raise ValueError("exclude must be a list, got a string")
-    skip = {e.strip() for e in (exclude or [])}
-    names = []
-    for cast_type, mappings in _unwrap(column_mapping).items():
-        if not isinstance(mappings, Mapping):
-            raise ValueError(f"expected a mapping under type {cast_type!r}, got {mappings!r}")
-        names.extend(a.strip() for a in mappings.values())
-    return [n for n in names if n not in skip]
-
-
-def star_except(df: DataFrame, *cols: str) -> DataFrame:
-    """All columns except those named."""
-    return df.drop(*cols)
-
-
-def select_players(roster: DataFrame, usernames: list[str] | None, col: str = "username") -> DataFrame:
-    """Optional exact, case-sensitive subset of players; an empty list keeps everyone."""
-    if not usernames:
-        return roster
-    return roster.where(F.col(col).isin(list(usernames)))
-
-
-def keep_first(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
-    """One row per key: the first in ``order`` (``row_number() = 1`` as a filter).
-
-    Spark plans this as a per-partition group limit before the shuffle."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn")
-
-
-def flag_first(df: DataFrame, by: list[str], order: list[Column], name: str) -> DataFrame:
-    """Boolean column, true on exactly one row per key (the first in ``order``)."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w) == 1)
-
-
 def flag_extremes(df: DataFrame, by: list[str], value: str, first_name: str, last_name: str,
                   stats_from: DataFrame | None = None) -> DataFrame:
     """Flags for ``value`` equal to its per-key minimum and maximum (ties all true,

@@ -208,10 +208,14 @@ def ingest_games(src_games: DataFrame, game_responses: DataFrame, roster: DataFr
         names = names.where(F.col("username").isin(list(usernames)))
     responses = game_responses.join(names.select("username"), on="username", how="left_semi")
     responses = responses.where(F.col("body").isNotNull() & F.col("transport_error").isNull())
-    fetches = responses.select("username", "fetched_at").distinct()
-    fetches = fetches.withColumn("__round", F.dense_rank().over(
-        Window.partitionBy("username").orderBy("fetched_at")))
-    listed = listed_games(responses.join(fetches, on=["username", "fetched_at"], how="inner"))
+    # Every response has a round of its own, an exact repeat too; bodies stay out of the numbering.
+    responses = responses.withColumn("__body", F.xxhash64("body"))
+    response = ["username", "fetched_at", "__body"]
+    rounds = responses.groupBy(*response).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    rounds = rounds.select(*response, F.explode(F.sequence(F.lit(1), "n")).alias("__copy"))
+    rounds = rounds.withColumn("__round", F.row_number().over(
+        Window.partitionBy("username").orderBy("fetched_at", "__body", "__copy"))).drop("__copy")
+    listed = listed_games(responses.dropDuplicates(response).join(rounds, on=response, how="inner"))
     cand = (listed.where(F.col("game_url").isNotNull() & (F.col("game_url") != ""))
             .join(names, on="username", how="left")
             .select("username", "player_name", "game_url", "end_time_utc",
@@ -272,7 +276,9 @@ def new_games_feed(roster: DataFrame, src_games: DataFrame, game_responses: Data
     player and the newest new game end, skipping keys already requested."""
     names = roster_names(roster).select("username")
     responses = game_responses.join(names, on="username", how="left_semi").where(F.col("body").isNotNull())
-    keyed = responses.withColumn("__response", F.xxhash64("username", "fetched_at", "body"))
+    # An exact repeat of a response brings nothing new.
+    keyed = (responses.withColumn("__response", F.xxhash64("username", "fetched_at", "body"))
+             .dropDuplicates(["__response"]))
     listed = listed_games(keyed, require_ok=False)
     marks = high_water_marks(src_games).select("username", F.col("mark").alias("__mark"))
     new = listed.join(marks, on="username", how="left").where(
@@ -370,7 +376,7 @@ NEW_GAMES_FEED_SQL = r"""
 with names as (select distinct nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username from roster),
 marks as (select username, max(end_time_utc) at time zone 'UTC' as mark from src_games group by username),
 r as (
-    select username, fetched_at at time zone 'UTC' as fetched_at, body from game_responses
+    select distinct username, fetched_at at time zone 'UTC' as fetched_at, body from game_responses
     where body is not null and username in (select username from names)
 ),
 months as (select *, unnest(map_entries(cast(body->'$.months' as MAP(VARCHAR, JSON)))) as e from r),

@@ -11,45 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookline.functions.scalars import (archive_month, from_epoch, greatest_or_least, is_json_number,
+from rookline.functions.scalars import (archive_month, from_epoch, is_json_number,
                                         parse_once, surrogate_key, variant_seconds)
-from rookline.operators.relational import type_mapper
 from rookline.operators.temporal import asof_latest
 from rookline.sources.schemas import ARCHIVES_PAYLOAD, PLAYER_PAYLOAD, GAME_PAYLOAD
 from rookline.sources.tables import read_table
 
-# Typed projection of a profile poll: {type: {expression: alias}}.
+# The columns of a snapshot in output order, each with the SQL that reads it from the poll and its parsed payload `p`;
+# those without are computed from the others.
 SNAPSHOT_COLUMNS = {
-    "string": {
-        "username": "username",
-        "p.player_id": "player_id",
-        "p.`@id`": "api_id",
-        "p.url": "url",
-        "p.name": "name",
-        "p.avatar": "avatar",
-        "p.league": "league",
-        "p.status": "status",
-        "split_part(p.country, '/', -1)": "country",
-    },
-    "boolean": {"p.is_streamer": "is_streamer", "p.verified": "verified"},
-    "bigint": {"p.followers": "followers"},
-    "timestamp": {
-        "ingested_at_utc": "ingested_dt",
-        "timestamp_seconds(cast(p.joined as bigint))": "joined_dt",
-        "timestamp_seconds(cast(p.last_online as bigint))": "reported_last_online_dt",
-    },
-    "json": {"p.streaming_platforms": "streaming_platforms"},
+    "id": None,
+    "username": "cast(username as string)",
+    "player_id": "cast(p.player_id as string)",
+    "api_id": "cast(p.`@id` as string)",
+    "url": "cast(p.url as string)",
+    "name": "cast(p.name as string)",
+    "avatar": "cast(p.avatar as string)",
+    "league": "cast(p.league as string)",
+    "status": "cast(p.status as string)",
+    "country": "cast(split_part(p.country, '/', -1) as string)",
+    "is_streamer": "cast(p.is_streamer as boolean)",
+    "verified": "cast(p.verified as boolean)",
+    "followers": "cast(p.followers as bigint)",
+    "ingested_dt": "cast(ingested_at_utc as timestamp)",
+    "joined_dt": "cast(timestamp_seconds(cast(p.joined as bigint)) as timestamp)",
+    "streaming_platforms": "cast(p.streaming_platforms as string)",
+    "flag_latest_snapshot": None,
+    "last_online_dt": None,
 }
 
-SNAPSHOT_ORDER = ["id", "username", "player_id", "api_id", "url", "name", "avatar", "league", "status",
-                  "country", "is_streamer", "verified", "followers", "ingested_dt", "joined_dt",
-                  "streaming_platforms", "flag_latest_snapshot", "last_online_dt"]
-
 
 def typed_polls(player_polls: DataFrame) -> DataFrame:
     """Profile polls projected into typed columns (failed polls give NULLs)."""
     return player_polls.withColumn("p", F.from_json("payload", PLAYER_PAYLOAD)).select(
-        *type_mapper(SNAPSHOT_COLUMNS))
+        *(F.expr(sql).alias(name) for name, sql in SNAPSHOT_COLUMNS.items() if sql),
+        F.expr("cast(timestamp_seconds(cast(p.last_online as bigint)) as timestamp)").alias("reported_last_online_dt"))
 
 
 def flag_latest(df: DataFrame, by: str, ts: str, name: str) -> DataFrame:
@@ -73,11 +69,10 @@ def player_snapshot(player_polls: DataFrame, src_games: DataFrame, skip_errors:
     games = src_games.select("username", "end_time_utc")
     joined = asof_latest(typed, games, by=["username"], left_ts="ingested_dt",
                          right_ts="end_time_utc", right_cols=[], out="__last_game")
-    snap = joined.withColumn("last_online_dt", greatest_or_least(
-        "greatest", [F.col("__last_game.ts"), F.col("reported_last_online_dt")]))
+    snap = joined.withColumn("last_online_dt", F.greatest("__last_game.ts", "reported_last_online_dt"))
     snap = snap.withColumn("id", surrogate_key("username", "ingested_dt"))
     snap = flag_latest(snap, "username", "ingested_dt", "flag_latest_snapshot")
-    return snap.select(*SNAPSHOT_ORDER)
+    return snap.select(*SNAPSHOT_COLUMNS)
 
 
 def player_current(snapshot: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def concurrent_players(sessions: DataFrame, slot_seconds: int = 300) -> DataFram
     first = F.floor(start_s / step)
     # The last slot that the session overlaps by more than zero time.
     last = F.ceil(end_s / step) - 1
-    slots = sessions.select("username", F.explode(F.sequence(first, last)).alias("__slot"))
+    slots = sessions.where(last >= first).select("username", F.explode(F.sequence(first, last)).alias("__slot"))
     per = slots.distinct()
     return (per.groupBy("__slot").agg(F.count(F.lit(1)).alias("players"))
             .select(F.timestamp_micros(F.col("__slot") * step).alias("slot_start"), "players"))

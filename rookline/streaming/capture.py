@@ -34,7 +34,7 @@ def capture_batch(roster: DataFrame, state_dir: str, log_root: str, batch: DataF
     staged = read_staged(spark, staged_root, schema).join(touched, on=["method", "day"], how="left_semi")
     rows = capture_polls(roster, staged.drop("day"), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
     (rows.withColumn("log", _log_name()).withColumn("ingest_date", F.to_date("ingested_at_utc"))
-     .write.mode("overwrite").partitionBy("log", "ingest_date").parquet(log_root))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log", "ingest_date").parquet(log_root))
 
 
 def capture_polls_stream(spark: SparkSession, responses_dir: str, roster: DataFrame, work_dir: str,

@@ -27,7 +27,7 @@ def init_landed(src_games: DataFrame, landed_root: str, buckets: int) -> None:
     """Seed the stream-maintained landed table from an existing one (first run only)."""
     if not table_exists(src_games.sparkSession, landed_root):
         (src_games.select(*GAMES.fieldNames()).withColumn(BUCKET, player_bucket("username", buckets))
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(landed_root))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(landed_root))
 
 
 def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
@@ -37,15 +37,19 @@ def read_landed(spark: SparkSession, landed_root: str) -> DataFrame:
 def ingest_batch(roster: DataFrame, landed_root: str, stage_root: str, buckets: int,
                  batch: DataFrame, batch_id: int, on_touched=None) -> None:
     spark = batch.sparkSession
-    touched_buckets = batch.select(player_bucket("username", buckets).alias(BUCKET)).distinct()
-    current = read_landed(spark, landed_root).join(touched_buckets, on=BUCKET, how="left_semi")
-    result = ingest_games(current.drop(BUCKET), batch, roster)
     stage = os.path.join(stage_root, f"batch_id={batch_id}")
-    (result.table.withColumn(BUCKET, player_bucket("username", buckets))
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(stage, "table")))
-    result.upserted.select("username").distinct().write.mode("overwrite").parquet(os.path.join(stage, "touched"))
-    (spark.read.parquet(os.path.join(stage, "table"))
-     .write.mode("overwrite").partitionBy(BUCKET).parquet(landed_root))
+    # The list of touched players is written last, so if it is complete, the batch was staged before a stop.  What was
+    # staged then counts: the landed table may hold the batch already, or only a part of it.
+    if not table_exists(spark, os.path.join(stage, "touched", "_SUCCESS")):
+        touched_buckets = batch.select(player_bucket("username", buckets).alias(BUCKET)).distinct()
+        current = read_landed(spark, landed_root).join(touched_buckets, on=BUCKET, how="left_semi")
+        result = ingest_games(current.drop(BUCKET), batch, roster)
+        (result.table.withColumn(BUCKET, player_bucket("username", buckets))
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(stage, "table")))
+        result.upserted.select("username").distinct().write.mode("overwrite").parquet(os.path.join(stage, "touched"))
+    staged = spark.read.schema(read_landed(spark, landed_root).schema).parquet(os.path.join(stage, "table"))
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(landed_root))
     if on_touched is not None:
         on_touched(spark.read.parquet(os.path.join(stage, "touched")), batch_id)
 

@@ -48,7 +48,7 @@ def sessions_batch(state_dir: str, sessions_root: str, buckets: int, batch: Data
     fresh = sessions_for(polls, games).withColumn(BUCKET, player_bucket("username", buckets))
     # The sessions table is an output only (recomputed from the staged rows),
     # so its touched bucket partitions are replaced directly.
-    fresh.write.mode("overwrite").partitionBy(BUCKET).parquet(sessions_root)
+    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(sessions_root)
 
 
 def online_sessions_stream(spark: SparkSession, polls_dir: str, games_dir: str, work_dir: str,

@@ -71,17 +71,6 @@ def test_archive_month_and_url_tail(spark):
     assert str(r[0]) == "2024-03-01" and r[1] == "03"
 
 
-def test_greatest_or_least(spark):
-    df = spark.createDataFrame([(1, None, 3)], "a int, b int, c int")
-    assert df.select(S.greatest_or_least("greatest", ["a", "b", "c"])).first()[0] == 3
-    assert df.select(S.greatest_or_least("least", ["a", "b", " "])).first()[0] == 1
-    assert df.select(S.greatest_or_least("least", ["b"])).first()[0] is None
-    with pytest.raises(ValueError):
-        S.greatest_or_least("median", ["a"])
-    with pytest.raises(ValueError):
-        S.greatest_or_least("least", [])
-
-
 def test_parse_datetime(spark):
     df = spark.createDataFrame([("1709337610",), ("",), (None,), ("2024-03-01 10:00:00",)], "t string")
     got = [r[0] for r in df.select(S.parse_datetime("t")).collect()]

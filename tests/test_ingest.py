@@ -158,5 +158,6 @@ def test_ingest_summary_counts(spark):
     ])
     roster = roster_df(spark, [("alice", None, None), (" bob", None, None), ("carol", None, None)])
     r = ingest_summary(roster, resp, base).first()
-    # Three roster players; two alice responses list games; each submits 'new' twice; one fetch failed.
-    assert tuple(r) == (3, 2, 4, 1)
+    # Three roster players; two alice responses list games, of which the first submits 'new' twice and the repeat finds
+    # it landed; one fetch failed.
+    assert tuple(r) == (3, 2, 2, 1)
