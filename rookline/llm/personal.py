@@ -248,6 +248,9 @@ def find_personal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def joined(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_personal(read_table(spark, data_dir, "documents"))
-    numbers = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]]
+    numbers = map(number, KINDS[:4])
     return found.select("doc_id", *numbers, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -59,6 +59,12 @@ def test_patterns_and_the_field(spark):
     assert found[2]["spans"] == found[3]["spans"] == []
 
 
+def test_numbers_and_places_of_all_documents(spark, data_root):
+    row = personal.find_personal_job(spark, os.path.join(data_root, "sf0.01")).agg(
+        F.count("*"), F.sum("n_email"), F.sum("n_phone"), F.max(F.length("base_sha256")), F.count_if(F.col("spans") != "")).first()
+    assert row[0] == 1000 and row[1] > 0 and row[2] > 0 and row[3] == 64 and row[4] >= max(row[1], row[2]) / 10
+
+
 def test_field_labels_held_out_items():
     texts, found, labels = personal.labelled_texts(200, seed=99)
     assert (personal.trained_field().beliefs(texts, found).argmax(axis=1) == labels).mean() > 0.97
