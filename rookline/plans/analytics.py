@@ -18,6 +18,7 @@ from rookline.functions.scalars import (SECONDS, clock_seconds, parse_once, time
                                         time_control_seconds, url_tail)
 from rookline.operators.temporal import previous_values, running_aggregate, with_bucket
 from rookline.plans.games import round_array
+from rookline.session import checkpoint_root
 from rookline.sources.schemas import GAME_PAYLOAD, MOVES_MAP
 from rookline.sources.tables import read_table
 
@@ -108,48 +109,54 @@ def approx_distinct_opponents(src_games: DataFrame, rsd: float = 0.01) -> DataFr
         F.count(F.lit(1)).alias("games"), F.approx_count_distinct(opp, rsd).alias("opponents"))
 
 
-def distinct_game_rows(src_games: DataFrame) -> DataFrame:
-    """One row per game_url: payload of the latest-ingested copy (ties: greatest
-    username), the greatest end time and how many tracked players hold it."""
-    best = src_games.groupBy("game_url").agg(
-        F.max(F.struct("ingested_at_utc", "username", "payload")).alias("b"),
-        F.max("end_time_utc").alias("end_time_utc"),
-        F.countDistinct("username").alias("tracked_players"))
-    return best.select("game_url", "end_time_utc", "tracked_players",
-                       F.col("b.username").alias("username"),
-                       F.from_json(F.col("b.payload"), GAME_PAYLOAD).alias("g"))
+def distinct_game_rows(src_games: DataFrame, **fields: Column) -> DataFrame:
+    """One row per game_url, from the latest-ingested copy (ties: greatest username).
+
+    ``fields`` are expressions over the parsed payload ``g``.  They are taken
+    before the rows are grouped, so whole payloads never travel.  Also gives
+    the greatest end time, the number of tracked players that hold the game,
+    and the first and last of them by name."""
+    g = parse_once(src_games, "payload", GAME_PAYLOAD, "g")
+    rows = g.select("game_url", "username", "end_time_utc", F.struct(
+        "ingested_at_utc", "username", *[c.alias(name) for name, c in fields.items()]).alias("copy"))
+    return rows.groupBy("game_url").agg(
+        F.max("copy").alias("latest"), F.max("end_time_utc").alias("end_time_utc"),
+        F.countDistinct("username").alias("tracked_players"),
+        F.min("username").alias("first_player"), F.max("username").alias("last_player")).select(
+        "game_url", "end_time_utc", "tracked_players", "first_player", "last_player",
+        *[F.col("latest")[name].alias(name) for name in fields])
 
 
 def distinct_games(src_games: DataFrame) -> DataFrame:
-    d = distinct_game_rows(src_games)
-    return d.select("game_url", F.col("g.uuid").alias("uuid"), "end_time_utc",
-                    F.col("g.time_class").alias("time_class"), F.col("g.time_control").alias("time_control"),
-                    F.col("g.white.username").alias("white_username"),
-                    F.col("g.black.username").alias("black_username"),
-                    F.col("g.parsed_pgn.result").alias("result"),
-                    F.col("tracked_players").cast("bigint").alias("tracked_players"))
+    """Header of every distinct game and how many tracked players hold it."""
+    d = distinct_game_rows(
+        src_games, uuid=F.col("g.uuid"), time_class=F.col("g.time_class"), time_control=F.col("g.time_control"),
+        white_username=F.col("g.white.username"), black_username=F.col("g.black.username"),
+        result=F.col("g.parsed_pgn.result"))
+    return d.select("game_url", "uuid", "end_time_utc", "time_class", "time_control", "white_username",
+                    "black_username", "result", F.col("tracked_players").cast("bigint").alias("tracked_players"))
 
 
 def termination_breakdown(src_games: DataFrame) -> DataFrame:
     """How distinct games end per time class, with each reason's share."""
-    d = distinct_game_rows(src_games)
     term = F.col("g.parsed_pgn.headers.Termination")
     pattern = r"(?s)^.*? (?:won|drawn) by (.*)$"
-    reason = F.when(term.rlike(pattern), F.regexp_extract(term, pattern, 1))
-    counts = d.groupBy(F.col("g.time_class").alias("time_class"), reason.alias("reason")).agg(
-        F.count(F.lit(1)).alias("games"))
+    d = distinct_game_rows(src_games, time_class=F.col("g.time_class"),
+                           reason=F.when(term.rlike(pattern), F.regexp_extract(term, pattern, 1)))
+    counts = d.groupBy("time_class", "reason").agg(F.count(F.lit(1)).alias("games"))
     total = F.sum("games").over(Window.partitionBy("time_class"))
     return counts.withColumn("share", F.col("games") / total)
 
 
 def rating_gap_outcomes(src_games: DataFrame) -> DataFrame:
     """White's actual vs rating-expected score by 100-point band of rating difference."""
-    d = distinct_game_rows(src_games)
-    we = F.col("g.parsed_pgn.headers.WhiteElo").try_cast("bigint")
-    be = F.col("g.parsed_pgn.headers.BlackElo").try_cast("bigint")
     res = F.col("g.parsed_pgn.result")
-    score = F.when(res == WHITE_WINS, 1.0).when(res == BLACK_WINS, 0.0).when(res == DRAW, 0.5)
-    x = d.select((we - be).alias("d"), score.alias("s")).where(F.col("d").isNotNull() & F.col("s").isNotNull())
+    x = distinct_game_rows(
+        src_games,
+        d=(F.col("g.parsed_pgn.headers.WhiteElo").try_cast("bigint")
+           - F.col("g.parsed_pgn.headers.BlackElo").try_cast("bigint")),
+        s=F.when(res == WHITE_WINS, 1.0).when(res == BLACK_WINS, 0.0).when(res == DRAW, 0.5))
+    x = x.where(F.col("d").isNotNull() & F.col("s").isNotNull())
     band = (F.floor(F.col("d") / 100) * 100).cast("bigint")
     expected = 1.0 / (1.0 + F.pow(F.lit(10.0), -F.col("d") / 400.0))
     return x.groupBy(band.alias("band")).agg(F.count(F.lit(1)).alias("games"), F.avg("s").alias("white_score"),
@@ -158,10 +165,9 @@ def rating_gap_outcomes(src_games: DataFrame) -> DataFrame:
 
 def longest_games(src_games: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` longest distinct games by rounds in each time class."""
-    d = distinct_game_rows(src_games)
-    rounds = F.size(F.from_json("g.parsed_pgn.moves", MOVES_MAP))
-    x = d.select(F.col("g.time_class").alias("time_class"), "game_url", "end_time_utc",
-                 F.when(F.col("g.parsed_pgn.moves").isNotNull(), rounds).alias("rounds"))
+    moves = F.col("g.parsed_pgn.moves")
+    x = distinct_game_rows(src_games, time_class=F.col("g.time_class"),
+                           rounds=F.when(moves.isNotNull(), F.size(F.from_json(moves, MOVES_MAP))))
     x = x.where(F.col("rounds").isNotNull() & (F.col("rounds") >= 0))
     w = Window.partitionBy("time_class").orderBy(F.col("rounds").desc(), F.col("game_url").asc())
     return (x.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
@@ -171,20 +177,14 @@ def longest_games(src_games: DataFrame, top: int = 10) -> DataFrame:
 
 def head_to_head(src_games: DataFrame) -> DataFrame:
     """Results between pairs of tracked players, from games landed for both."""
-    pairs = src_games.groupBy("game_url").agg(
-        F.min("username").alias("player_a"), F.max("username").alias("player_b"),
-        F.countDistinct("username").alias("__n"), F.max("end_time_utc").alias("end_time_utc"),
-        F.max(F.struct("ingested_at_utc", "username", "payload")).alias("b"))
-    pairs = pairs.where(F.col("__n") == 2).withColumn("g", F.from_json("b.payload", GAME_PAYLOAD))
-    a = F.lower("player_a")
-    res = F.col("g.parsed_pgn.result")
-    a_side = (F.when(F.lower("g.white.username") == a, F.lit("white"))
-              .when(F.lower("g.black.username") == a, F.lit("black")))
+    pairs = distinct_game_rows(src_games, white=F.lower("g.white.username"), black=F.lower("g.black.username"),
+                               result=F.col("g.parsed_pgn.result")).where("tracked_players = 2")
+    a, res = F.lower("first_player"), F.col("result")
+    a_side = F.when(F.col("white") == a, F.lit("white")).when(F.col("black") == a, F.lit("black"))
     a_won = ((a_side == "white") & (res == WHITE_WINS)) | ((a_side == "black") & (res == BLACK_WINS))
     b_won = ((a_side == "white") & (res == BLACK_WINS)) | ((a_side == "black") & (res == WHITE_WINS))
-    valid = a_side.isNotNull() & res.isin(WHITE_WINS, BLACK_WINS, DRAW)
-    x = pairs.where(valid)
-    return x.groupBy("player_a", "player_b").agg(
+    x = pairs.where(a_side.isNotNull() & res.isin(WHITE_WINS, BLACK_WINS, DRAW))
+    return x.groupBy(F.col("first_player").alias("player_a"), F.col("last_player").alias("player_b")).agg(
         F.count(F.lit(1)).alias("games"), F.count_if(a_won).alias("a_wins"), F.count_if(b_won).alias("b_wins"),
         F.count_if(res == DRAW).alias("draws"), F.max("end_time_utc").alias("last_played"))
 
@@ -208,6 +208,36 @@ def rating_history(src_games: DataFrame) -> DataFrame:
                     (F.col("rating") - F.col("__prev_rating")).cast("bigint").alias("rating_change"))
 
 
+def rating_trend(src_games: DataFrame, days: int = 30) -> DataFrame:
+    """At every rated game, the player's games in the trailing ``days`` and the
+    rating change since the first of them, per time class.
+
+    Each game also puts a mark at the start of its window.  A running count
+    over games and marks tells how many games came before the window, which
+    gives its size and the number of its first game: no window is ever walked."""
+    g = with_side(src_games).where(F.col("side").isNotNull() & F.col("end_time_utc").isNotNull())
+    rating = F.when(F.col("side") == "white", F.col("g.white.rating")).otherwise(F.col("g.black.rating"))
+    rated = g.select("username", "game_url", "time_class", "end_time_utc", rating.cast("bigint").alias("rating"))
+    checkpoint_root(src_games.sparkSession)
+    rated = rated.where(F.col("rating").isNotNull()).withColumn("is_game", F.lit(1)).checkpoint()
+
+    keys = ["username", "time_class"]
+    games = running_aggregate(with_bucket(rated, "end_time_utc"), keys, ["end_time_utc", "game_url"], "is_game",
+                              "number").drop("__bucket")
+    marks = games.withColumn("at", F.col("end_time_utc") - F.make_dt_interval(F.lit(days))).withColumn("is_game", F.lit(0))
+    timeline = with_bucket(games.withColumn("at", F.col("end_time_utc")).unionByName(marks), "at")
+    # A mark comes before the games of its own moment, which belong to the window.
+    timeline = running_aggregate(timeline, keys, ["at", "is_game", "game_url"], "is_game", "before")
+    windows = timeline.where("is_game = 0").alias("w")
+    first = games.select(*keys, "number", "rating").alias("f")
+    joined = windows.join(first, (F.col("w.username") == F.col("f.username"))
+                          & F.col("w.time_class").eqNullSafe(F.col("f.time_class"))
+                          & (F.col("w.before") + 1 == F.col("f.number")))
+    return joined.select("w.username", "w.game_url", "w.time_class", "w.end_time_utc", "w.rating",
+                         (F.col("w.number") - F.col("w.before")).alias("games_30d"),
+                         (F.col("w.rating") - F.col("f.rating")).alias("rating_change_30d"))
+
+
 def player_streaks(src_games: DataFrame) -> DataFrame:
     """Longest winning and losing runs and the current run per player.
 
@@ -298,20 +328,18 @@ def player_moves(src_games: DataFrame) -> DataFrame:
 def think_time_stats(src_games: DataFrame) -> DataFrame:
     """Moves, mean, lower median and maximum think time per player and time class.
 
-    The exact median comes from a histogram of distinct think times per group
-    (think times are tenths of seconds, so the histogram stays small): cumulative
-    counts over it find the lower-median value without sorting the group."""
-    m = player_moves(src_games).select("username", "time_class", F.col("think").cast("double").alias("t"))
+    Every figure comes from one histogram of distinct think times per group
+    (think times are tenths of seconds, so it stays small): games are parsed
+    once, and no group's moves are sorted."""
     keys = ["username", "time_class"]
-    stats = m.groupBy(*keys).agg(F.count(F.lit(1)).alias("moves"), F.avg("t").alias("mean_think"),
-                                 F.max("t").alias("max_think"))
-    hist = m.groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("n"))
-    hist = hist.withColumn("cum", F.sum("n").over(Window.partitionBy(*keys).orderBy("t")))
-    med = (hist.join(stats.select(*keys, "moves"), on=keys)
-           .where(F.col("cum") >= F.ceil(F.col("moves") / 2))
-           .groupBy(*keys).agg(F.min("t").alias("median_think")))
-    return stats.join(med, on=keys).select("username", "time_class", F.col("moves").cast("bigint"), "mean_think",
-                                            "median_think", "max_think")
+    hist = player_moves(src_games).groupBy(*keys, F.col("think").cast("double").alias("t")).agg(
+        F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy(*keys)
+    hist = hist.select("*", F.sum("n").over(group.orderBy("t")).alias("up_to"), F.sum("n").over(group).alias("all"))
+    return hist.groupBy(*keys).agg(
+        F.sum("n").alias("moves"), (F.sum(F.col("t") * F.col("n")) / F.sum("n")).alias("mean_think"),
+        F.min(F.when(F.col("up_to") >= F.ceil(F.col("all") / 2), F.col("t"))).alias("median_think"),
+        F.max("t").alias("max_think"))
 
 
 def think_time_quantiles(src_games: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -576,6 +604,19 @@ from r
 window w as (partition by username, time_class order by end_time_utc, game_url)
 """
 
+RATING_TREND_30D_SQL = f"""
+with r as (
+    select username, game_url, time_class, end_time_utc, rating,
+           row_number() over (partition by username, time_class order by end_time_utc, game_url) as place
+    from ({RATING_HISTORY_SQL}) where rating is not null
+)
+select a.username, a.game_url, a.time_class, a.end_time_utc, a.rating, count(*) as games_30d,
+       a.rating - arg_min(b.rating, b.place) as rating_change_30d
+from r a join r b on a.username = b.username and a.time_class is not distinct from b.time_class
+    and b.place <= a.place and b.end_time_utc >= a.end_time_utc - interval 30 days
+group by a.username, a.game_url, a.time_class, a.end_time_utc, a.rating
+"""
+
 PLAYER_STREAKS_SQL = """
 with s as (
     select username, game_url, end_time_utc, payload->>'$.parsed_pgn.result' as res, case when lower(payload->>'$.white.username') = lower(username) then 'white'
@@ -763,6 +804,10 @@ def rating_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_history(_games(spark, data_dir))
 
 
+def rating_trend_30d_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_trend(_games(spark, data_dir))
+
+
 def player_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return player_streaks(_games(spark, data_dir))
 

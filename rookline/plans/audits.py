@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookline.functions.scalars import url_tail
+from rookline.functions.scalars import SECONDS, seconds_between, url_tail
 from rookline.operators.temporal import asof_latest, previous_values, with_bucket
 from rookline.plans.ingest import validate_roster
 from rookline.plans.players import game_archives
@@ -56,6 +56,21 @@ def poll_error_summary(player_polls: DataFrame, archive_polls: DataFrame) -> Dat
         F.count_if(failed).alias("failed"), F.count_if(empty).alias("empty"))
 
 
+def poll_latency(poll_responses: DataFrame, player_polls: DataFrame, archive_polls: DataFrame,
+                 slot_seconds: int = 300) -> DataFrame:
+    """For each poll run, the seconds from its scheduled slot to its responses.
+
+    A run is a distinct method and time, whichever table has it."""
+    runs = poll_responses.select("method", F.col("fetched_at").alias("run_time"))
+    for log in (player_polls, archive_polls):
+        runs = runs.unionByName(log.select("method", F.col("ingested_at_utc").alias("run_time")))
+    micros, slot = F.unix_micros("run_time"), slot_seconds * 1000000
+    scheduled = F.timestamp_micros(micros - F.pmod(micros, F.lit(slot)))
+    return runs.where("run_time is not null").distinct().select(
+        "method", "run_time", scheduled.alias("scheduled_at"),
+        seconds_between(scheduled, "run_time").cast(SECONDS).alias("latency_seconds"))
+
+
 def landing_duplicates(player_polls: DataFrame, archive_polls: DataFrame) -> DataFrame:
     """Groups of rows sharing (method, username, ingested_at_utc), with their
     count and whether payload and error agree across the group."""
@@ -217,6 +232,17 @@ from p
 group by all
 """
 
+POLL_LATENCY_SQL = """
+with runs as (
+    select method, fetched_at as run_time from poll_responses
+    union select method, ingested_at_utc from player_polls
+    union select method, ingested_at_utc from archive_polls
+)
+select method, run_time, time_bucket(interval 5 minutes, run_time) as scheduled_at,
+       (epoch_us(run_time) % 300000000 / 1000000)::decimal(18, 6) as latency_seconds
+from runs where run_time is not null
+"""
+
 LANDING_DUPLICATES_SQL = """
 with p as (
     select method, username, ingested_at_utc, payload, error from player_polls
@@ -351,6 +377,10 @@ def poll_error_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_error_summary(read_table(spark, data_dir, "player_polls"), read_table(spark, data_dir, "archive_polls"))
 
 
+def poll_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return poll_latency(*(read_table(spark, data_dir, t) for t in ("poll_responses", "player_polls", "archive_polls")))
+
+
 def landing_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_duplicates(read_table(spark, data_dir, "player_polls"), read_table(spark, data_dir, "archive_polls"))
 

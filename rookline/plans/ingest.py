@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rookline.functions.scalars import blank_to_null, from_epoch, is_json_number, iso_utc, variant_seconds
 from rookline.operators.relational import upsert
-from rookline.session import checkpoint_root
+from rookline.session import checkpoint_root, new_work_dir
 from rookline.sources.schemas import GAME_RESPONSE_BODY, GAMES, POLL_METHODS
 from rookline.sources.tables import read_table
 
@@ -116,11 +116,15 @@ def append_polls(rows: DataFrame, log_root: str) -> None:
      .write.mode("append").partitionBy("log", "ingest_date").parquet(log_root))
 
 
-def capture_report(rows: DataFrame) -> DataFrame:
-    """Players seen and errors per method and run."""
-    return rows.groupBy("method", "ingested_at_utc").agg(
-        F.count(F.lit(1)).alias("players_seen"),
-        F.count_if(F.col("error").isNotNull()).alias("errors"))
+def poll_run_report(rows: DataFrame) -> DataFrame:
+    """Players seen by each poll run, and how their polls ended."""
+    answered, error = F.col("payload").isNotNull(), F.col("error")
+    missing = F.coalesce(error.startswith("not_found:"), F.lit(False))
+    return rows.groupBy("method", "ingested_at_utc", F.regexp_replace("method", "^get_", "").alias("log_name")).agg(
+        F.count(F.lit(1)).alias("players_seen"), F.count_if(answered).alias("ok"),
+        F.count_if(~answered & missing).alias("not_found"),
+        F.count_if(~answered & error.isNotNull() & ~missing).alias("failed"),
+        F.count_if(~answered & error.isNull()).alias("empty"))
 
 
 # Game responses.
@@ -372,6 +376,14 @@ select method, username, fetched_at at time zone 'UTC' as ingested_at_utc,
 from c
 """
 
+POLL_RUN_REPORT_SQL = f"""
+select method, ingested_at_utc, regexp_replace(method, '^get_', '') as log_name, count(*) as players_seen,
+       count(payload) as ok, count(*) filter (where payload is null and error like 'not_found:%') as not_found,
+       count(*) filter (where payload is null and error not like 'not_found:%') as failed,
+       count(*) filter (where payload is null and error is null) as empty
+from ({CAPTURE_POLLS_SQL}) group by all
+"""
+
 NEW_GAMES_FEED_SQL = r"""
 with names as (select distinct nullif(regexp_replace(username, '^[\s\pZ]+|[\s\pZ]+$', '', 'g'), '') as username from roster),
 marks as (select username, max(end_time_utc) at time zone 'UTC' as mark from src_games group by username),
@@ -419,6 +431,15 @@ def capture_polls_job(spark: SparkSession, data_dir: str) -> DataFrame:
                          buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def poll_run_report_job(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:
+    """Append all saved poll runs to the landing logs under ``log_root`` (a new
+    folder if not given) and report these runs."""
+    log_root = log_root or new_work_dir(spark, "poll-logs")
+    rows = capture_polls_job(spark, data_dir)
+    append_polls(rows, log_root)
+    return poll_run_report(rows)
+
+
 def game_landing_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_landing_rows(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "game_responses"))
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rookline.functions.scalars import SECONDS, seconds_between
 from rookline.operators.relational import union_distinct, union_relations
-from rookline.operators.temporal import sessionize, split_at_boundaries
+from rookline.operators.temporal import running_aggregate, sessionize, split_at_boundaries, with_bucket
+from rookline.plans.analytics import with_side
 from rookline.plans.games import DAILY_GAME_MOVES_SQL, TYPED_GAMES_SQL, daily_rounds, typed_games
 from rookline.plans.players import PLAYER_LOGINS_SQL, player_logins, player_snapshot
 from rookline.sources.tables import read_table
@@ -121,6 +122,47 @@ def session_length_quantiles(sessions: DataFrame, accuracy: int = 10000) -> Data
         F.percentile_approx(d, 0.9, accuracy).alias("p90"))
 
 
+def session_gap_distribution(sessions: DataFrame) -> DataFrame:
+    """How long players stay away between sessions, by whole minutes.
+
+    Takes sessions without padding.  A gap runs from the greatest end among a
+    player's earlier sessions to the next start; overlaps leave none.  The
+    running share reads one row per minute that occurs, so its size depends on
+    the length of the history, not on the number of players."""
+    starts = sessions.groupBy("username", "session_start_dt").agg(
+        F.max("session_end_dt").alias("reached"), F.count(F.lit(1)).alias("n"))
+    starts = running_aggregate(with_bucket(starts, "session_start_dt"), ["username"], ["session_start_dt"], "reached",
+                               "reached_before", agg="max", include_current=False)
+    idle = F.unix_micros("session_start_dt") - F.unix_micros("reached_before")
+    gaps = starts.where(idle > 0).groupBy(F.floor(idle / 60000000).cast("bigint").alias("idle_minutes")).agg(
+        F.sum("n").alias("gaps"))
+    share = F.sum("gaps").over(Window.orderBy("idle_minutes")) / F.sum("gaps").over(Window.partitionBy())
+    return gaps.select("idle_minutes", "gaps", share.alias("cumulative_share"))
+
+
+def monthly_player_report(src_games: DataFrame, daily: DataFrame) -> DataFrame:
+    """Results and time online per player and month; ``daily`` is ``daily_online_time``."""
+    def month(day):
+        return F.trunc(day, "month").alias("month")
+
+    def results(*outcomes):
+        return F.count_if(F.col("outcome").isin(*outcomes))
+
+    played = with_side(src_games).where(F.col("outcome").isNotNull() & F.col("end_time_utc").isNotNull())
+    played = played.groupBy("username", month("end_time_utc")).agg(
+        F.count(F.lit(1)).alias("games"), results("win").alias("wins"), results("loss").alias("losses"),
+        results("draw").alias("draws"))
+    online = daily.where("online_seconds > 0").groupBy("username", month("day")).agg(
+        F.sum("online_seconds").alias("online_seconds"), F.count(F.lit(1)).alias("active_days"))
+    both = played.unionByName(online, allowMissingColumns=True)
+
+    def total(name, dtype="bigint"):
+        return F.coalesce(F.sum(name), F.lit(0)).cast(dtype).alias(name)
+
+    return both.groupBy("username", "month").agg(
+        *map(total, ("games", "wins", "losses", "draws")), total("online_seconds", SECONDS), total("active_days"))
+
+
 def weekly_top_online(daily: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` most online players of each ISO week (ties by username).
 
@@ -197,6 +239,18 @@ ONLINE_SESSIONS_SQL = _sessions_sql(merged=False)
 ONLINE_SESSIONS_MERGED_SQL = _sessions_sql(merged=True)
 
 
+SESSION_GAP_DISTRIBUTION_SQL = f"""
+with s as (
+    select username, epoch_us(session_start_dt) + 60000000 as first_us, epoch_us(session_end_dt) - 60000000 as last_us
+    from ({ONLINE_SESSIONS_SQL})
+), idle as (
+    select first_us - max(last_us) over (partition by username order by first_us
+                                         range between unbounded preceding and 1 preceding) as us from s
+), minutes as (select us // 60000000 as idle_minutes, count(*) as gaps from idle where us > 0 group by all)
+select idle_minutes, gaps, sum(gaps) over (order by idle_minutes) / sum(gaps) over () as cumulative_share from minutes
+"""
+
+
 def _pieces_sql(unit: str) -> str:
     """Sessions cut at every ``unit`` boundary, one row per non-empty piece."""
     return f"""
@@ -284,12 +338,12 @@ def game_activity_drop_terminal_job(spark: SparkSession, data_dir: str) -> DataF
     return game_activity_job(spark, data_dir, drop_terminal=True)
 
 
-def sessions_from(spark: SparkSession, data_dir: str, merge_overlaps: bool = False) -> DataFrame:
+def sessions_from(spark: SparkSession, data_dir: str, merge_overlaps: bool = False, pad_seconds: int = 60) -> DataFrame:
     src_games = read_table(spark, data_dir, "src_games")
     logins = player_logins(player_snapshot(read_table(spark, data_dir, "player_polls"), src_games))
     typed = typed_games(src_games)
     activity = game_activity(typed, daily_rounds(typed))
-    return online_sessions(logins, activity, merge_overlaps=merge_overlaps)
+    return online_sessions(logins, activity, merge_overlaps=merge_overlaps, pad_seconds=pad_seconds)
 
 
 def online_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,6 +354,14 @@ def online_sessions_merged_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions_from(spark, data_dir, merge_overlaps=True)
 
 
+def session_gap_distribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_gap_distribution(sessions_from(spark, data_dir, pad_seconds=0))
+
+
+def monthly_player_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_player_report(read_table(spark, data_dir, "src_games"), daily_online_time_job(spark, data_dir))
+
+
 def daily_online_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_online_time(sessions_from(spark, data_dir))
 
