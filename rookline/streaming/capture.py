@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from rookline.plans.ingest import capture_polls
 from rookline.sources.schemas import POLL_METHODS, POLL_RESPONSES
-from rookline.streaming.common import read_folder_stream, read_staged, run_until_done, stage_batch
+from rookline.streaming.common import parts_of, read_folder_stream, read_staged, run_until_done, stage_batch
 
 
 def _log_name():
@@ -28,10 +28,11 @@ def _log_name():
 def capture_batch(roster: DataFrame, state_dir: str, log_root: str, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
     staged_root = os.path.join(state_dir, "responses")
-    stage_batch(batch.withColumn("day", F.to_date("fetched_at")), staged_root, batch_id)
+    stage_batch(batch.withColumn("day", F.to_date("fetched_at")), staged_root, batch_id, "day")
+    days = parts_of(batch, F.to_date("fetched_at"))
     touched = batch.select("method", F.to_date("fetched_at").alias("day")).distinct()
     schema = T.StructType(list(POLL_RESPONSES.fields) + [T.StructField("day", T.DateType())])
-    staged = read_staged(spark, staged_root, schema).join(touched, on=["method", "day"], how="left_semi")
+    staged = read_staged(spark, staged_root, schema).where(F.col("day").isin(days)).join(touched, on=["method", "day"], how="left_semi")
     rows = capture_polls(roster, staged.drop("day"), buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
     (rows.withColumn("log", _log_name()).withColumn("ingest_date", F.to_date("ingested_at_utc"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("log", "ingest_date").parquet(log_root))

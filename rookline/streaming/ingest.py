@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rookline.plans.ingest import ingest_games
 from rookline.sources.schemas import GAME_RESPONSES, GAMES
 from rookline.sources.tables import table_exists
-from rookline.streaming.common import player_bucket, read_folder_stream, run_until_done
+from rookline.streaming.common import parts_of, player_bucket, read_folder_stream, run_until_done
 
 BUCKET = "player_bucket"
 
@@ -41,8 +41,8 @@ def ingest_batch(roster: DataFrame, landed_root: str, stage_root: str, buckets:
     # The list of touched players is written last, so if it is complete, the batch was staged before a stop.  What was
     # staged then counts: the landed table may hold the batch already, or only a part of it.
     if not table_exists(spark, os.path.join(stage, "touched", "_SUCCESS")):
-        touched_buckets = batch.select(player_bucket("username", buckets).alias(BUCKET)).distinct()
-        current = read_landed(spark, landed_root).join(touched_buckets, on=BUCKET, how="left_semi")
+        touched_buckets = parts_of(batch, player_bucket("username", buckets))
+        current = read_landed(spark, landed_root).where(F.col(BUCKET).isin(touched_buckets))
         result = ingest_games(current.drop(BUCKET), batch, roster)
         (result.table.withColumn(BUCKET, player_bucket("username", buckets))
          .write.mode("overwrite").partitionBy(BUCKET).parquet(os.path.join(stage, "table")))

@@ -13,13 +13,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rookline.plans.games import daily_rounds, typed_games
 from rookline.plans.players import player_logins, player_snapshot
 from rookline.plans.sessions import game_activity, online_sessions
 from rookline.sources.schemas import GAMES, POLL_LOG
 from rookline.sources.tables import table_exists
-from rookline.streaming.common import player_bucket, read_folder_stream, read_staged, run_until_done, stage_batch
+from rookline.streaming.common import (parts_of, player_bucket, read_folder_stream, read_staged, run_until_done,
+                                       stage_batch)
 
 BUCKET = "player_bucket"
 SESSION_COLUMNS = ["id", "username", "session_id", "session_start_dt", "session_end_dt", "session_duration_seconds"]
@@ -33,19 +35,16 @@ def sessions_for(player_polls: DataFrame, src_games: DataFrame) -> DataFrame:
 
 def sessions_batch(state_dir: str, sessions_root: str, buckets: int, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
-    polls_root = os.path.join(state_dir, "player_polls")
-    games_root = os.path.join(state_dir, "src_games")
-    stage_batch(batch.where(F.col("__source") == "polls").select(*POLL_LOG.fieldNames()), polls_root, batch_id)
-    stage_batch(batch.where(F.col("__source") == "games").select(*GAMES.fieldNames()), games_root, batch_id)
-    touched = batch.select(player_bucket("username", buckets).alias(BUCKET)).distinct()
+    batch = batch.withColumn(BUCKET, player_bucket("username", buckets))
+    touched = parts_of(batch, BUCKET)
 
-    def in_touched(df):
-        return (df.withColumn(BUCKET, player_bucket("username", buckets))
-                .join(touched, on=BUCKET, how="left_semi").drop(BUCKET))
+    def all_rows_of_touched(source, schema):
+        root = os.path.join(state_dir, source)
+        stage_batch(batch.where(F.col("__source") == source).select(*schema.fieldNames(), BUCKET), root, batch_id, BUCKET)
+        staged = read_staged(spark, root, T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]))
+        return staged.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
 
-    polls = in_touched(read_staged(spark, polls_root, POLL_LOG))
-    games = in_touched(read_staged(spark, games_root, GAMES))
-    fresh = sessions_for(polls, games).withColumn(BUCKET, player_bucket("username", buckets))
+    fresh = sessions_for(all_rows_of_touched("polls", POLL_LOG), all_rows_of_touched("games", GAMES)).withColumn(BUCKET, player_bucket("username", buckets))
     # The sessions table is an output only (recomputed from the staged rows),
     # so its touched bucket partitions are replaced directly.
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(sessions_root)

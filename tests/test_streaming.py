@@ -5,6 +5,7 @@ import os
 from rookline.plans.ingest import capture_polls, ingest_games, new_games_feed
 from rookline.sources.schemas import FEED_KEYS, GAME_RESPONSES, POLL_RESPONSES
 from rookline.streaming.capture import capture_polls_stream
+from rookline.streaming.common import player_bucket
 from rookline.streaming.feed import new_games_feed_stream
 from rookline.streaming.ingest import ingest_batch, ingest_games_stream, init_landed, read_landed
 from rookline.streaming.sessions import online_sessions_stream, sessions_for
@@ -108,3 +109,26 @@ def test_sessions_stream_renumbers_after_late_rows(spark, tmp_path):
     cols = ["id", "username", "session_id", "session_start_dt", "session_end_dt", "session_duration_seconds"]
     assert rows(out, cols) == rows(batch, cols)
     assert out.count() == 5
+
+
+def test_sessions_batch_reads_and_rewrites_its_own_buckets_only(spark, tmp_path):
+    polls = [(name, ts("2024-03-01 12:00:00"), '{"last_online": %d}' % epoch("2024-03-01 11:00:00"), None)
+             for name in ("alice", "bob", "carol", "dave")]
+    pdir, gdir, work = str(tmp_path / "polls"), str(tmp_path / "games"), tmp_path / "job"
+    write_file(polls_df(spark, polls), pdir)
+    write_file(games_df(spark, [live_game_row()]), gdir)
+    before = online_sessions_stream(spark, pdir, gdir, str(work), buckets=64).count()
+    own = polls_df(spark, polls[:1]).select(player_bucket("username", 64)).first()[0]
+
+    def files(folder):
+        return {p for p in (work / folder).rglob("*.parquet") if p.parent.name != f"player_bucket={own}"}
+
+    others = files("sessions")
+    assert others and files("state")
+    # Damaged on purpose: the job fails if it reads the staged rows of other players.
+    for path in files("state"):
+        path.write_bytes(b"damaged for the test")
+    late = [("alice", ts("2024-03-06 12:00:00"), '{"last_online": %d}' % epoch("2024-03-06 11:00:00"), None)]
+    write_file(polls_df(spark, late), pdir)
+    assert online_sessions_stream(spark, pdir, gdir, str(work), buckets=64).count() == before + 1
+    assert files("sessions") == others
