@@ -26,14 +26,17 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
                    "strong sub sup time tt u var wbr br img".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content is never shown as text.
-HIDDEN = frozenset("head script style noscript template svg math iframe object canvas audio video select textarea "
+#: Elements whose content is never shown as text.  What may stand in a head is one of these or has no content, so a
+#: head, whose tags may be missing, needs no care of its own.
+HIDDEN = frozenset("script style noscript template svg math iframe object canvas audio video select textarea "
                    "button title".split())
 #: Blocks that end an open paragraph.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 "
                            "header hr main menu nav ol p pre section table ul".split())
 #: An element that its next sibling of the same kind, or its parent's end, closes.
 SIBLINGS = frozenset("li dt dd tr td th option".split())
+#: Where the content of a hidden element without an end tag is shown again.
+SHOWN_AGAIN = ENDS_PARAGRAPH | SIBLINGS - {"option"} | frozenset("body caption center figcaption summary tbody".split())
 
 SPACE = re.compile(r"\s+")
 
@@ -47,14 +50,32 @@ class Block:
         self.parent, self.tag, self.names, self.text, self.linked = parent, tag, names, "", 0
 
 
+class Hidden:
+    """An open hidden element, and how far the page was read when it began."""
+
+    __slots__ = ("tag", "blocks", "open", "run", "run_linked", "links", "silent", "inline")
+
+    def __init__(self, tag: str, page: PageTree):
+        self.tag, self.blocks, self.open, self.run = tag, len(page.blocks), len(page.open), page.run
+        self.run_linked, self.links, self.silent = page.run_linked, page.links, page.silent
+        #: Inline elements that are open within this one.
+        self.inline = Counter()
+
+
 class PageTree(HTMLParser):
-    """Reads a page into a list of blocks, parents first."""
+    """Reads a page into a list of blocks, parents first.
+
+    The end tag of a hidden element takes back all that was read since its start.  If an enclosing element ends first,
+    or the page does, the end tag is missing: then only the text up to the next block was hidden, and the rest stays.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.blocks = [Block(-1, "html")]
         self.open = [("html", 0)]
-        self.hidden: list[str] = []
+        self.hidden: list[Hidden] = []
+        #: Whether text is skipped: in a hidden element, before any block.
+        self.silent = False
         self.links = 0
         self.run: list[str] = []
         self.run_linked = 0
@@ -69,20 +90,40 @@ class PageTree(HTMLParser):
         self.run, self.run_linked = [], 0
 
     def _leave(self, tag: str, within: frozenset[str] = frozenset()) -> None:
-        """Close the innermost open element of this kind, unless one of `within` is further in."""
-        for i in range(len(self.open) - 1, 0, -1):
+        """Close the innermost open element of this kind, unless one of `within` or a hidden element is further in.
+
+        Without `within`, hidden elements that are further in end too.
+        """
+        least = self.hidden[-1].open if within and self.hidden else 1
+        for i in range(len(self.open) - 1, least - 1, -1):
             if self.open[i][0] == tag:
                 self._end_run()
                 del self.open[i:]
+                while self.hidden and self.hidden[-1].open > i:
+                    self.hidden.pop()
+                    self.silent = False
                 return
             if self.open[i][0] in within:
                 return
 
+    def _end_unclosed(self) -> None:
+        """End the innermost hidden element, whose end tag is missing."""
+        self.silent = self.hidden.pop().silent and self.silent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in HIDDEN and tag not in VOID:
-            self.hidden.append(tag)
-        if self.hidden and tag != "body":
+        if tag in HIDDEN:
+            if tag in ("button", "select") and self.hidden and self.hidden[-1].tag == tag:
+                self._end_unclosed()
+            self.hidden.append(Hidden(tag, self))
+            self.silent = True
             return
+        if tag == "head":
+            return
+        if self.silent:
+            if tag not in SHOWN_AGAIN:
+                self.hidden[-1].inline[tag] += tag in INLINE
+                return
+            self.silent = False
         if tag == "body":
             self.hidden.clear()
         if tag in INLINE:
@@ -107,16 +148,25 @@ class PageTree(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag in self.hidden:
-                del self.hidden[self.hidden.index(tag):]
+        if tag in HIDDEN:
+            for i in range(len(self.hidden) - 1, -1, -1):
+                if (start := self.hidden[i]).tag == tag:
+                    del self.blocks[start.blocks:], self.open[start.open:], self.hidden[i:]
+                    self.run, self.run_linked, self.links = start.run, start.run_linked, start.links
+                    self.silent = start.silent
+                    return
         elif tag in INLINE:
+            while self.silent:
+                if self.hidden[-1].inline[tag]:
+                    self.hidden[-1].inline[tag] -= 1
+                    return
+                self._end_unclosed()
             self.links -= tag == "a" and self.links > 0
         else:
             self._leave(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.silent:
             self.run.append(data)
             self.run_linked += len(data) if self.links else 0
 

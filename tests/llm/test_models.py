@@ -79,6 +79,22 @@ def test_main_text_of_pages(spark):
     assert found == {1: "A & B\nFirst bold text.\nSecond.", 2: "", 3: "", 4: "Only this"}
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("<head><title>T</title><article><p>Text", ["Text"]),
+    ("<head><meta charset=utf-8><title>T</title>Text <b>goes</b> on", ["Text goes on"]),
+    ("<head><noscript><link rel=x><body><p>Text", ["Text"]),
+    ("<nav><button>Menu</nav><article><p>Text", ["Text"]),
+    ("<nav><noscript>Menu</nav><p>Text", ["Text"]),
+    ("<nav><a href=/><svg><path d=M0></a> Home</nav><p>Text", ["Home", "Text"]),
+    ("<body><button>Menu<article><p>Text <button>Share</button> goes on</article>", ["Text goes on"]),
+    ("<table><tr><td><select><option>A<option>B<td>Text</table>", ["Text"]),
+    ("<p>Some <span><svg><text>x</text></span> text", ["Some text"]),
+    ("<p>Some <button><div>x</div><p>y</button>text<noscript><p>z</noscript> here<script><p>", ["Some text here"]),
+])
+def test_hidden_elements_without_end_tag_hide_no_more_than_their_own_text(page, texts):
+    assert [b.text for b in pages.PageTree(page).blocks if b.tag == "text"] == texts
+
+
 def test_blocks_of_held_out_layouts():
     model, right, total = pages.trained_model(), 0, 0
     for blocks, labels in pages.labelled_pages(150, seed=42):
