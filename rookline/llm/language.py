@@ -1,7 +1,7 @@
 """Language identification with n-gram filters.
 
 A Bloom filter for each language knows the n-grams found in its texts.  The filters lie side by side: a cell holds one
-bit for each language, so a single look-up tells all languages that have an n-gram.  Counting each language's bits over
+bit for each language, so a single look-up tells which of up to 64 languages have an n-gram.  Counting each language's bits over
 a text, less those expected by chance, gives the share of the text's n-grams that the language knows.
 """
 
@@ -38,6 +38,7 @@ PLAIN[128:] = np.arange(128, 256)
 @dataclass
 class LanguageFilters:
     languages: list[str]
+    #: A row of cells for every 64 languages.
     cells: np.ndarray
     #: For each language, the chance that an n-gram it does not have looks as if it had it.
     chance: np.ndarray
@@ -63,13 +64,14 @@ def _cells(grams: np.ndarray, lookup: int) -> np.ndarray:
 def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageFilters:
     """Filters for the languages in the column `lang`, from about `sample_texts` texts of each.
 
-    Rows without a text or language teach nothing.  There may be at most 64 languages.
+    Rows without a text or language teach nothing.  If there are no others, the filters know no language.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not 0 < len(counts) <= 64:
-        raise ValueError(f"expected 1 to 64 languages, found {len(counts)}")
     languages = sorted(counts)
+    cells = np.zeros((-(-len(languages) // 64), CELLS), np.uint64)
+    if not languages:
+        return LanguageFilters(languages, cells, np.zeros(0))
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, sample_texts / counts[k])))
     picked = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)
 
@@ -84,12 +86,11 @@ def learn(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> LanguageFilt
              .groupBy("lang", "gram").agg(F.sum("n").alias("n")).where("n > 1").toPandas())
     found["use"] = found["n"] / found.groupby("lang")["n"].transform("sum")
     found = found[found["use"] >= LEAST_SHARE * found.groupby("gram")["use"].transform("max")]
-    cells = np.zeros(CELLS, np.uint64)
     for i, lang in enumerate(languages):
         grams = found.loc[found["lang"] == lang, "gram"].to_numpy().astype(np.uint32)
         for lookup in range(LOOKUPS):
-            cells[_cells(grams, lookup)] |= np.uint64(1 << i)
-    fill = np.array([((cells >> np.uint64(i)) & np.uint64(1)).mean() for i in range(len(languages))])
+            cells[i // 64, _cells(grams, lookup)] |= np.uint64(1 << i % 64)
+    fill = np.array([((cells[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(languages))])
     return LanguageFilters(languages, cells, fill ** LOOKUPS)
 
 
@@ -101,13 +102,15 @@ def known_shares(texts: pa.Array, filters: LanguageFilters) -> np.ndarray:
     piece = 1 << 20
     for low in range(0, len(grams), piece):
         part = grams[low:low + piece]
-        masks = filters.cells[_cells(part, 0)]
-        for lookup in range(1, LOOKUPS):
-            masks &= filters.cells[_cells(part, lookup)]
+        places = [_cells(part, lookup) for lookup in range(LOOKUPS)]
         starts = np.clip(bounds[:-1] - low, 0, len(part))
         ends = np.clip(bounds[:-1] + inner - low, 0, len(part))
         for i in range(len(filters.languages)):
-            total = np.append(0, np.cumsum((masks >> np.uint64(i)).astype(np.uint8) & 1, dtype=np.int64))
+            if i % 64 == 0:
+                masks = filters.cells[i // 64][places[0]]
+                for place in places[1:]:
+                    masks &= filters.cells[i // 64][place]
+            total = np.append(0, np.cumsum((masks >> np.uint64(i % 64)).astype(np.uint8) & 1, dtype=np.int64))
             known[:, i] += total[np.maximum(starts, ends)] - total[starts]
     share = known / np.maximum(inner, 1)[:, None]
     return np.clip((share - filters.chance) / (1 - filters.chance), 0, 1)
@@ -117,12 +120,13 @@ def predict(texts: pa.Array, filters: LanguageFilters) -> tuple[np.ndarray, np.n
     """Each text's language and score.
 
     The score is the share of the text's n-grams that the language knows.  A null text, or one without any letter, is
-    `und` with score 0.  Of languages that fit equally well, the alphabetically first is taken.
+    `und` with score 0, and so is every text if the filters know no language.  Of languages that fit equally well, the alphabetically first is taken.
     """
     shares = known_shares(texts, filters)
     letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
     names = np.array([*filters.languages, UNKNOWN], object)
-    return names[np.where(letters, shares.argmax(axis=1), -1)], np.where(letters, shares.max(axis=1), 0.0)
+    best = shares.argmax(axis=1) if filters.languages else -1
+    return names[np.where(letters, best, -1)], np.where(letters, shares.max(axis=1, initial=0.0), 0.0)
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:

@@ -1,6 +1,7 @@
 """Language, quality, personal data, page texts and mixing, on made-up rows and held-out accuracy."""
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -32,6 +33,28 @@ def test_texts_without_letters_have_no_language(spark, documents):
     assert language.identify(odd.limit(0), filters).count() == 0
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # Made-up languages, each with words of its own.
+    r = random.Random(5)
+    rows = []
+    for i in range(130):
+        words = ["".join(r.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(6)) for _ in range(20)]
+        rows += [(3 * i + k, " ".join(r.choice(words) for _ in range(60)), f"l{i}") for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, language.learn(docs)).collect()}
+    assert found == {i: lang for i, _, lang in rows}
+
+
+def test_languages_of_empty_and_unlabelled_tables(spark, documents, tmp_path):
+    unlabelled = documents.limit(20).withColumn("lang", F.lit(None).cast("string"))
+    for name, docs, rows in (("empty", documents.limit(0), 0), ("unlabelled", unlabelled, 20)):
+        docs.write.parquet(str(tmp_path / name / "documents.parquet"))
+        found = language.identify_job(spark, str(tmp_path / name)).collect()
+        assert [(r["lang_pred"], r["score"]) for r in found] == [("und", 0.0)] * rows
+        kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path / name))
+        assert kept.columns == docs.columns and kept.count() == 0
+
+
 def test_quality_counts_equal_a_plain_count_and_order_does_not_matter(spark):
     good = " ".join(f"word{'abcdefgh'[i % 8]}{'ijklmnop'[i // 8]}" for i in range(64))
     texts = [None, "", "few words", good, good.upper(), "same line here\n" * 40, good.replace(" ", " | "), f"{good}\n\n{good}\n é\t"]
