@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rookline.llm.tables import read_table, stored
 
-#: Most documents fit in one block; a document of 64 GB takes 20 rounds of pairing.
-BLOCK_BYTES = 1 << 16
+#: Ordinary documents have several blocks; a document of 512 MB takes 20 rounds of pairing.
+BLOCK_BYTES = 1 << 9
 
 
 def _numbered(distinct: DataFrame, keys: list[str]) -> DataFrame:

@@ -54,6 +54,13 @@ def test_exact_copies_equal_grouping_by_text(docs, rows, block_bytes, clash):
     assert sorted(map(tuple, exact.exact_copies(docs, **options).collect())) == sorted(expected)
 
 
+def test_texts_of_ordinary_length_are_named_by_pairs(spark):
+    # Made-up texts of 1,500 bytes that differ in their last word only.
+    docs = spark.range(6).selectExpr("id as doc_id", "repeat('word ', 299) || 'end' || id % 3 as text")
+    named = exact.name_texts(docs).collect()
+    assert {r["level"] for r in named} == {2} and len({r["name"] for r in named}) == 3
+
+
 def test_one_row_of_each_text_stays(docs, rows):
     left = exact.drop_copies(docs)
     assert left.columns == docs.columns
