@@ -15,7 +15,7 @@ __all__ = [
     "col_of", "surrogate_key", "time_control_seconds", "time_control_increment",
     "impute_start", "from_epoch", "clock_seconds", "clock_text", "add_seconds",
     "seconds_between", "archive_month", "url_tail", "blank_to_null", "iso_utc",
-    "parse_datetime", "parse_date", "parse_once", "json_field", "SECONDS",
+    "parse_once", "json_field", "SECONDS",
     "is_json_number", "variant_seconds", "SURROGATE_NULL",
 ]
 
@@ -172,19 +172,3 @@ def blank_to_null(text) -> Column:
 def iso_utc(ts) -> Column:
     """ISO-8601 text of a UTC timestamp, seconds precision, ending '+00:00'."""
     return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss'+00:00'")
-
-
-def parse_datetime(text) -> Column:
-    """NULL or empty -> NULL; all digits -> epoch seconds; anything else is cast."""
-    text = col_of(text)
-    return (F.when(text.isNull() | (text == ""), F.lit(None).cast("timestamp"))
-            .when(text.rlike(r"^[0-9]+\z"), from_epoch(text))
-            .otherwise(text.cast("timestamp")))
-
-
-def parse_date(text) -> Column:
-    """As parse_datetime, returning a date."""
-    text = col_of(text)
-    return (F.when(text.isNull() | (text == ""), F.lit(None).cast("date"))
-            .when(text.rlike(r"^[0-9]+\z"), F.to_date(from_epoch(text)))
-            .otherwise(text.cast("date")))

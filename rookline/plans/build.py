@@ -112,8 +112,10 @@ def build_models(spark: SparkSession, data_dir: str, out_root: str, strict: bool
 def _model_sql() -> dict[str, str]:
     from rookline.plans import games, players, sessions
     return {
-        "typed_games": games.TYPED_GAMES_SQL, "live_game_moves": games.LIVE_GAME_MOVES_SQL,
-        "daily_game_moves": games.DAILY_GAME_MOVES_SQL, "game_moves": games.GAME_MOVES_SQL,
+        "typed_games": games.TYPED_GAMES_SQL, "live_game_moves": games.LIVE_ROUND_IDS_SQL,
+        "daily_game_moves": games.DAILY_GAME_MOVES_SQL, 
+        "game_moves": f"select id from ({games.DAILY_GAME_MOVES_SQL}) "
+                      f"union all select id from ({games.LIVE_ROUND_IDS_SQL})",
         "player_snapshot": players.PLAYER_SNAPSHOT_SQL, "player_current": players.PLAYER_CURRENT_SQL,
         "player_logins": players.PLAYER_LOGINS_SQL, "game_activity": sessions.GAME_ACTIVITY_SQL,
         "online_sessions": sessions.ONLINE_SESSIONS_SQL, "game_archives": players.GAME_ARCHIVES_SQL,

@@ -127,8 +127,8 @@ def session_gap_distribution(sessions: DataFrame) -> DataFrame:
 
     Takes sessions without padding.  A gap runs from the greatest end among a
     player's earlier sessions to the next start; overlaps leave none.  The
-    running share reads one row per minute that occurs, so its size depends on
-    the length of the history, not on the number of players."""
+    running share is summed within each day of idle time; the gaps of all
+    shorter days are added from one array, as long as the history has days."""
     starts = sessions.groupBy("username", "session_start_dt").agg(
         F.max("session_end_dt").alias("reached"), F.count(F.lit(1)).alias("n"))
     starts = running_aggregate(with_bucket(starts, "session_start_dt"), ["username"], ["session_start_dt"], "reached",
@@ -136,8 +136,19 @@ def session_gap_distribution(sessions: DataFrame) -> DataFrame:
     idle = F.unix_micros("session_start_dt") - F.unix_micros("reached_before")
     gaps = starts.where(idle > 0).groupBy(F.floor(idle / 60000000).cast("bigint").alias("idle_minutes")).agg(
         F.sum("n").alias("gaps"))
-    share = F.sum("gaps").over(Window.orderBy("idle_minutes")) / F.sum("gaps").over(Window.partitionBy())
-    return gaps.select("idle_minutes", "gaps", share.alias("cumulative_share"))
+    gaps = gaps.withColumn("idle_days", F.floor(F.col("idle_minutes") / 1440))
+    within = F.sum("gaps").over(Window.partitionBy("idle_days").orderBy("idle_minutes"))
+    days = (gaps.groupBy("idle_days").agg(F.sum("gaps").alias("gaps"))
+            .agg(F.array_sort(F.collect_list(F.struct("idle_days", "gaps"))).alias("days"))
+            .select("days", F.explode("days").alias("day")))
+
+    def total(days):
+        return F.aggregate(days, F.lit(0).cast("bigint"), lambda n, d: n + d["gaps"])
+
+    carry = days.select(F.col("day.idle_days").alias("idle_days"), total(F.col("days")).alias("all_gaps"), total(
+        F.filter("days", lambda d: d["idle_days"] < F.col("day.idle_days"))).alias("before"))
+    share = (within + F.col("before")) / F.col("all_gaps")
+    return gaps.join(carry, "idle_days").select("idle_minutes", "gaps", share.alias("cumulative_share"))
 
 
 def monthly_player_report(src_games: DataFrame, daily: DataFrame) -> DataFrame:

@@ -71,12 +71,6 @@ def test_archive_month_and_url_tail(spark):
     assert str(r[0]) == "2024-03-01" and r[1] == "03"
 
 
-def test_parse_datetime(spark):
-    df = spark.createDataFrame([("1709337610",), ("",), (None,), ("2024-03-01 10:00:00",)], "t string")
-    got = [r[0] for r in df.select(S.parse_datetime("t")).collect()]
-    assert got == [ts("2024-03-02 00:00:10"), None, None, ts("2024-03-01 10:00:00")]
-
-
 def test_iso_utc(spark):
     df = spark.createDataFrame([(ts("2024-01-10 06:17:08"),)], "t timestamp")
     assert df.select(S.iso_utc("t")).first()[0] == "2024-01-10T06:17:08+00:00"

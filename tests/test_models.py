@@ -1,5 +1,6 @@
 """Worked examples: one player, a live game, a daily game, profile polls and sessions."""
 
+from datetime import timedelta
 from decimal import Decimal as D
 
 import pytest
@@ -7,7 +8,12 @@ import pytest
 from rookline.plans.games import daily_moves, daily_rounds, game_moves, live_moves, typed_games
 from rookline.plans.players import game_archives, player_current, player_logins, player_snapshot
 from rookline.plans.sessions import game_activity, online_sessions
-from tests.builders import (daily_game_row, epoch, games_df, live_game_row, polls_df, ts)
+from tests.builders import (DAILY_URL, LIVE_URL, daily_game_row, epoch, game_payload, games_df, live_game_row, polls_df,
+                            ts)
+
+
+def clock(seconds):
+    return f"0:{seconds // 60:02}:{seconds % 60:02}"
 
 
 def rows_by(df, key):
@@ -43,6 +49,39 @@ def test_live_game_rounds(spark):
     assert out[1].flag_first_round and out[3].flag_last_round and not out[2].flag_last_round
 
 
+def test_live_round_without_a_white_clock_counts_as_no_time(spark):
+    # Worked by hand for a 60 s game without increment: each side's think time is its last clock less the new one, a
+    # missing clock gives 0 for its round and the next, and the round without White's clock is left out at the end.
+    moves = {"1": {"white": {"move": "a", "clock": "0:00:58"}, "black": {"move": "b", "clock": "0:00:55"}},
+             "2": {"white": {"move": "c"}, "black": {"move": "d", "clock": "0:00:50"}},
+             "3": {"white": {"move": "e", "clock": "0:00:40"}, "black": {"move": "f", "clock": "0:00:49.5"}},
+             "10": {"white": {"move": "g", "clock": "0:00:39"}, "black": {"move": "h", "clock": "0:00:45"}}}
+    payload = game_payload(LIVE_URL, "bullet", "60", epoch("2024-03-01 10:01:00"), moves, pgn_start="10:00:00")
+    games = games_df(spark, [("alice", LIVE_URL, ts("2024-03-01 10:01:00"), ts("2024-03-01 11:00:00"), payload)])
+    got = [(r.round, r.round_start_dt, r.round_end_dt, r.white_move_duration_seconds, r.black_move_duration_seconds)
+           for r in live_moves(typed_games(games)).orderBy("round").collect()]
+    assert got == [
+        (1, ts("2024-03-01 10:00:00"), ts("2024-03-01 10:00:07"), D(2), D(5)),
+        (3, ts("2024-03-01 10:00:12"), ts("2024-03-01 10:00:12.5"), D(0), D("0.5")),
+        (10, ts("2024-03-01 10:00:12.5"), ts("2024-03-01 10:01:00"), D(1), D("46.5"))]
+
+
+def test_long_games_add_up_over_all_rounds(spark):
+    # In every round White thinks 1 s and Black 2 s; the daily game spends the same times.
+    n = 300
+    live = {str(r): {"white": {"move": "x", "clock": clock(1000 - r)}, "black": {"move": "y", "clock": clock(1000 - 2 * r)}}
+            for r in range(1, n + 1)}
+    daily = {str(r): {"white": {"move": "x", "clock": "0:00:01"}, "black": {"move": "y", "clock": "0:00:02"}}
+             for r in range(1, n + 1)}
+    end = ts("2024-03-01 10:15:00")
+    games = typed_games(games_df(spark, [
+        ("alice", LIVE_URL, end, end, game_payload(LIVE_URL, "rapid", "1000", 1, live, pgn_start="10:00:00")),
+        ("alice", DAILY_URL, end, end, game_payload(DAILY_URL, "daily", "1/86400", 1, daily, pgn_start="10:00:00"))]))
+    for rounds in (live_moves(games), daily_moves(games)):
+        starts = {r.round: r.round_start_dt for r in rounds.collect()}
+        assert starts == {r: ts("2024-03-01 10:00:00") + timedelta(seconds=3 * (r - 1)) for r in range(1, n + 1)}
+
+
 @pytest.mark.parametrize("end, black_s, clock, remaining", [
     ("2024-03-01 23:59:54.5", "0", "0:00:00.0", "0"),
     ("2024-03-02 00:02:51.5", "177", "00:00:01.5", "-1.5"),

@@ -5,7 +5,7 @@ from decimal import Decimal
 from rookline.plans.analytics import rating_trend
 from rookline.plans.ingest import append_polls, poll_run_report
 from rookline.plans.sessions import monthly_player_report, session_gap_distribution
-from tests.builders import game_payload, games_df, polls_df, ts
+from tests.builders import epoch, game_payload, games_df, polls_df, ts
 
 
 def game(n, end, rating=1500, result="1-0", time_class="blitz"):
