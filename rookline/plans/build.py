@@ -18,7 +18,7 @@ from rookline.plans.games import daily_moves, game_moves, live_moves, start_time
 from rookline.plans.players import game_archives, player_current, player_logins, player_snapshot
 from rookline.plans.sessions import game_activity, online_sessions
 from rookline.session import new_work_dir
-from rookline.sources.tables import materialize, read_table
+from rookline.sources.tables import StoredTable, materialize, read_table
 
 MODELS = ["typed_games", "live_game_moves", "daily_game_moves", "game_moves", "player_snapshot",
           "player_current", "player_logins", "game_activity", "online_sessions", "game_archives"]
@@ -37,6 +37,10 @@ CHECKS = (
 )
 
 
+#: One row for each build: what it was built from, and how many error-severity checks failed.
+BUILDS = "landed string, failed_checks bigint, status string"
+
+
 class QualityCheckError(RuntimeError):
     """Raised by a strict build when an error-severity check fails."""
 
@@ -91,20 +95,22 @@ def row_counts(models: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_models(spark: SparkSession, data_dir: str, out_root: str, strict: bool = False) -> DataFrame:
-    """Write the ten model tables under ``out_root``, run the checks (stored
-    beside them as ``quality_checks``) and return each table's row count.
+def build_models(src_games: DataFrame, player_polls: DataFrame, archive_polls: DataFrame, out_root: str,
+                 landed: str = "", strict: bool = False) -> dict[str, DataFrame]:
+    """Replace the ten model tables under ``out_root`` and run the checks on them.
 
-    With ``strict`` a failing error-severity check raises QualityCheckError."""
-    models = compute_models(read_table(spark, data_dir, "src_games"), read_table(spark, data_dir, "player_polls"),
-                            read_table(spark, data_dir, "archive_polls"), out_root=out_root)
+    The report is stored beside the models as ``quality_checks`` before anything follows from it.  Then the build is
+    entered in the table ``builds``, with what it was built from (``landed``) and how many error-severity checks
+    failed.  A failed build keeps its tables; with ``strict`` it ends in a QualityCheckError."""
+    models = compute_models(src_games, player_polls, archive_polls, out_root=out_root)
     checks = materialize(quality_checks(models), os.path.join(out_root, "quality_checks"))
-    if strict:
-        bad = checks.where((F.col("severity") == "error") & ~F.col("passed")).collect()
-        if bad:
-            raise QualityCheckError("failed checks: " + ", ".join(
-                f"{r.model}.{r.check_name}({r.column_name})={r.failing_rows}" for r in bad))
-    return row_counts(models)
+    failed = F.count_if((F.col("severity") == "error") & ~F.col("passed")).alias("failed_checks")
+    status = F.when(F.col("failed_checks") > 0, "failed").otherwise("passed").alias("status")
+    builds = StoredTable(src_games.sparkSession, os.path.join(out_root, "builds"), BUILDS)
+    built = builds.append(checks.agg(failed).select(F.lit(landed).alias("landed"), "failed_checks", status)).first()
+    if strict and built["status"] == "failed":
+        raise QualityCheckError(f"{built['failed_checks']} checks failed; see the stored report")
+    return models
 
 
 # Reference SQL (DuckDB): row counts and checks over the ten model statements.
@@ -145,12 +151,18 @@ QUALITY_CHECKS_SQL = "select *, failing_rows = 0 as passed from (\n" + "\nunion
 
 # Jobs over a data folder.
 
-def quality_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the models into a fresh folder, then check the stored tables."""
-    models = compute_models(read_table(spark, data_dir, "src_games"), read_table(spark, data_dir, "player_polls"),
-                            read_table(spark, data_dir, "archive_polls"), out_root=new_work_dir(spark, "checked"))
-    return quality_checks(models)
+def _build(spark: SparkSession, data_dir: str, out_root: str, strict: bool) -> dict[str, DataFrame]:
+    landing = (read_table(spark, data_dir, name) for name in ("src_games", "player_polls", "archive_polls"))
+    return build_models(*landing, out_root=out_root, strict=strict)
+
+
+def quality_checks_job(spark: SparkSession, data_dir: str, out_root: str | None = None, strict: bool = False) -> DataFrame:
+    """Build the models under ``out_root`` (a new folder if not given) and return the stored report of their checks."""
+    out_root = out_root or new_work_dir(spark, "models")
+    _build(spark, data_dir, out_root, strict)
+    return StoredTable(spark, os.path.join(out_root, "quality_checks")).read()
 
 
-def build_models_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_models(spark, data_dir, new_work_dir(spark, "models"))
+def build_models_job(spark: SparkSession, data_dir: str, out_root: str | None = None, strict: bool = False) -> DataFrame:
+    """Build and check the models under ``out_root`` (a new folder if not given); returns each table's row count."""
+    return row_counts(_build(spark, data_dir, out_root or new_work_dir(spark, "models"), strict))

@@ -6,9 +6,9 @@ flattens archive responses into candidate rows, filters them against each
 player's high-water mark and upserts them by ``(username, game_url)``.
 
 The ingest applies a player's responses in fetch order, each against the
-table as it stands after the earlier ones.  All players advance together:
-round ``r`` applies every player's ``r``-th response in one distributed pass,
-so the driver loops only over the (small) number of fetches per player.
+table as it stands after the earlier ones.  One pass over a summary of each
+player's responses tells the mark that every response finds, so the number of
+Spark jobs does not depend on the number of fetches.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rookline.functions.scalars import blank_to_null, from_epoch, is_json_number, iso_utc, variant_seconds
 from rookline.operators.relational import upsert
-from rookline.session import checkpoint_root, new_work_dir
+from rookline.session import checkpoint_root
 from rookline.sources.schemas import GAME_RESPONSE_BODY, GAMES, POLL_METHODS
 from rookline.sources.tables import read_table
 
@@ -106,16 +106,6 @@ def capture_polls(roster: DataFrame, poll_responses: DataFrame, buckets: int = 6
                          payload.alias("payload"), error.alias("error"))
 
 
-def append_polls(rows: DataFrame, log_root: str) -> None:
-    """Append envelope rows to the per-method landing logs under ``log_root``
-    (one folder per method, named after it without ``get_``).  Rows already
-    in a log are never rewritten; an empty input appends nothing."""
-    log = F.coalesce(*[F.when(F.col("method") == m, F.lit(t)) for m, t in POLL_METHODS.items()],
-                     F.regexp_replace("method", "^get_", ""))
-    (rows.withColumn("log", log).withColumn("ingest_date", F.to_date("ingested_at_utc"))
-     .write.mode("append").partitionBy("log", "ingest_date").parquet(log_root))
-
-
 def poll_run_report(rows: DataFrame) -> DataFrame:
     """Players seen by each poll run, and how their polls ended."""
     answered, error = F.col("payload").isNotNull(), F.col("error")
@@ -194,6 +184,75 @@ class IngestResult:
         self.upserted = upserted
 
 
+def _numbered_responses(responses: DataFrame) -> DataFrame:
+    """Each player's responses, numbered in fetch order: username, fetched_at, __body, __round.
+
+    Every response has a round of its own, an exact repeat too; bodies stay out of the numbering."""
+    response = ["username", "fetched_at", "__body"]
+    counts = responses.groupBy(*response).agg(F.count(F.lit(1)).cast("int").alias("n"))
+    copies = counts.select(*response, F.explode(F.sequence(F.lit(1), "n")).alias("__copy"))
+    return copies.withColumn("__round", F.row_number().over(
+        Window.partitionBy("username").orderBy("fetched_at", "__body", "__copy"))).drop("__copy")
+
+
+def _unsettled_keys(landed: DataFrame, listed: DataFrame) -> DataFrame:
+    """Games listed with different end times, or without one though the landed row has one.
+
+    Only these can lower a player's greatest end time when a row is replaced."""
+    key = ["username", "game_url"]
+    ends = listed.groupBy(*key).agg(F.min("end_time_utc").alias("lo"), F.max("end_time_utc").alias("hi"),
+                                    F.count("end_time_utc").alias("timed"), F.count(F.lit(1)).alias("n"))
+    differing = ends.where((F.col("lo") < F.col("hi")) | ((F.col("timed") > 0) & (F.col("timed") < F.col("n"))))
+    untimed = landed.where(F.col("end_time_utc").isNotNull()).join(
+        ends.where(F.col("timed") == 0), on=key, how="left_semi")
+    return differing.select(*key).unionByName(untimed.select(*key))
+
+
+def response_marks(landed: DataFrame, listed: DataFrame) -> DataFrame:
+    """The mark that each response finds: username, __round and __mark.
+
+    A response's mark is the player's greatest end time in the landed table after all earlier responses.  What a
+    response can add to it is known beforehand: the greatest end time up to the fetch or, while the player has no mark,
+    the greatest of all.  So each response is first reduced to these two times, and one pass over a player's responses
+    gives all marks.  Games whose end time may change are few; the pass follows them one by one.
+    """
+    key = ["username", "game_url"]
+    game = F.struct("game_url", "end_time_utc")
+    unsettled = _unsettled_keys(landed, listed).withColumn("__moves", F.lit(True))
+    end, moves = F.col("end_time_utc"), F.col("__moves")
+    start = landed.join(unsettled, on=key, how="left").groupBy("username").agg(
+        F.max(F.when(moves.isNull(), end)).alias("settled"), F.collect_list(F.when(moves, game)).alias("moving"))
+    order = F.struct("month_pos", "game_pos", game.alias("game"))
+    steps = (listed.join(unsettled, on=key, how="left").groupBy("username", "__round", "fetched_at").agg(
+        F.max(F.when(moves.isNull() & (end <= F.col("fetched_at")), end)).alias("up_to_fetch"),
+        F.max(F.when(moves.isNull(), end)).alias("any"),
+        F.array_sort(F.collect_list(F.when(moves, order))).alias("moving"))
+        .groupBy("username").agg(F.array_sort(F.collect_list(
+            F.struct("__round", "fetched_at", "up_to_fetch", "any", "moving"))).alias("steps")))
+
+    def mark_of(state):
+        return F.greatest(state["settled"], F.array_max(F.transform(state["moving"], lambda g: g["end_time_utc"])))
+
+    def apply(state, step):
+        mark = mark_of(state)
+        added = F.when(mark.isNull(), step["any"]).when(
+            step["up_to_fetch"] >= mark + F.expr("INTERVAL 1 SECOND"), step["up_to_fetch"])
+        taken = F.transform(F.filter(step["moving"], lambda m: _passes_mark(
+            m["game"]["end_time_utc"], step["fetched_at"], mark)), lambda m: m["game"])
+        moving = F.aggregate(taken, state["moving"], lambda held, g: F.concat(
+            F.filter(held, lambda h: h["game_url"] != g["game_url"]), F.array(g)))
+        return F.struct(F.greatest(state["settled"], added).alias("settled"), moving.alias("moving"),
+                        F.concat(state["marks"], F.array(F.struct(step["__round"].alias("__round"), mark.alias("__mark"))))
+                        .alias("marks"))
+
+    nothing = F.expr("cast(array() as array<struct<game_url string, end_time_utc timestamp>>)")
+    first = F.struct(F.col("settled"), F.coalesce(F.col("start_moving"), nothing).alias("moving"),
+                     F.expr("cast(array() as array<struct<__round int, __mark timestamp>>)").alias("marks"))
+    passed = steps.join(start.withColumnRenamed("moving", "start_moving"), on="username", how="left").select(
+        "username", F.aggregate("steps", first, apply, lambda state: state["marks"]).alias("marks"))
+    return passed.select("username", F.inline("marks"))
+
+
 def ingest_games(src_games: DataFrame, game_responses: DataFrame, roster: DataFrame,
                  usernames: list[str] | None = None) -> IngestResult:
     """Incrementally land new games and upsert them by (username, game_url).
@@ -205,20 +264,15 @@ def ingest_games(src_games: DataFrame, game_responses: DataFrame, roster: DataFr
     other column of an existing key; within a response the later listing wins.
     Responses with no body or a transport error add nothing.
     """
-    spark = src_games.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(src_games.sparkSession)
     names = roster_names(roster)
     if usernames is not None and len(usernames) > 0:
         names = names.where(F.col("username").isin(list(usernames)))
     responses = game_responses.join(names.select("username"), on="username", how="left_semi")
     responses = responses.where(F.col("body").isNotNull() & F.col("transport_error").isNull())
-    # Every response has a round of its own, an exact repeat too; bodies stay out of the numbering.
     responses = responses.withColumn("__body", F.xxhash64("body"))
     response = ["username", "fetched_at", "__body"]
-    rounds = responses.groupBy(*response).agg(F.count(F.lit(1)).cast("int").alias("n"))
-    rounds = rounds.select(*response, F.explode(F.sequence(F.lit(1), "n")).alias("__copy"))
-    rounds = rounds.withColumn("__round", F.row_number().over(
-        Window.partitionBy("username").orderBy("fetched_at", "__body", "__copy"))).drop("__copy")
+    rounds = _numbered_responses(responses.select(*response))
     listed = listed_games(responses.dropDuplicates(response).join(rounds, on=response, how="inner"))
     cand = (listed.where(F.col("game_url").isNotNull() & (F.col("game_url") != ""))
             .join(names, on="username", how="left")
@@ -226,52 +280,34 @@ def ingest_games(src_games: DataFrame, game_responses: DataFrame, roster: DataFr
                     F.col("fetched_at").alias("ingested_at_utc"), "fetched_at", "payload",
                     "__round", "month_pos", "game_pos")
             .checkpoint())
-    rounds = cand.agg(F.max("__round")).first()[0] or 0
-    touched = cand.select("username").distinct()
-    base = src_games.join(touched, on="username", how="left_semi").select("username", "game_url", "end_time_utc")
-    submitted = None
-    for r in range(1, rounds + 1):
-        if submitted is None:
-            state = base
-        else:
-            landed = _latest_per_key(submitted).select("username", "game_url", "end_time_utc")
-            state = base.join(landed.select("username", "game_url"), on=["username", "game_url"],
-                              how="left_anti").unionByName(landed)
-        marks = state.groupBy("username").agg(F.max("end_time_utc").alias("__mark"))
-        step = (cand.where(F.col("__round") == r).join(marks, on="username", how="left")
-                .where(_passes_mark(F.col("end_time_utc"), F.col("fetched_at"), F.col("__mark")))
-                .drop("__mark"))
-        submitted = step if submitted is None else submitted.unionByName(step)
-        submitted = submitted.checkpoint()
-    if submitted is None:
-        submitted = cand.limit(0)
+    landed = src_games.select("username", "game_url", "end_time_utc").join(
+        cand.select("username").distinct(), on="username", how="left_semi")
+    marks = response_marks(landed, cand.select("username", "game_url", "end_time_utc", "fetched_at", "__round",
+                                               "month_pos", "game_pos"))
+    submitted = (cand.join(marks, on=["username", "__round"], how="inner")
+                 .where(_passes_mark(F.col("end_time_utc"), F.col("fetched_at"), F.col("__mark"))).drop("__mark"))
     upserted = _latest_per_key(submitted)
     table = upsert(src_games.select(*GAMES.fieldNames()), upserted.withColumn("__o", F.lit(0)),
                    ["username", "game_url"], ["__o"])
     return IngestResult(table, submitted, upserted)
 
 
-def ingest_summary(roster: DataFrame, game_responses: DataFrame, src_games: DataFrame) -> DataFrame:
-    """One row: players seen, responses with games, rows submitted, fetch errors."""
+def ingest_summary(roster: DataFrame, game_responses: DataFrame, result: IngestResult) -> DataFrame:
+    """One row on an ingest: players seen, responses with games, rows submitted, fetch errors."""
     names = roster_names(roster)
     responses = game_responses.join(names.select("username"), on="username", how="left_semi")
     keyed = responses.withColumn("__response", F.xxhash64("username", "fetched_at", "body", "transport_error"))
     listed = listed_games(keyed, require_ok=False)
-    with_games = listed.select("__response", "username", "fetched_at").distinct()
     # Exact repeats of a response are separate rows; count each one.
-    per_response = keyed.join(with_games.select("__response").distinct(), on="__response", how="left_semi")
-    result = ingest_games(src_games, game_responses, roster)
+    per_response = keyed.join(listed.select("__response").distinct(), on="__response", how="left_semi")
+    failed = F.count_if(F.col("transport_error").isNotNull() | F.col("body").isNull())
     # Four one-row counts, combined as (metric, value) rows and folded into one row.
-    metrics = [
-        names.agg(F.countDistinct("username").alias("v")).withColumn("m", F.lit("players_seen")),
-        per_response.agg(F.count(F.lit(1)).alias("v")).withColumn("m", F.lit("players_ingested")),
-        result.submitted.agg(F.count(F.lit(1)).alias("v")).withColumn("m", F.lit("games_upserted")),
-        responses.agg(F.count_if(F.col("transport_error").isNotNull() | F.col("body").isNull()).alias("v"))
-        .withColumn("m", F.lit("fetch_errors")),
-    ]
-    long = reduce(DataFrame.unionByName, metrics)
-    names_out = ("players_seen", "players_ingested", "games_upserted", "fetch_errors")
-    return long.agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).cast("bigint").alias(n) for n in names_out])
+    metrics = {"players_seen": names.agg(F.countDistinct("username").alias("v")),
+               "players_ingested": per_response.agg(F.count(F.lit(1)).alias("v")),
+               "games_upserted": result.submitted.agg(F.count(F.lit(1)).alias("v")),
+               "fetch_errors": responses.agg(failed.alias("v"))}
+    long = reduce(DataFrame.unionByName, (df.withColumn("m", F.lit(name)) for name, df in metrics.items()))
+    return long.agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).cast("bigint").alias(n) for n in metrics])
 
 
 def new_games_feed(roster: DataFrame, src_games: DataFrame, game_responses: DataFrame,
@@ -426,20 +462,6 @@ def validate_roster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_roster(read_table(spark, data_dir, "roster"))
 
 
-def capture_polls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return capture_polls(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "poll_responses"),
-                         buckets=int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def poll_run_report_job(spark: SparkSession, data_dir: str, log_root: str | None = None) -> DataFrame:
-    """Append all saved poll runs to the landing logs under ``log_root`` (a new
-    folder if not given) and report these runs."""
-    log_root = log_root or new_work_dir(spark, "poll-logs")
-    rows = capture_polls_job(spark, data_dir)
-    append_polls(rows, log_root)
-    return poll_run_report(rows)
-
-
 def game_landing_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return game_landing_rows(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "game_responses"))
 
@@ -448,17 +470,6 @@ def high_water_marks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return high_water_marks(read_table(spark, data_dir, "src_games"))
 
 
-def ingest_games_job(spark: SparkSession, data_dir: str, usernames: list[str] | None = None) -> DataFrame:
-    result = ingest_games(read_table(spark, data_dir, "src_games"), read_table(spark, data_dir, "game_responses"),
-                          read_table(spark, data_dir, "roster"), usernames=usernames)
-    return result.table
-
-
 def ingest_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_summary(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "game_responses"),
-                          read_table(spark, data_dir, "src_games"))
-
-
-def new_games_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return new_games_feed(read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "src_games"),
-                          read_table(spark, data_dir, "game_responses"), read_table(spark, data_dir, "feed_keys"))
+    roster, responses = read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "game_responses")
+    return ingest_summary(roster, responses, ingest_games(read_table(spark, data_dir, "src_games"), responses, roster))

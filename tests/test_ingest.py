@@ -1,6 +1,8 @@
 """Roster validation, poll capture and the incremental game ingest (all data made up)."""
 
 import json
+import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +95,59 @@ def test_split_ingest_equals_one_shot(spark):
     assert sorted(one_shot.select(*key).collect()) == sorted(step.select(*key).collect())
 
 
+def step_by_step(landed, responses):
+    """The ingest as its rules say it, one response after the other: landed maps urls to end times (seconds)."""
+    submitted = 0
+    for fetched, games in sorted(responses, key=lambda r: r[0]):
+        mark = max((e for e in landed.values() if e is not None), default=None)
+        for url, end in games:
+            if end is None or mark is None or mark + 1 <= end <= fetched:
+                landed[url] = end
+                submitted += 1
+    return landed, submitted
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_marks_follow_every_replacement(spark, seed):
+    # Made-up listings in which games change or lose their end time, end after the fetch or between two seconds.
+    r = random.Random(seed)
+    base, rows, expected, total = [], [], {}, 0
+    for player in (f"p{i}" for i in range(60)):
+        landed = {f"g{r.randint(0, 5)}": r.choice([None, 10, 12, 14.5]) for _ in range(r.randint(0, 3))}
+        responses = []
+        for k in range(r.randint(1, 5)):
+            games = [(f"g{r.randint(0, 9)}", r.choice([None, *range(8, 40), 15.5, 16.25])) for _ in range(r.randint(0, 4))]
+            responses.append((20 + 4 * k, games))
+        base += [(player, url, end and ts("1970-01-01 00:00:00") + timedelta(seconds=end), ts("1970-01-01 00:00:00"), "{}")
+                 for url, end in landed.items()]
+        rows += [(player, ts(f"1970-01-01 00:00:{at}"), months_body({"1970/01": [
+            game(url, "unknown" if end is None else end) for url, end in games]}), None) for at, games in responses]
+        after, n = step_by_step(dict(landed), responses)
+        expected.update({(player, url): end for url, end in after.items()})
+        total += n
+    result = ingest_games(games_df(spark, base), game_responses_df(spark, rows),
+                          roster_df(spark, [(f"p{i}", None, None) for i in range(60)]))
+    got = {(x.username, x.game_url): x.end_time_utc and (x.end_time_utc - ts("1970-01-01 00:00:00")).total_seconds()
+           for x in result.table.collect()}
+    assert got == expected
+    assert result.submitted.count() == total
+
+
+def test_number_of_jobs_does_not_depend_on_fetches(spark):
+    def jobs(fetches):
+        group = f"ingest of {fetches}"
+        rows = [("alice", ts(f"2024-06-02 00:00:{i:02}"), months_body({"2024/06": [game(f"g{i}", 100 + i)]}), None)
+                for i in range(fetches)]
+        spark.sparkContext.setJobGroup(group, group)
+        assert ingest_games(games_df(spark, []), game_responses_df(spark, rows),
+                            roster_df(spark, [("alice", None, None)])).table.count() == fetches
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    # Adaptive execution may add or save a job or two.
+    assert jobs(12) <= jobs(2) + 3
+
+
 def test_backfill_subset_leaves_others_untouched(spark):
     m = epoch("2024-06-01 12:00:00")
     base = games_df(spark, [])
@@ -136,14 +191,6 @@ def test_generic_upsert_last_write_wins_and_replaces_nulls(spark):
     assert out == [("a", 6, None), ("b", 2, "y"), ("c", 7, "z")]
 
 
-def test_create_landing_and_table_names(spark, tmp_path):
-    from rookline.sources.tables import create_landing, model_table_path
-    made = create_landing(spark, str(tmp_path))
-    assert sorted(made) == ["archives", "games", "games_to_move", "player", "player_stats", "tournaments"]
-    assert create_landing(spark, str(tmp_path)) == []
-    assert model_table_path("/w", "chesscom_games", meta_alias="games", folder="chesscom") == "/w/chesscom/games"
-
-
 def test_ingest_summary_counts(spark):
     from rookline.plans.ingest import ingest_summary
     m = epoch("2024-06-01 12:00:00")
@@ -157,7 +204,7 @@ def test_ingest_summary_counts(spark):
         ("stranger", ts("2024-06-02 00:00:00"), body, None),
     ])
     roster = roster_df(spark, [("alice", None, None), (" bob", None, None), ("carol", None, None)])
-    r = ingest_summary(roster, resp, base).first()
+    r = ingest_summary(roster, resp, ingest_games(base, resp, roster)).first()
     # Three roster players; two alice responses list games, of which the first submits 'new' twice and the repeat finds
     # it landed; one fetch failed.
     assert tuple(r) == (3, 2, 2, 1)

@@ -3,9 +3,8 @@
 from decimal import Decimal
 
 from rookline.plans.analytics import rating_trend
-from rookline.plans.ingest import append_polls, poll_run_report
 from rookline.plans.sessions import monthly_player_report, session_gap_distribution
-from tests.builders import epoch, game_payload, games_df, polls_df, ts
+from tests.builders import epoch, game_payload, games_df, ts
 
 
 def game(n, end, rating=1500, result="1-0", time_class="blitz"):
@@ -47,13 +46,3 @@ def test_monthly_report_joins_results_and_time_online(spark):
                   for r in monthly_player_report(games, daily).collect())
     assert rows == [("alice", "2024-01-01", 1, 1, 0, 0, 0.0, 0), ("alice", "2024-02-01", 2, 0, 1, 1, 90.0, 2),
                     ("carol", "2024-03-01", 0, 0, 0, 0, 5.0, 1)]
-
-
-def test_polls_are_appended_to_their_logs_and_reported(spark, tmp_path):
-    at = ts("2024-01-01 00:05:00")
-    rows = polls_df(spark, [("a", at, "{}", None), ("b", at, None, "not_found: no such player"),
-                            ("c", at, None, "timeout"), ("d", at, None, None)])
-    for _ in range(2):
-        append_polls(rows, str(tmp_path / "logs"))
-    assert spark.read.parquet(str(tmp_path / "logs" / "log=player")).count() == 8
-    assert [tuple(r) for r in poll_run_report(rows).collect()] == [("get_player", at, "player", 4, 1, 1, 1, 1)]
