@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rookline.functions.scalars import blank_to_null, from_epoch, is_json_number, iso_utc, variant_seconds
@@ -159,7 +159,7 @@ def high_water_marks(src_games: DataFrame) -> DataFrame:
             .withColumn("fetch_from", F.col("mark") + F.expr("INTERVAL 1 SECOND")))
 
 
-def _passes_mark(end_time_utc, fetched_at, mark):
+def passes_mark(end_time_utc, fetched_at, mark):
     """A listed game is requested unless the mark exists and its numeric end is
     before mark + 1 s or after the fetch.  Non-numeric ends always pass."""
     too_old = end_time_utc < mark + F.expr("INTERVAL 1 SECOND")
@@ -237,7 +237,7 @@ def response_marks(landed: DataFrame, listed: DataFrame) -> DataFrame:
         mark = mark_of(state)
         added = F.when(mark.isNull(), step["any"]).when(
             step["up_to_fetch"] >= mark + F.expr("INTERVAL 1 SECOND"), step["up_to_fetch"])
-        taken = F.transform(F.filter(step["moving"], lambda m: _passes_mark(
+        taken = F.transform(F.filter(step["moving"], lambda m: passes_mark(
             m["game"]["end_time_utc"], step["fetched_at"], mark)), lambda m: m["game"])
         moving = F.aggregate(taken, state["moving"], lambda held, g: F.concat(
             F.filter(held, lambda h: h["game_url"] != g["game_url"]), F.array(g)))
@@ -285,7 +285,7 @@ def ingest_games(src_games: DataFrame, game_responses: DataFrame, roster: DataFr
     marks = response_marks(landed, cand.select("username", "game_url", "end_time_utc", "fetched_at", "__round",
                                                "month_pos", "game_pos"))
     submitted = (cand.join(marks, on=["username", "__round"], how="inner")
-                 .where(_passes_mark(F.col("end_time_utc"), F.col("fetched_at"), F.col("__mark"))).drop("__mark"))
+                 .where(passes_mark(F.col("end_time_utc"), F.col("fetched_at"), F.col("__mark"))).drop("__mark"))
     upserted = _latest_per_key(submitted)
     table = upsert(src_games.select(*GAMES.fieldNames()), upserted.withColumn("__o", F.lit(0)),
                    ["username", "game_url"], ["__o"])
@@ -310,6 +310,11 @@ def ingest_summary(roster: DataFrame, game_responses: DataFrame, result: IngestR
     return long.agg(*[F.max(F.when(F.col("m") == n, F.col("v"))).cast("bigint").alias(n) for n in metrics])
 
 
+def feed_key(username: str, max_end: str) -> Column:
+    """The key of a change record: the player and the newest new game end."""
+    return F.concat(F.lit(FEED_PREFIX + ":"), F.col(username), F.lit(":"), F.coalesce(iso_utc(max_end), F.lit("unknown")))
+
+
 def new_games_feed(roster: DataFrame, src_games: DataFrame, game_responses: DataFrame,
                    feed_keys: DataFrame) -> DataFrame:
     """One change record per player fetch that brings new games, keyed by the
@@ -322,13 +327,11 @@ def new_games_feed(roster: DataFrame, src_games: DataFrame, game_responses: Data
     listed = listed_games(keyed, require_ok=False)
     marks = high_water_marks(src_games).select("username", F.col("mark").alias("__mark"))
     new = listed.join(marks, on="username", how="left").where(
-        _passes_mark(F.col("end_time_utc"), F.col("fetched_at"), F.col("__mark")))
+        passes_mark(F.col("end_time_utc"), F.col("fetched_at"), F.col("__mark")))
     per = new.groupBy("username", "fetched_at", "__response").agg(
         F.count(F.lit(1)).alias("new_count"), F.max("end_time_utc").alias("max_end"))
     per = per.where(F.col("new_count") > 0)
-    run_key = F.concat(F.lit(FEED_PREFIX + ":"), F.col("username"), F.lit(":"),
-                       F.coalesce(iso_utc("max_end"), F.lit("unknown")))
-    per = per.withColumn("run_key", run_key).join(feed_keys.select("run_key"), on="run_key", how="left_anti")
+    per = per.withColumn("run_key", feed_key("username", "max_end")).join(feed_keys.select("run_key"), on="run_key", how="left_anti")
     first = per.groupBy("run_key").agg(F.min(F.struct("fetched_at", "new_count", "username", "max_end")).alias("f"))
     return first.select("run_key", F.col("f.username").alias("username"), F.col("f.fetched_at").alias("fetched_at"),
                         F.col("f.new_count").cast("bigint").alias("new_count"), F.col("f.max_end").alias("max_end"))
