@@ -43,14 +43,14 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def _pieces(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+def _pieces(data: np.ndarray, bounds: np.ndarray, space: np.ndarray) -> Iterator[tuple[int, int]]:
     """Ranges of about PIECE_BYTES that cut no word: each ends at white space or at the end of a text."""
     start = 0
     while start < len(data):
         end = min(start + PIECE_BYTES, len(data))
         while end < len(data):
             stop = bounds[np.searchsorted(bounds, end)]
-            white = np.flatnonzero(WHITE[data[end:min(stop, end + PIECE_BYTES)]])
+            white = np.flatnonzero(space[data[end:min(stop, end + PIECE_BYTES)]])
             if len(white):
                 end += int(white[0])
                 break
@@ -71,17 +71,17 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     return hashes, np.searchsorted(starts, bounds)
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, cut_marks: bool = False
-                ) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in the bytes of texts, and where each word starts.
+def split_words(data: np.ndarray, bounds: np.ndarray, fold_case: bool = False, cut_marks: bool = False,
+                space: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in the bytes of texts, and where each word starts.  `space` tells which bytes part words.
 
     cut_marks makes a full stop or comma a word of its own where it ends a word and follows one of the letters a to z.
     """
     hashes, starts = [], []
     weights = np.zeros(0, np.uint64)
-    for low, high in _pieces(data, bounds):
+    for low, high in _pieces(data, bounds, space):
         piece = data[low:high]
-        solid = ~WHITE[piece]
+        solid = ~space[piece]
         first = solid.copy()
         first[1:] &= ~solid[:-1]
         inner = bounds[np.searchsorted(bounds, low):np.searchsorted(bounds, high)] - low
