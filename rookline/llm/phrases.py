@@ -165,6 +165,14 @@ def _filter(prints: DataFrame) -> np.ndarray:
     return bits
 
 
+def _holders(ids: np.ndarray):
+    """Documents whose id passes the filter, so that few other texts travel."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_known(ids.value, batch["doc_id"].to_numpy().view(np.uint64))))
+    return run
+
+
 def _spell(base: int, bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Read the phrases of the fingerprints in `prints` from the text that has them."""
@@ -208,7 +216,9 @@ def _frequent(docs: DataFrame, base: int, bits: int, least: int) -> DataFrame |
         known = shared(_filter(level.where(F.col("size") == max(1, within + 1)))) if within < 2 else None
     frequent = levels[0].unionByName(levels[1]).unionByName(levels[2])
     wanted = frequent.groupBy("doc").agg(F.collect_list("print").alias("prints"))
-    spelled = docs.join(wanted, docs["doc_id"] == wanted["doc"]).select("text", "lang", "prints").mapInArrow(
+    ids = shared(_filter(wanted.select(F.col("doc").alias("print"))))
+    held = docs.mapInArrow(_holders(ids), docs.schema)
+    spelled = held.join(wanted, held["doc_id"] == wanted["doc"]).select("text", "lang", "prints").mapInArrow(
         _spell(base, bits), "print long, lang string, phrase string")
     # Several rows may share the id of a document; those with the phrase spell it alike.
     spelled = spelled.dropDuplicates(["print"])
