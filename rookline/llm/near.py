@@ -3,8 +3,8 @@
 A document's set holds its distinct runs of five lower-cased words.  Two permutations give all coordinates of its
 signature: the first scatters the shingles over a circle of 2**32 places, the second is read from a start that moves
 on by a fixed step for each coordinate, and the smallest value read is the coordinate.  Documents that agree in a band
-of coordinates belong to one cluster; inside the clusters, links are decided by the exact Jaccard similarity of the
-full sets.
+of coordinates are compared, alone or with others that bands link them to; the exact Jaccard similarity of their full
+sets decides.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: A pair of similarity 0.75 shares none of 32 bands of 4 coordinates with a probability of 5e-6.
 BANDS, BAND_SIZE = 32, 4
-#: Documents of a cluster are compared in blocks of about this many.
+#: Documents are compared in blocks of about this many.
 BLOCK = 256
 
 STEP = 0x9E3779B1
@@ -143,6 +143,34 @@ def _maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return held.where(F.floor(byte / F.pow(F.lit(2), place % 8)) % 2 == 1).select("doc_id", "text")
 
 
+def _to_compare(sets: DataFrame, block: int) -> DataFrame:
+    """Groups of sets to compare with each other: unit, node (the set's first id) and n, the group's size.
+
+    Sets that agree in a band are compared.  Near copies agree in many bands, so it is cheaper to compare all sets that
+    bands link, directly or not, once.  But bands may also link long chains of sets that have little in common.  A
+    cluster over `block` sets is therefore compared band by band where that takes fewer comparisons.
+    """
+    banded = sets.select("first_id", F.explode("bands").alias("band"))
+    buckets = stored(banded.groupBy("band").agg(
+        F.min("first_id").alias("a"), F.max("first_id").alias("top"), F.count("*").alias("n"),
+        F.bit_xor(F.xxhash64("first_id")).alias("members")).where("a < top"), "bands")
+    clusters = components(banded.join(buckets, "band").select("a", F.col("first_id").alias("b")))
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
+    large = sizes.where(F.col("n") > block)
+    # Bands with the same members need one comparison.
+    distinct = buckets.groupBy("a", "n", "members").agg(F.min("band").alias("band"))
+    by_band = (distinct.join(clusters.join(large.select("component"), "component"), distinct["a"] == clusters["node"])
+               .groupBy("component").agg(F.sum(F.col("n") * F.greatest("n", F.lit(block))).alias("cost")))
+    loose = stored(by_band.join(large, "component").where("cost < n * n").select("component"), "loose")
+    whole = clusters.join(sizes, "component").select(F.col("component").alias("unit"), "node", "n")
+    if loose.isEmpty():
+        return whole
+    chained = clusters.join(loose, "component").select(F.col("node").alias("first_id"))
+    bands = banded.join(chained, "first_id").join(distinct.select("band", "n"), "band").select(
+        F.col("band").alias("unit"), F.col("first_id").alias("node"), "n")
+    return whole.join(loose, whole["unit"] == loose["component"], "left_anti").unionAll(bands)
+
+
 def near_copies(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SIZE, similarity: int = SIMILARITY,
                 block: int = BLOCK) -> DataFrame:
     """Classes of near duplicates: doc_id, n_shingles, component_id and kept, a row for each row of docs.
@@ -158,17 +186,14 @@ def near_copies(docs: DataFrame, bands: int = BANDS, band_size: int = BAND_SIZE,
     sets = stored(sketches.where("doc_id is not null and set_id is not null").groupBy("set_id")
                   .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands")), "sets")
 
-    banded = sets.select("first_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("first_id").alias("a"), F.max("first_id").alias("top")).where("a < top")
-    clusters = components(banded.join(buckets, "band").select("a", F.col("first_id").alias("b")))
-
-    # A document goes to its own block's comparison and to that with each other block of its cluster.
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    texts = _maybe_among(docs, clusters)
+    # A document goes to its own block's comparison and to that with each other block of its group.
+    groups = _to_compare(sets, block)
+    members = groups.withColumn("blocks", F.ceil(F.col("n") / block).cast("int")).withColumn(
+        "own", F.pmod(F.xxhash64("node"), "blocks"))
+    texts = _maybe_among(docs, groups)
     members = members.join(texts, members["node"] == texts["doc_id"]).select(
-        "component", "doc_id", "text", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    links = (members.groupBy("component", F.least("own", "other"), F.greatest("own", "other"))
+        "unit", "doc_id", "text", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    links = (members.groupBy("unit", F.least("own", "other"), F.greatest("own", "other"))
              .applyInArrow(_compare(similarity), "a long, b long"))
     found = components(links)
 

@@ -12,7 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from math import exp, log
 
 import pyarrow as pa
@@ -38,7 +38,13 @@ SIBLINGS = frozenset("li dt dd tr td th option".split())
 #: Where the content of a hidden element without an end tag is shown again.
 SHOWN_AGAIN = ENDS_PARAGRAPH | SIBLINGS - {"option"} | frozenset("body caption center figcaption summary tbody".split())
 
+#: Elements whose content is plain text up to their end tag, whatever it looks like.
+PLAIN = frozenset("script style textarea title iframe xmp noembed noframes".split())
+
 SPACE = re.compile(r"\s+")
+TAG_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
+TAG_STOP = re.compile(r"""=\s*(["'])|>""")
+ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
 class Block:
@@ -62,7 +68,79 @@ class Hidden:
         self.inline = Counter()
 
 
-class PageTree(HTMLParser):
+class Markup:
+    """Tags and text of a page, in time that grows with its length, whatever is broken in it."""
+
+    def __init__(self, html: str):
+        self.html = html
+        #: Marks that are known not to come any more, so that no tag looks for them again.
+        self.missing: set[str] = set()
+
+    def _find(self, mark: str, start: int) -> int:
+        """Where the mark comes next, or -1."""
+        if mark in self.missing:
+            return -1
+        place = self.html.find(mark, start)
+        if place < 0:
+            self.missing.add(mark)
+        return place
+
+    def _tag_end(self, start: int) -> int:
+        """The end of the tag that starts here; values in quotes may contain any character.
+
+        If no end is found so, one quote is missing somewhere, and quotes count for nothing from there on."""
+        place = start
+        while "quotes" not in self.missing:
+            stop = TAG_STOP.search(self.html, place)
+            if stop is None:
+                self.missing.add("quotes")
+            elif stop[1] is None:
+                return stop.start()
+            else:
+                place = self._find(stop[1], stop.end()) + 1 or stop.end()
+        return self._find(">", start)
+
+    def __iter__(self) -> Iterator[tuple[str, str, str]]:
+        """Pairs of kind (start, end or text) and name or text; starts also have the text of their attributes."""
+        html, place = self.html, 0
+        while place < len(html):
+            start = html.find("<", place)
+            if start < 0:
+                start = len(html)
+            if start > place:
+                yield "text", unescape(html[place:start]), ""
+            if start == len(html):
+                return
+            closing = html.startswith("</", start)
+            name = TAG_NAME.match(html, start + 1 + closing)
+            if name:
+                end = self._tag_end(name.end())
+            elif html.startswith("<!--", start):
+                end = self._find("-->", start + 4)
+                end = end + 2 if end >= 0 else self._find(">", start)
+            elif html[start + 1:start + 2] in ("!", "?", "/"):
+                end = self._find(">", start)
+            else:
+                yield "text", "<", ""
+                place = start + 1
+                continue
+            if end < 0:
+                # A page that stops within a tag does not show it.
+                return
+            place = end + 1
+            if name:
+                tag = name[0].lower()
+                yield "end" if closing else "start", tag, html[name.end():end]
+                if tag in PLAIN and not closing and f"</{tag}" not in self.missing:
+                    close = re.compile(f"</{tag}", re.I).search(html, place)
+                    if close:
+                        yield "text", html[place:close.start()], ""
+                        place = close.start()
+                    else:
+                        self.missing.add(f"</{tag}")
+
+
+class PageTree:
     """Reads a page into a list of blocks, parents first.
 
     The end tag of a hidden element takes back all that was read since its start.  If an enclosing element ends first,
@@ -70,19 +148,32 @@ class PageTree(HTMLParser):
     """
 
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.blocks = [Block(-1, "html")]
         self.open = [("html", 0)]
+        #: How many elements of each kind are open, so that an end tag without a start is passed over at once.
+        self.kinds = Counter(["html"])
         self.hidden: list[Hidden] = []
         #: Whether text is skipped: in a hidden element, before any block.
         self.silent = False
         self.links = 0
         self.run: list[str] = []
         self.run_linked = 0
-        self.feed(html)
-        self.close()
+        for kind, value, attributes in Markup(html):
+            if kind == "text":
+                self.handle_data(value)
+            elif kind == "end":
+                self.handle_endtag(value)
+            else:
+                self.handle_starttag(value, attributes)
+                if attributes.endswith("/") and value in HIDDEN:
+                    self.handle_endtag(value)
         self._end_run()
 
+    def _close(self, place: int) -> None:
+        """Close all elements from this place on."""
+        self.kinds.subtract(tag for tag, _ in self.open[place:])
+        del self.open[place:]
+
     def _end_run(self) -> None:
         if text := SPACE.sub(" ", "".join(self.run)).strip():
             self.blocks.append(block := Block(self.open[-1][1], "text"))
@@ -94,11 +185,13 @@ class PageTree(HTMLParser):
 
         Without `within`, hidden elements that are further in end too.
         """
+        if not self.kinds[tag]:
+            return
         least = self.hidden[-1].open if within and self.hidden else 1
         for i in range(len(self.open) - 1, least - 1, -1):
             if self.open[i][0] == tag:
                 self._end_run()
-                del self.open[i:]
+                self._close(i)
                 while self.hidden and self.hidden[-1].open > i:
                     self.hidden.pop()
                     self.silent = False
@@ -110,7 +203,7 @@ class PageTree(HTMLParser):
         """End the innermost hidden element, whose end tag is missing."""
         self.silent = self.hidden.pop().silent and self.silent
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attributes: str) -> None:
         if tag in HIDDEN:
             if tag in ("button", "select") and self.hidden and self.hidden[-1].tag == tag:
                 self._end_unclosed()
@@ -138,20 +231,17 @@ class PageTree(HTMLParser):
         if tag in SIBLINGS:
             self._leave(tag, frozenset(("ul", "ol", "dl", "table", "menu")))
         if tag not in VOID:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+            names = unescape(" ".join("".join(found[1:]) for found in ATTRIBUTE.findall(attributes)))
             self.blocks.append(Block(self.open[-1][1], tag, names))
             self.open.append((tag, len(self.blocks) - 1))
-
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self.handle_endtag(tag)
+            self.kinds[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in HIDDEN:
             for i in range(len(self.hidden) - 1, -1, -1):
                 if (start := self.hidden[i]).tag == tag:
-                    del self.blocks[start.blocks:], self.open[start.open:], self.hidden[i:]
+                    self._close(start.open)
+                    del self.blocks[start.blocks:], self.hidden[i:]
                     self.run, self.run_linked, self.links = start.run, start.run_linked, start.links
                     self.silent = start.silent
                     return

@@ -101,6 +101,8 @@ class WordTokens:
 
 
 def _storage(path: str) -> tuple[FileSystem, str]:
+    """The file system of a path, also where Spark and Arrow call it by different names."""
+    path = re.sub("^s3[an]://", "s3://", path)
     return FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{os.path.abspath(path)}")
 
 
@@ -148,11 +150,19 @@ class TokenFile:
 
     def read(self, i: int) -> bytes:
         """The packed token ids of the i-th document."""
-        frame = self.file.read_at(int(self.sizes[i, 0]), int(self.starts[i]))
-        content = zstandard.decompress(frame) if self.sizes[i, 1] else b""
-        if xxhash.xxh64_intdigest(content) & 0xFFFFFFFF != self.checksums[i]:
-            raise ValueError(f"document {self.ids[i]} is damaged")
-        return content
+        return self.read_run(i, i + 1)[0]
+
+    def read_run(self, first: int, end: int) -> list[bytes]:
+        """The packed token ids of documents that follow each other, with one request to the storage."""
+        start = int(self.starts[first])
+        frames = memoryview(self.file.read_at(int(self.starts[end]) - start, start))
+        contents = []
+        for i in range(first, end):
+            frame = frames[int(self.starts[i]) - start:int(self.starts[i + 1]) - start]
+            contents.append(content := zstandard.decompress(frame) if self.sizes[i, 1] else b"")
+            if xxhash.xxh64_intdigest(content) & 0xFFFFFFFF != self.checksums[i]:
+                raise ValueError(f"document {self.ids[i]} is damaged")
+        return contents
 
 
 _LOADED: dict[int, WordTokens] = {}
@@ -206,7 +216,7 @@ def read_tokens(files: DataFrame) -> DataFrame:
                 file = TokenFile(path)
                 for low in range(0, len(file.ids), 500):
                     ids = file.ids[low:low + 500]
-                    content = [file.read(i) for i in range(low, low + len(ids))]
+                    content = file.read_run(low, low + len(ids))
                     ends = start + np.cumsum([len(c) // 4 for c in content])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(ids, pa.int64()), pa.array(np.append(start, ends[:-1])), pa.array(content, pa.binary())],

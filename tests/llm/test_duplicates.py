@@ -134,3 +134,23 @@ def test_empty_tables_and_missing_ids(spark):
     assert {(r["doc_id"], r["keep_id"]) for r in exact.exact_copies(docs).collect()} == {(None, 3), (3, 3)}
     assert {(r["doc_id"], r["component_id"], r["kept"]) for r in near.near_copies(docs).collect()} == {(None, None, True), (3, 3, True)}
     assert {(r["doc_id"], r["n_removed"]) for r in passages.drop_repeated_passages(docs).collect()} == {(None, 80), (3, 0)}
+
+
+def chain(spark, n):
+    """Made-up texts that each share two thirds of their runs with the next one, and nothing with most others."""
+    r = random.Random(9)
+    line = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(20 * n + 100)]
+    return spark.createDataFrame([(i, " ".join(line[20 * i:20 * i + 100])) for i in range(n)], "doc_id long, text string")
+
+
+def test_loosely_linked_texts_are_compared_band_by_band(spark):
+    def comparisons(n):
+        sketches = chain(spark, n).mapInArrow(near._sketch(32, 4), "doc_id long, n_shingles long, set_id binary, bands array<long>")
+        groups = near._to_compare(sketches.select(F.col("doc_id").alias("first_id"), "bands"), 8)
+        return groups.groupBy("unit", "n").agg((F.first("n") * F.first("n")).alias("pairs")).agg(F.sum("pairs")).first()[0]
+
+    once, twice = comparisons(100), comparisons(200)
+    assert once < 100 * 100 / 2 and twice < 2.5 * once
+    found = near.near_copies(chain(spark, 100), similarity=60, block=8)
+    assert {r["component_id"] for r in found.collect()} == {0}
+    assert near.near_copies(chain(spark, 100), block=8).where("not kept").isEmpty()

@@ -79,3 +79,8 @@ def test_one_document_is_read_alone_and_damage_is_found(tmp_path):
         f.write(raw)
     with pytest.raises((ValueError, zstandard.ZstdError)):
         token_files.TokenFile(path).read(3)
+
+
+def test_object_storage_goes_by_sparks_name_too():
+    storage, name = token_files._storage("s3a://some-bucket/tokens/part-0.zst?region=us-east-1")
+    assert storage.type_name == "s3" and name == "some-bucket/tokens/part-0.zst"
