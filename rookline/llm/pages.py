@@ -261,47 +261,83 @@ class PageTree:
             self.run_linked += len(data) if self.links else 0
 
 
-def looks(block: Block) -> list[str]:
-    """Features of a block."""
-    if block.tag != "text":
-        return ["tag " + block.tag, *("name " + w for w in set(re.findall("[a-z]+", block.names.lower())))]
-    return [f"length {min(len(block.text), 400).bit_length()}", f"links {4 * block.linked // max(len(block.text), 1)}",
-            f"sentence {block.text[-1] in '.!?:;'}"]
+def looks(blocks: list[Block]) -> list[list[str]]:
+    """Features of each block of a page: what it is called, and what its text is like.
+
+    Elements are judged by all text inside them too, so that menus and remarks show under names never met before."""
+    chars, linked, runs = ([0] * len(blocks) for _ in range(3))
+    headline = [b.tag == "h1" for b in blocks]
+    for i in range(len(blocks) - 1, -1, -1):
+        if (block := blocks[i]).tag == "text":
+            chars[i], linked[i], runs[i] = len(block.text), block.linked, 1
+        if i:
+            chars[block.parent] += chars[i]
+            linked[block.parent] += linked[i]
+            runs[block.parent] += runs[i]
+            headline[block.parent] |= headline[i]
+    found = []
+    for i, block in enumerate(blocks):
+        if block.tag == "text":
+            found.append([f"length {min(len(block.text), 400).bit_length()}",
+                          f"links {4 * block.linked // len(block.text)} sentence {block.text[-1] in '.!?:;'}"])
+            continue
+        words = set(re.findall("[a-z]+", block.names.lower()))
+        share = 8 * chars[i] // max(chars[max(block.parent, 0)], 1)
+        found.append(["tag " + block.tag, *("name " + w for w in words), *("stem " + w for w in {w[:4] for w in words}),
+                      f"all links {4 * linked[i] // max(chars[i], 1)} {min(runs[i], 2)}", f"headline {headline[i]} {share > 3}"])
+    return found
+
+
+#: What a block holds: main content, other things, or both.  Text is one or the other.
+CONTENT, OTHER, BOTH = range(3)
 
 
 class ContentModel:
-    """How much each feature speaks for content, and how likely a block is content given its parent's label."""
+    """How much each feature speaks for each label, and how labels follow from the parent's."""
 
-    def __init__(self, pages: list[tuple[list[Block], list[bool]]]):
-        """Learn from the blocks of pages, each labelled as content or not, by counting."""
-        features = {True: Counter(), False: Counter()}
-        links = Counter()
+    def __init__(self, pages: list[tuple[list[Block], list[int]]]):
+        """Learn from the labelled blocks of pages, by counting."""
+        counts = [Counter() for _ in range(3)]
+        steps = [[1.0] * 3 for _ in range(3)]
         for blocks, labels in pages:
-            for block, label in zip(blocks, labels):
-                features[label].update(looks(block))
+            for block, label, found in zip(blocks, labels, looks(blocks)):
+                counts[label].update(found)
                 if block.parent >= 0:
-                    links[labels[block.parent], label] += 1
-        totals = {y: sum(links[p, y] for p in (True, False)) + 1 for y in (True, False)}
-        self.weights = {f: log((features[True][f] + 0.5) / totals[True]) - log((features[False][f] + 0.5) / totals[False])
-                        for f in features[True] | features[False]}
-        #: The chance of a content child under a content parent, and under another.
-        self.under_content, self.under_other = ((links[p, True] + 1) / (links[p, True] + links[p, False] + 2)
-                                                for p in (True, False))
+                    steps[labels[block.parent]][label] += 1
+        totals = [sum(row[label] for row in steps) for label in range(3)]
+        self.weights = {f: tuple(log((c[f] + 0.5) / n) for c, n in zip(counts, totals)) for f in set().union(*counts)}
+        #: The chance of each label under a parent of each label.
+        self.steps = [[n / sum(row) for n in row] for row in steps]
 
     def probabilities(self, blocks: list[Block]) -> list[float]:
         """The probability of each block to be content."""
-        a, b = self.under_content, self.under_other
-        total = [sum(self.weights.get(f, 0.0) for f in looks(block)) for block in blocks]
-        up = [0.0] * len(blocks)
-        # Messages are log odds; leaves send first, then the root answers.
+        (cc, co, cb), (oc, oo, ob), (bc, bo, bb) = self.steps
+        beliefs = []
+        for block, found in zip(blocks, looks(blocks)):
+            known = [self.weights[f] for f in found if f in self.weights]
+            content, other, both = (sum(w[label] for w in known) for label in range(3))
+            beliefs.append([content, other, -1e9 if block.tag == "text" else both])
+        up = [(0.0, 0.0, 0.0)] * len(blocks)
+        # Messages are logarithms; leaves send first, then the root answers.
         for i in range(len(blocks) - 1, 0, -1):
-            odds = exp(max(-30.0, min(30.0, total[i])))
-            up[i] = log(a * odds + 1 - a) - log(b * odds + 1 - b)
-            total[blocks[i].parent] += up[i]
+            c, o, b = _chances(beliefs[i])
+            up[i] = sent = (log(cc * c + co * o + cb * b), log(oc * c + oo * o + ob * b), log(bc * c + bo * o + bb * b))
+            parent = beliefs[blocks[i].parent]
+            for label in range(3):
+                parent[label] += sent[label]
         for i in range(1, len(blocks)):
-            odds = exp(max(-30.0, min(30.0, total[blocks[i].parent] - up[i])))
-            total[i] += log(a * odds + b) - log((1 - a) * odds + 1 - b)
-        return [1 / (1 + exp(-max(-30.0, min(30.0, t)))) for t in total]
+            c, o, b = _chances([x - y for x, y in zip(beliefs[blocks[i].parent], up[i])])
+            own = beliefs[i]
+            own[CONTENT] += log(c * cc + o * oc + b * bc)
+            own[OTHER] += log(c * co + o * oo + b * bo)
+            own[BOTH] += log(c * cb + o * ob + b * bb)
+        return [_chances(b)[CONTENT] for b in beliefs]
+
+
+def _chances(beliefs: list[float]) -> tuple[float, float, float]:
+    top = max(beliefs)
+    c, o, b = (exp(max(x - top, -700.0)) for x in beliefs)
+    return c / (c + o + b), o / (c + o + b), b / (c + o + b)
 
 
 def main_text(html: str, model: ContentModel) -> str:
@@ -310,20 +346,22 @@ def main_text(html: str, model: ContentModel) -> str:
     return "\n".join(b.text for b, p in zip(blocks, model.probabilities(blocks)) if b.tag == "text" and p > 0.5)
 
 
-#: What surrounds articles on the made-up pages below: tag, class and whether it holds links or sentences.
+#: What surrounds articles on the made-up pages below: tag, class and whether it holds links, sentences or readers' remarks.
 AROUND = (
     ("nav", "", "links"), ("header", "site-header", "links"), ("footer", "", "sentence"), ("aside", "sidebar", "links"),
     ("div", "menu", "links"), ("div", "ad", "sentence"), ("div", "advert banner", "sentence"), ("form", "", "sentence"),
-    ("div", "cookie notice", "sentences"), ("div", "sidebar widget", "sentences"), ("section", "comments", "sentences"),
-    ("div", "comment reply", "sentences"), ("div", "related promo", "links"), ("div", "share social", "links"),
+    ("div", "cookie notice", "sentences"), ("div", "sidebar widget", "sentences"), ("section", "comments", "remarks"),
+    ("div", "comment reply", "remarks"), ("div", "related promo", "links"), ("div", "share social", "links"),
     ("div", "footer copyright", "sentence"), ("div", "subscribe newsletter", "sentence"), ("aside", "", "sentences"),
     ("div", "breadcrumb", "links"), ("div", "sponsored promo", "sentence"), ("ul", "nav navigation", "links"),
-    ("ol", "comment-list", "sentences"), ("div", "header top", "sentence"), ("div", "popup modal notice", "sentences"))
+    ("ol", "comment-list", "remarks"), ("div", "disqus thread", "remarks"), ("section", "kommentare", "remarks"),
+    ("div", "comentarios respuestas", "remarks"), ("div", "commentaires reponses", "remarks"), ("table", "", "links"),
+    ("div", "discussion responses", "remarks"), ("table", "layout", "links"), ("div", "", "links"), ("div", "header top", "sentence"), ("div", "popup modal notice", "sentences"))
 HOLDERS = (("article", ""), ("main", ""), ("article", "post"), ("div", "content"), ("div", "article-body"),
            ("div", "post entry-content"), ("section", "story text"), ("div", "main"), ("div", ""))
 
 
-def labelled_pages(n: int = 400, seed: int = 3) -> list[tuple[list[Block], list[bool]]]:
+def labelled_pages(n: int = 1000, seed: int = 3) -> list[tuple[list[Block], list[int]]]:
     """Made-up pages in many layouts to learn from; the words of main content begin with a capital X."""
     r = random.Random(seed)
 
@@ -335,12 +373,20 @@ def labelled_pages(n: int = 400, seed: int = 3) -> list[tuple[list[Block], list[
 
     def around(tag: str, name: str, kind: str) -> str:
         if kind == "links":
-            inner = "".join(f"<li><a href='/'>{words(r.randint(1, 3), 'o')}</a></li>" for _ in range(r.randint(2, 7)))
-            inner = inner if tag == "ul" else f"<ul>{inner}</ul>"
+            form = "<tr><td>{}</td></tr>" if tag == "table" else "<li>{}</li>" if tag == "ul" else r.choice(("<li>{}</li>", "<li>{}</li>", "<div>{}</div>", "{} | ", " {} &middot; "))
+            inner = "".join(form.format(f"<a href='/'>{words(r.randint(1, 3), 'o')}</a>") for _ in range(r.randint(2, 7)))
+            inner = f"<ul>{inner}</ul>" if form.startswith("<li>") and tag != "ul" else inner
+        elif kind == "remarks":
+            form = r.choice(("<div><b>{}</b><p>{}</p></div>", "<li><a href='/'>{}</a> {}</li>", "<div><span>{}</span><div>{}</div><a href='/'>o</a></div>",
+                             "<div><h4>{}</h4><p>{}</p></div>"))
+            inner = "".join(form.format(words(r.randint(1, 2), "o"), words(r.choice((3, 8, 20, 40)), "o") + end())
+                            for _ in range(r.randint(1, 6)))
         else:
             inner = "".join(r.choice(("<p>{}</p>", "<div>{}</div>", "{}<hr>")).format(words(r.choice((2, 10, 30, 60)), "o") + end())
                             for _ in range(1 if kind == "sentence" else r.randint(1, 5)))
-        return f"<{tag} class='{name}'>{inner}</{tag}>"
+        # Many pages use names of their own.
+        name = name if r.random() < 0.8 else words(1, "o")
+        return f"<{tag} {r.choice(('class', 'class', 'id'))}='{name}'>{inner}</{tag}>"
 
     pages = []
     for _ in range(n):
@@ -359,13 +405,13 @@ def labelled_pages(n: int = 400, seed: int = 3) -> list[tuple[list[Block], list[
             body = f"<div class='{r.choice(('wrapper', 'container', 'page', ''))}'>{body}{around(*r.choice(AROUND))}</div>"
         before, after = ("".join(around(*r.choice(AROUND)) for _ in range(r.randint(0, 4))) for _ in range(2))
         blocks = PageTree(f"<body>{before}{body}{after}</body>").blocks
-        # An element is content if four in five of the texts in it are.
+        # An element is content, or something else, if nine in ten of the texts in it are.
         content = [int(b.tag == "text" and b.text.startswith("X")) for b in blocks]
         other = [int(b.tag == "text" and not b.text.startswith("X")) for b in blocks]
         for i in range(len(blocks) - 1, 0, -1):
             content[blocks[i].parent] += content[i]
             other[blocks[i].parent] += other[i]
-        pages.append((blocks, [c > 4 * o for c, o in zip(content, other)]))
+        pages.append((blocks, [CONTENT if c > 9 * o else OTHER if o >= 9 * c else BOTH for c, o in zip(content, other)]))
     return pages
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -118,11 +119,37 @@ def test_hidden_elements_without_end_tag_hide_no_more_than_their_own_text(page,
     assert [b.text for b in pages.PageTree(page).blocks if b.tag == "text"] == texts
 
 
+ARTICLE = ["Storm hits coast", "The storm reached the coast on Monday and left many homes without power for hours.",
+           "Crews worked through the night to repair the lines, the mayor said.", "Schools stay closed."]
+STORY = f"<h1>{ARTICLE[0]}</h1>" + "".join(f"<p>{x}</p>" for x in ARTICLE[1:])
+#: Made-up remarks of readers.
+REMARKS = "<div><b>Ann</b><p>What a night, we had no light until six.</p></div><div><b>Bo</b><p>Thanks to the crews!</p></div>"
+LINKS = [f"<a href=/>{x}</a>" for x in ("Home", "News", "Sport")]
+
+
+@pytest.mark.parametrize("page", [
+    f"<div class=story>{STORY}</div><div id='disqus_thread'>{REMARKS}</div>",
+    f"<article>{STORY}</article><div class='kommentare'>{REMARKS}</div>",
+    f"<article>{STORY}</article><div class='stimmenliste'>{REMARKS}</div>",
+    f"<table><tr><td width=150>{'<br>'.join(LINKS)}</td><td>{STORY}</td></tr></table>",
+    f"<div class='zqx'>{' | '.join(LINKS)}</div><div class='wvu'>{STORY}</div>",
+])
+def test_remarks_and_menus_go_whatever_they_are_called(page):
+    assert pages.main_text(f"<body>{page}</body>", pages.trained_model()).split("\n") == ARTICLE
+
+
+@pytest.mark.parametrize("piece", ["<a ", "</div>", "<a x='", "<!--", "<script>", "<li><center>", "<button>", "<p <p"])
+def test_broken_pages_take_no_longer_than_others(piece):
+    start = time.perf_counter()
+    assert pages.main_text(piece * (1_000_000 // len(piece)), pages.trained_model()) == ""
+    assert time.perf_counter() - start < 30
+
+
 def test_blocks_of_held_out_layouts():
     model, right, total = pages.trained_model(), 0, 0
     for blocks, labels in pages.labelled_pages(150, seed=42):
         for block, label, chance in zip(blocks, labels, model.probabilities(blocks)):
-            right, total = right + (block.tag == "text" and (chance > 0.5) == label), total + (block.tag == "text")
+            right, total = right + (block.tag == "text" and (chance > 0.5) == (label == pages.CONTENT)), total + (block.tag == "text")
     # Some layouts hold nothing that tells the article from its surroundings.
     assert right / total > 0.87
 
