@@ -88,13 +88,16 @@ class _Runs:
 
 
 class _Tally:
-    """Counts of fingerprints, each with the smallest id of a document and the least and greatest second fingerprint."""
+    """Counts of fingerprints, each with the smallest id of a document and the least and greatest tag.
+
+    A tag is the size of a run and 16 bits of its second fingerprint; runs that share a fingerprint but differ have
+    different tags."""
 
     def __init__(self):
-        self.held = [np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.uint64, np.uint64)]
+        self.held = [np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(4))]
 
-    def add(self, prints: np.ndarray, ids: np.ndarray, second: np.ndarray) -> None:
-        new = (prints, np.ones(len(prints), np.int64), ids, second, second)
+    def add(self, prints: np.ndarray, ids: np.ndarray, tags: np.ndarray) -> None:
+        new = (prints, np.ones(len(prints), np.int64), ids, tags, tags)
         keys, *values = (np.concatenate(pair) for pair in zip(self.held, new))
         order = np.argsort(keys)
         keys = keys[order]
@@ -102,12 +105,13 @@ class _Tally:
         folds = (np.add, np.minimum, np.minimum, np.maximum)
         self.held = [keys[first], *(fold.reduceat(v[order], first) if len(first) else v for fold, v in zip(folds, values))]
 
-    def flush(self, size: int) -> Iterator[pa.RecordBatch]:
+    def flush(self) -> Iterator[pa.RecordBatch]:
         keys, counts, ids, low, high = self.held
+        # Runs that differ leave under both tags, but are counted once.
+        differ = low != high
+        columns = [np.append(x, y[differ]) for x, y in ((keys.view(np.int64),) * 2, (ids, ids), (counts, 0 * counts), (low, high))]
         if len(keys):
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), size, np.int32)), *map(pa.array, (
-                keys.view(np.int64), counts, ids, low.view(np.int64), high.view(np.int64)))],
-                ["size", "print", "n", "doc", "low", "high"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["print", "doc", "n", "tag"])
         self.__init__()
 
 
@@ -137,11 +141,12 @@ def _count(sizes: tuple[int, ...], base: int, bits: int, within: int = 0, filter
                 places = runs.places(size)
                 for shift in range(size - within + 1 if within else 0):
                     places = places[good[places + shift]]
-                tally.add(runs.prints(size, places), ids[runs.owner[places]], runs.prints(size, places, second=True))
+                second = runs.prints(size, places, second=True) >> np.uint64(48)
+                tally.add(runs.prints(size, places), ids[runs.owner[places]], second.astype(np.int64) << 8 | size)
                 if len(tally.held[0]) > HELD:
-                    yield from tally.flush(size)
-        for size, tally in tallies.items():
-            yield from tally.flush(size)
+                    yield from tally.flush()
+        for tally in tallies.values():
+            yield from tally.flush()
     return run
 
 
@@ -205,12 +210,12 @@ def _frequent(docs: DataFrame, base: int, bits: int, least: int) -> DataFrame |
     shared = docs.sparkSession.sparkContext.broadcast
     levels, known = [], None
     for sizes, within in (((0, 1), 0), ((2,), 1), (tuple(range(3, LONGEST + 1)), 2)):
-        counted = docs.mapInArrow(_count(sizes, base, bits, within, known),
-                                  "size int, print long, n long, doc long, low long, high long")
-        level = stored(counted.groupBy("size", "print").agg(
-            F.sum("n").alias("n"), F.min("doc").alias("doc"), F.min("low").alias("low"), F.max("high").alias("high"))
-            .where(F.col("n") >= least), "fingerprints")
-        if not level.where("low != high and size > 0").isEmpty():
+        # Tasks have counted their own; to do so again before the rows travel would only make them longer.
+        counted = docs.mapInArrow(_count(sizes, base, bits, within, known), "print long, doc long, n long, tag long")
+        level = stored(counted.repartition("print").groupBy("print").agg(
+            F.sum("n").alias("n"), F.min("doc").alias("doc"), F.min("tag").alias("low"), F.max("tag").alias("high"))
+            .where(F.col("n") >= least).withColumn("size", F.col("low").bitwiseAND(255)), "fingerprints")
+        if not level.where("low != high").isEmpty():
             return None
         levels.append(level)
         known = shared(_filter(level.where(F.col("size") == max(1, within + 1)))) if within < 2 else None
