@@ -151,23 +151,26 @@ def _to_compare(sets: DataFrame, block: int) -> DataFrame:
     cluster over `block` sets is therefore compared band by band where that takes fewer comparisons.
     """
     banded = sets.select("first_id", F.explode("bands").alias("band"))
-    buckets = stored(banded.groupBy("band").agg(
-        F.min("first_id").alias("a"), F.max("first_id").alias("top"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("first_id")).alias("members")).where("a < top"), "bands")
-    clusters = components(banded.join(buckets, "band").select("a", F.col("first_id").alias("b")))
+    buckets = banded.groupBy("band").agg(F.min("first_id").alias("a"), F.max("first_id").alias("top")).where("a < top")
+    # Most sets share no band, so what follows is small.
+    shared = stored(banded.join(buckets, "band").select("band", "a", F.col("first_id").alias("b")), "bands")
+    clusters = components(shared.select("a", "b"))
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
     large = sizes.where(F.col("n") > block)
+    if large.isEmpty():
+        return clusters.join(sizes, "component").select(F.col("component").alias("unit"), "node", "n")
     # Bands with the same members need one comparison.
-    distinct = buckets.groupBy("a", "n", "members").agg(F.min("band").alias("band"))
+    distinct = shared.groupBy("band", "a").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("b")).alias("members")).groupBy(
+        "a", "n", "members").agg(F.min("band").alias("band"))
     by_band = (distinct.join(clusters.join(large.select("component"), "component"), distinct["a"] == clusters["node"])
                .groupBy("component").agg(F.sum(F.col("n") * F.greatest("n", F.lit(block))).alias("cost")))
     loose = stored(by_band.join(large, "component").where("cost < n * n").select("component"), "loose")
     whole = clusters.join(sizes, "component").select(F.col("component").alias("unit"), "node", "n")
     if loose.isEmpty():
         return whole
-    chained = clusters.join(loose, "component").select(F.col("node").alias("first_id"))
-    bands = banded.join(chained, "first_id").join(distinct.select("band", "n"), "band").select(
-        F.col("band").alias("unit"), F.col("first_id").alias("node"), "n")
+    chained = clusters.join(loose, "component").select(F.col("node").alias("b"))
+    bands = shared.join(chained, "b").join(distinct.select("band", "n"), "band").select(
+        F.col("band").alias("unit"), F.col("b").alias("node"), "n")
     return whole.join(loose, whole["unit"] == loose["component"], "left_anti").unionAll(bands)
 
 
