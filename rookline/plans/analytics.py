@@ -177,14 +177,22 @@ def longest_games(src_games: DataFrame, top: int = 10) -> DataFrame:
 
 def head_to_head(src_games: DataFrame) -> DataFrame:
     """Results between pairs of tracked players, from games landed for both."""
-    pairs = distinct_game_rows(src_games, white=F.lower("g.white.username"), black=F.lower("g.black.username"),
-                               result=F.col("g.parsed_pgn.result")).where("tracked_players = 2")
-    a, res = F.lower("first_player"), F.col("result")
-    a_side = F.when(F.col("white") == a, F.lit("white")).when(F.col("black") == a, F.lit("black"))
-    a_won = ((a_side == "white") & (res == WHITE_WINS)) | ((a_side == "black") & (res == BLACK_WINS))
-    b_won = ((a_side == "white") & (res == BLACK_WINS)) | ((a_side == "black") & (res == WHITE_WINS))
-    x = pairs.where(a_side.isNotNull() & res.isin(WHITE_WINS, BLACK_WINS, DRAW))
-    return x.groupBy(F.col("first_player").alias("player_a"), F.col("last_player").alias("player_b")).agg(
+    played = distinct_game_rows(src_games, white=F.lower("g.white.username"), black=F.lower("g.black.username"),
+                                result=F.col("g.parsed_pgn.result")).where("tracked_players > 1")
+    res = F.col("result")
+    # Others than the two players may hold the game too.
+    holders = src_games.groupBy("game_url").agg(F.collect_set("username").alias("players"))
+
+    def holder(side):
+        return F.array_min(F.filter("players", lambda name: F.lower(name) == F.col(side)))
+
+    x = played.where(res.isin(WHITE_WINS, BLACK_WINS, DRAW)).join(holders, on="game_url").select(
+        "result", "end_time_utc", holder("white").alias("white_player"), holder("black").alias("black_player"))
+    x = x.where("white_player != black_player").withColumn("a_is_white", F.col("white_player") < F.col("black_player"))
+    a_won = res == F.when(F.col("a_is_white"), WHITE_WINS).otherwise(BLACK_WINS)
+    b_won = res == F.when(F.col("a_is_white"), BLACK_WINS).otherwise(WHITE_WINS)
+    return x.groupBy(F.least("white_player", "black_player").alias("player_a"),
+                     F.greatest("white_player", "black_player").alias("player_b")).agg(
         F.count(F.lit(1)).alias("games"), F.count_if(a_won).alias("a_wins"), F.count_if(b_won).alias("b_wins"),
         F.count_if(res == DRAW).alias("draws"), F.max("end_time_utc").alias("last_played"))
 

@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from rookline.plans.analytics import rating_trend
+from rookline.plans.analytics import head_to_head, rating_trend
 from rookline.plans.sessions import monthly_player_report, session_gap_distribution
 from tests.builders import epoch, game_payload, games_df, ts
 
@@ -46,3 +46,14 @@ def test_monthly_report_joins_results_and_time_online(spark):
                   for r in monthly_player_report(games, daily).collect())
     assert rows == [("alice", "2024-01-01", 1, 1, 0, 0, 0.0, 0), ("alice", "2024-02-01", 2, 0, 1, 1, 90.0, 2),
                     ("carol", "2024-03-01", 0, 0, 0, 0, 5.0, 1)]
+
+
+def test_head_to_head_needs_both_sides_and_allows_other_holders(spark):
+    def held(user, url, white, black, result="1-0"):
+        payload = game_payload(url, "blitz", "60", 1, {}, white=white, black=black, result=result)
+        return user, url, ts("2024-01-01 00:00:00"), ts("2024-01-01 00:00:00"), payload
+
+    rows = [held(user, "u1", "Bob", "alice") for user in ("alice", "bob", "carol")]
+    rows += [held(user, "u2", "alice", "stranger") for user in ("alice", "bob")]
+    rows += [held(user, "u3", "alice", "bob", "1/2-1/2") for user in ("alice", "bob")]
+    assert [tuple(r)[:6] for r in head_to_head(games_df(spark, rows)).collect()] == [("alice", "bob", 2, 0, 1, 1)]
