@@ -11,18 +11,21 @@ from pyspark.sql import functions as F
 def flag_extremes(df: DataFrame, by: list[str], value: str, first_name: str, last_name: str,
                   stats_from: DataFrame | None = None) -> DataFrame:
     """Flags for ``value`` equal to its per-key minimum and maximum (ties all true,
-    a NULL value gives NULL).
+    a NULL key or value gives NULL).
 
-    Computed as a grouped aggregate joined back rather than a window, so wide
-    rows are not sorted per key and partial aggregation absorbs a hot key.
+    The extremes are a grouped aggregate, so partial aggregation absorbs a hot
+    key.  They are joined back on key and value together: the wide rows of a
+    key with most of the table are dealt by value, over all tasks.
     ``stats_from`` may supply the same keys and values from a narrower source
     (for instance the raw table before an expensive projection)."""
     ext = (stats_from if stats_from is not None else df).groupBy(*by).agg(
         F.min(value).alias("__min"), F.max(value).alias("__max"))
-    joined = df.join(ext, on=by, how="left")
-    return (joined.withColumn(first_name, F.col(value) == F.col("__min"))
-            .withColumn(last_name, F.col(value) == F.col("__max"))
-            .drop("__min", "__max"))
+    ends = ext.select(*by, "__min", "__max", F.explode(F.array_distinct(F.array("__min", "__max"))).alias(value))
+    ends = ends.select(*by, value, (F.col(value) == F.col("__min")).alias(first_name),
+                       (F.col(value) == F.col("__max")).alias(last_name))
+    known = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in [*by, value]])
+    return df.join(ends, on=[*by, value], how="left").withColumns(
+        {name: F.when(known, F.coalesce(name, F.lit(False))) for name in (first_name, last_name)})
 
 
 def union_relations(relations: list[DataFrame], include: list[str] | None = None,

@@ -60,10 +60,7 @@ def compute_models(src_games: DataFrame, player_polls: DataFrame, archive_polls:
     m["player_snapshot"] = store("player_snapshot", player_snapshot(player_polls, src_games))
     m["player_current"] = store("player_current", player_current(m["player_snapshot"]))
     m["player_logins"] = store("player_logins", player_logins(m["player_snapshot"]))
-    names = typed.where(F.col("time_class") == "daily").select(
-        F.col("id").alias("game_id"), "white_username", "black_username")
-    daily_named = m["daily_game_moves"].join(names, on="game_id", how="inner")
-    m["game_activity"] = store("game_activity", game_activity(typed, daily_named))
+    m["game_activity"] = store("game_activity", game_activity(typed))
     m["online_sessions"] = store("online_sessions", online_sessions(m["player_logins"], m["game_activity"]))
     m["game_archives"] = store("game_archives", game_archives(archive_polls))
     return m

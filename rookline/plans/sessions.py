@@ -11,38 +11,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rookline.functions.scalars import SECONDS, seconds_between
-from rookline.operators.relational import union_distinct, union_relations
+from rookline.functions.scalars import SECONDS, seconds_between, surrogate_key
+from rookline.operators.relational import union_relations
 from rookline.operators.temporal import running_aggregate, sessionize, split_at_boundaries, with_bucket
 from rookline.plans.analytics import with_side
-from rookline.plans.games import DAILY_GAME_MOVES_SQL, TYPED_GAMES_SQL, daily_rounds, typed_games
+from rookline.plans.games import DAILY_GAME_MOVES_SQL, TYPED_GAMES_SQL, game_times, with_daily_rounds
 from rookline.plans.players import PLAYER_LOGINS_SQL, player_logins, player_snapshot
 from rookline.sources.tables import read_table
 
 ACTIVITY = ["id", "username", "start_dt", "end_dt"]
 
 
-def game_activity(typed: DataFrame, daily: DataFrame, ignore_case: bool = False,
-                  drop_terminal: bool = False) -> DataFrame:
-    """Distinct activity rows from games.
+def game_activity(games: DataFrame, ignore_case: bool = False, drop_terminal: bool = False) -> DataFrame:
+    """Distinct activity rows from games (``typed_games`` or ``game_times``).
 
-    ``daily`` is ``daily_rounds`` output: it still carries the game's header
-    names, so the colour match needs no join back to the games.  The match is
-    exact (case-sensitive) unless ``ignore_case``; the placeholder 'TERMINAL'
-    final Black move counts as activity unless ``drop_terminal``."""
-    def same(a, b):
-        return F.lower(F.col(a)) == F.lower(F.col(b)) if ignore_case else F.col(a) == F.col(b)
+    A live game gives its interval, a daily game a point for each move of the
+    tracked player: all from one pass over the games.  Names match exactly
+    (case-sensitive) unless ``ignore_case``; the placeholder 'TERMINAL' final
+    Black move counts as activity unless ``drop_terminal``."""
+    def plays(side):
+        return F.lower(side) == F.lower("username") if ignore_case else F.col(side) == F.col("username")
 
-    live = typed.where((F.col("time_class") != "daily") & F.col("start_dt").isNotNull()
-                       & F.col("end_dt").isNotNull()).select(*ACTIVITY)
-    white = daily.where(same("white_username", "username") & F.col("round_start_dt").isNotNull()).select(
-        "id", "username", F.col("round_start_dt").alias("start_dt"), F.col("round_start_dt").alias("end_dt"))
-    black_ok = F.col("black_move") != "TERMINATION"
-    if drop_terminal:
-        black_ok = black_ok & (F.col("black_move") != "TERMINAL")
-    black = daily.where(same("black_username", "username") & black_ok & F.col("round_end_dt").isNotNull()).select(
-        "id", "username", F.col("round_end_dt").alias("start_dt"), F.col("round_end_dt").alias("end_dt"))
-    return union_distinct(live, white, black)
+    def row(key, start, end):
+        return F.struct(key.alias("id"), start.alias("start_dt"), end.alias("end_dt"))
+
+    def moves(mine, time):
+        points = F.filter("rounds", lambda r: mine(r) & r[time].isNotNull())
+        return F.transform(points, lambda r: row(surrogate_key("id", r["round"]), r[time], r[time]))
+
+    def black(r):
+        real = r["black_move"] != "TERMINATION"
+        return plays("black_username") & (real & (r["black_move"] != "TERMINAL") if drop_terminal else real)
+
+    whole = F.when((F.col("time_class") != "daily") & F.col("start_dt").isNotNull() & F.col("end_dt").isNotNull(),
+                   F.array(row(F.col("id"), F.col("start_dt"), F.col("end_dt"))))
+    games = with_daily_rounds(games.select("id", "username", "time_class", "time_control_seconds", "start_dt", "end_dt",
+                                           "white_username", "black_username", "moves"))
+    kinds = F.array(whole, moves(lambda r: plays("white_username"), "round_start_dt"), moves(black, "round_end_dt"))
+    return games.select("username", F.inline(F.flatten(F.array_compact(kinds)))).select(*ACTIVITY).distinct()
 
 
 def online_sessions(logins: DataFrame, activity: DataFrame, merge_overlaps: bool = False,
@@ -330,15 +336,10 @@ group by s.username, s.session_id
 
 # Jobs over a data folder.
 
-def _typed_and_daily(spark, data_dir):
-    typed = typed_games(read_table(spark, data_dir, "src_games"))
-    return typed, daily_rounds(typed)
-
-
 def game_activity_job(spark: SparkSession, data_dir: str, ignore_case: bool = False,
                       drop_terminal: bool = False) -> DataFrame:
-    typed, daily = _typed_and_daily(spark, data_dir)
-    return game_activity(typed, daily, ignore_case=ignore_case, drop_terminal=drop_terminal)
+    games = game_times(read_table(spark, data_dir, "src_games"))
+    return game_activity(games, ignore_case=ignore_case, drop_terminal=drop_terminal)
 
 
 def game_activity_ignore_case_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,9 +353,7 @@ def game_activity_drop_terminal_job(spark: SparkSession, data_dir: str) -> DataF
 def sessions_from(spark: SparkSession, data_dir: str, merge_overlaps: bool = False, pad_seconds: int = 60) -> DataFrame:
     src_games = read_table(spark, data_dir, "src_games")
     logins = player_logins(player_snapshot(read_table(spark, data_dir, "player_polls"), src_games))
-    typed = typed_games(src_games)
-    activity = game_activity(typed, daily_rounds(typed))
-    return online_sessions(logins, activity, merge_overlaps=merge_overlaps, pad_seconds=pad_seconds)
+    return online_sessions(logins, game_activity(game_times(src_games)), merge_overlaps=merge_overlaps, pad_seconds=pad_seconds)
 
 
 def online_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,7 +385,7 @@ def concurrent_players_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_games_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_games(sessions_from(spark, data_dir), typed_games(read_table(spark, data_dir, "src_games")))
+    return session_games(sessions_from(spark, data_dir), game_times(read_table(spark, data_dir, "src_games")))
 
 
 def session_length_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,6 +103,13 @@ GAME_PAYLOAD = T.StructType([
     ])),
 ])
 
+# The part of a game's JSON that tells who played when.
+GAME_TIMES_PAYLOAD = T.StructType([
+    *_struct("uuid", "time_class", "time_control"), T.StructField("start_time", T.VariantType()),
+    T.StructField("parsed_pgn", T.StructType([
+        T.StructField("headers", _struct("White", "Black", "StartTime")), T.StructField("moves", S)])),
+])
+
 # Profile JSON of a get_player poll.
 PLAYER_PAYLOAD = _struct("player_id", "@id", "url", "name", "username", "title",
                          "followers", "country", "last_online", "joined", "status",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rookline.plans.games import daily_rounds, typed_games
+from rookline.plans.games import game_times
 from rookline.plans.players import player_logins, player_snapshot
 from rookline.plans.sessions import game_activity, online_sessions
 from rookline.sources.schemas import GAMES, POLL_LOG
@@ -28,9 +28,8 @@ SESSION_COLUMNS = ["id", "username", "session_id", "session_start_dt", "session_
 
 
 def sessions_for(player_polls: DataFrame, src_games: DataFrame) -> DataFrame:
-    typed = typed_games(src_games)
     logins = player_logins(player_snapshot(player_polls, src_games))
-    return online_sessions(logins, game_activity(typed, daily_rounds(typed)))
+    return online_sessions(logins, game_activity(game_times(src_games)))
 
 
 def sessions_batch(state_dir: str, sessions_root: str, buckets: int, batch: DataFrame, batch_id: int) -> None:

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from rookline.plans.games import daily_moves, daily_rounds, game_moves, live_moves, typed_games
+from rookline.plans.games import daily_moves, game_moves, live_moves, typed_games
 from rookline.plans.players import game_archives, player_current, player_logins, player_snapshot
 from rookline.plans.sessions import game_activity, online_sessions
 from tests.builders import (DAILY_URL, LIVE_URL, daily_game_row, epoch, game_payload, games_df, live_game_row, polls_df,
@@ -102,9 +102,9 @@ def test_daily_game_rounds_and_activity(spark):
     assert (out[2].white_remaining_seconds, out[2].black_remaining_seconds) == (D(84600), D(86400))
     assert (out[2].black_clock, out[2].black_move) == ("0:00:00.0", "TERMINAL")
     assert out[1].black_clock == "2:00:00"
-    acts = sorted(r.start_dt for r in game_activity(typed, daily_rounds(typed)).collect())
+    acts = sorted(r.start_dt for r in game_activity(typed).collect())
     assert acts == [ts("2024-03-05 11:30:00"), ts("2024-03-05 12:00:00")]
-    dropped = game_activity(typed, daily_rounds(typed), drop_terminal=True).collect()
+    dropped = game_activity(typed, drop_terminal=True).collect()
     assert [r.start_dt for r in dropped] == [ts("2024-03-05 11:30:00")]
 
 
@@ -154,7 +154,7 @@ def test_sessions_from_worked_example(spark):
     games = games_df(spark, [live_game_row(), daily_game_row()])
     typed = typed_games(games)
     logins = player_logins(player_snapshot(snapshot_polls(spark), games))
-    sessions = online_sessions(logins, game_activity(typed, daily_rounds(typed)))
+    sessions = online_sessions(logins, game_activity(typed))
     got = sorted((r.session_id, r.session_start_dt, r.session_end_dt, r.session_duration_seconds)
                  for r in sessions.collect())
     assert got == [
@@ -198,8 +198,8 @@ def test_colour_match_is_exact_unless_ignore_case(spark):
                            white="carol", black="Alice", start_time=epoch("2024-03-01 08:00:00"))
     typed = typed_games(games_df(spark, [("alice", DAILY_URL, ts("2024-03-05 12:00:00"),
                                           ts("2024-03-05 12:30:00"), payload)]))
-    exact = game_activity(typed, daily_rounds(typed)).collect()
-    loose = game_activity(typed, daily_rounds(typed), ignore_case=True).collect()
+    exact = game_activity(typed).collect()
+    loose = game_activity(typed, ignore_case=True).collect()
     assert exact == [] and len(loose) == 2
 
 

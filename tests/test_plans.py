@@ -52,3 +52,9 @@ def test_snapshot_scan_reads_only_needed_columns(spark, data_root):
 def test_skip_errors_pushes_the_filter_into_the_scan(spark, data_root):
     text = plan_text(players.player_snapshot_skip_errors_job(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(payload)]" in text
+
+
+def test_activity_reads_each_payload_once(spark, data_root):
+    text = plan_text(sessions.game_activity_job(spark, os.path.join(data_root, "sf0.001")))
+    assert len([s for s in re.findall(r"ReadSchema: (struct<.*>)", text) if "payload" in s]) == 1
+    assert "Join" not in text
