@@ -58,6 +58,12 @@ def online_sessions(logins: DataFrame, activity: DataFrame, merge_overlaps: bool
     return sessionize(rows, gap_seconds=gap_seconds, pad_seconds=pad_seconds, merge_overlaps=merge_overlaps)
 
 
+def landed_sessions(src_games: DataFrame, player_polls: DataFrame, **options) -> DataFrame:
+    """Sessions straight from the landing tables; ``options`` are those of ``online_sessions``."""
+    logins = player_logins(player_snapshot(player_polls, src_games))
+    return online_sessions(logins, game_activity(game_times(src_games)), **options)
+
+
 def daily_online_time(sessions: DataFrame) -> DataFrame:
     """Online seconds per player and UTC day, sessions cut at midnight."""
     pieces = split_at_boundaries(sessions, "session_start_dt", "session_end_dt", "day")
@@ -351,9 +357,8 @@ def game_activity_drop_terminal_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def sessions_from(spark: SparkSession, data_dir: str, merge_overlaps: bool = False, pad_seconds: int = 60) -> DataFrame:
-    src_games = read_table(spark, data_dir, "src_games")
-    logins = player_logins(player_snapshot(read_table(spark, data_dir, "player_polls"), src_games))
-    return online_sessions(logins, game_activity(game_times(src_games)), merge_overlaps=merge_overlaps, pad_seconds=pad_seconds)
+    return landed_sessions(read_table(spark, data_dir, "src_games"), read_table(spark, data_dir, "player_polls"),
+                           merge_overlaps=merge_overlaps, pad_seconds=pad_seconds)
 
 
 def online_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:

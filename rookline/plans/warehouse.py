@@ -14,9 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookline.operators.relational import upsert
 from rookline.plans.build import BUILDS, MODELS, build_models, row_counts
 from rookline.plans.ingest import (IngestResult, capture_polls, game_landing_rows, ingest_games, ingest_summary,
                                    new_games_feed, poll_run_report)
+from rookline.plans.revisions import GAME_KEY, game_changes, session_revisions
+from rookline.plans.sessions import landed_sessions
 from rookline.session import new_work_dir
 from rookline.sources.schemas import FEED_KEYS, GAMES, POLL_LOG, POLL_METHODS
 from rookline.sources.tables import StoredTable, materialize, read_table
@@ -108,6 +111,20 @@ class Warehouse:
             F.struct(*(f"new.{c}" for c in values)).eqNullSafe(F.struct(*(f"old.{c}" for c in values)))]
         return not new.join(old, on=same, how="left_anti").isEmpty()
 
+    def reconcile(self, roster: DataFrame, game_responses: DataFrame, landed: DataFrame | None = None) -> DataFrame:
+        """Add late games and take over later changes, whatever the marks say; write the landed table back.
+
+        Returns all landed games, each with its ``change``: 'added', 'replaced' or 'kept'.  If nothing changed, the table
+        stays as it is.  ``landed`` stands in for the stored games of before."""
+        games = self.landing["games"]
+        before = games.read() if landed is None else landed
+        changes = materialize(game_changes(before, roster, game_responses), new_work_dir(self.spark, "changed-games"))
+        if landed is None and changes.isEmpty():
+            return before.withColumn("change", F.lit("kept"))
+        after = games.replace(upsert(before, changes, GAME_KEY, ["ingested_at_utc"]))
+        return after.join(changes.select(*GAME_KEY, "change"), on=GAME_KEY, how="left").select(
+            *GAMES.fieldNames(), F.coalesce("change", F.lit("kept")).alias("change"))
+
     def build(self, strict: bool = False) -> dict[str, DataFrame]:
         """The ten models of the landing area as it stands, built and checked unless they have been already."""
         sources = [self.landing[name] for name in ("games", "player", "archives")]
@@ -193,6 +210,27 @@ def replay_landing_job(spark: SparkSession, data_dir: str, root: str | None = No
     return replay_landing(_opened(spark, root), *_read(spark, data_dir, "roster", "poll_responses", "game_responses"))
 
 
+def reconcile_landed_games_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The landed games, brought up to date with all saved responses and written back."""
+    roster, landed, responses = _read(spark, data_dir, "roster", "src_games", "game_responses")
+    return _opened(spark, root).reconcile(roster, responses, landed)
+
+
+def session_revisions_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """What landing the saved polls and games does to the online sessions."""
+    warehouse = _opened(spark, root)
+    warehouse.take_over(*_read(spark, data_dir, "src_games", "player_polls", "archive_polls", "feed_keys"))
+    roster, polls, responses = _read(spark, data_dir, "roster", "poll_responses", "game_responses")
+
+    def sessions():
+        return landed_sessions(warehouse.landing["games"].read(), warehouse.landing["player"].read())
+
+    before = sessions()
+    warehouse.capture(roster, polls)
+    warehouse.ingest(roster, responses)
+    return session_revisions(before, sessions())
+
+
 def ingest_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every game in the saved responses."""
     roster, landed, responses = _read(spark, data_dir, "roster", "src_games", "game_responses")

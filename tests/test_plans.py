@@ -8,10 +8,10 @@ import re
 
 import pytest
 
-from rookline.plans import analytics, audits, games, ingest, players, sessions
+from rookline.plans import analytics, audits, games, ingest, players, sessions, standings
 
 JOBS = [(f"{m.__name__.rsplit('.', 1)[-1]}.{name}", fn)
-        for m in (games, players, sessions, ingest, analytics, audits)
+        for m in (games, players, sessions, ingest, analytics, audits, standings)
         for name, fn in inspect.getmembers(m, inspect.isfunction)
         if name.endswith("_job") and fn.__module__ == m.__name__ and name != "ingest_games_job"]
 BANNED = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
