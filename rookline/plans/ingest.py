@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from rookline.functions.scalars import blank_to_null, from_epoch, is_json_number, iso_utc, variant_seconds
 from rookline.operators.relational import upsert
-from rookline.session import checkpoint_root
+from rookline.session import new_work_dir
 from rookline.sources.schemas import GAME_RESPONSE_BODY, GAMES, POLL_METHODS
-from rookline.sources.tables import read_table
+from rookline.sources.tables import materialize, read_table
 
 PLATFORMS = ("chesscom", "lichess")
 FEED_PREFIX = "chesscom_games"
@@ -264,7 +264,7 @@ def ingest_games(src_games: DataFrame, game_responses: DataFrame, roster: DataFr
     other column of an existing key; within a response the later listing wins.
     Responses with no body or a transport error add nothing.
     """
-    checkpoint_root(src_games.sparkSession)
+    spark = src_games.sparkSession
     names = roster_names(roster)
     if usernames is not None and len(usernames) > 0:
         names = names.where(F.col("username").isin(list(usernames)))
@@ -274,16 +274,18 @@ def ingest_games(src_games: DataFrame, game_responses: DataFrame, roster: DataFr
     response = ["username", "fetched_at", "__body"]
     rounds = _numbered_responses(responses.select(*response))
     listed = listed_games(responses.dropDuplicates(response).join(rounds, on=response, how="inner"))
-    cand = (listed.where(F.col("game_url").isNotNull() & (F.col("game_url") != ""))
-            .join(names, on="username", how="left")
-            .select("username", "player_name", "game_url", "end_time_utc",
-                    F.col("fetched_at").alias("ingested_at_utc"), "fetched_at", "payload",
-                    "__round", "month_pos", "game_pos")
-            .checkpoint())
+    # Both tables are stored, so that bodies are parsed once and Spark knows their real sizes.  From a mere estimate it
+    # would take the listed games, payloads and all, for small enough to collect and send to every executor.
+    cand = materialize(listed.where(F.col("game_url").isNotNull() & (F.col("game_url") != ""))
+                       .join(names, on="username", how="left")
+                       .select("username", "player_name", "game_url", "end_time_utc",
+                               F.col("fetched_at").alias("ingested_at_utc"), "fetched_at", "payload",
+                               "__round", "month_pos", "game_pos"), new_work_dir(spark, "listed-games"))
     landed = src_games.select("username", "game_url", "end_time_utc").join(
         cand.select("username").distinct(), on="username", how="left_semi")
-    marks = response_marks(landed, cand.select("username", "game_url", "end_time_utc", "fetched_at", "__round",
-                                               "month_pos", "game_pos"))
+    marks = materialize(response_marks(landed, cand.select(
+        "username", "game_url", "end_time_utc", "fetched_at", "__round", "month_pos", "game_pos")),
+        new_work_dir(spark, "response-marks"))
     submitted = (cand.join(marks, on=["username", "__round"], how="inner")
                  .where(passes_mark(F.col("end_time_utc"), F.col("fetched_at"), F.col("__mark"))).drop("__mark"))
     upserted = _latest_per_key(submitted)

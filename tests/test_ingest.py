@@ -208,3 +208,20 @@ def test_ingest_summary_counts(spark):
     # Three roster players; two alice responses list games, of which the first submits 'new' twice and the repeat finds
     # it landed; one fetch failed.
     assert tuple(r) == (3, 2, 2, 1)
+
+
+def test_ingest_never_collects_listed_games_to_join_marks(spark):
+    """Payloads of one response outgrow the row that lists them, so only stored sizes tell that they are large."""
+    end = epoch("2024-06-01 12:00:00")
+    noise = random.Random(1)
+    games = [game(f"u{i}", end + i, note=f"{noise.getrandbits(4000):x}") for i in range(200)]
+    resp = game_responses_df(spark, [("alice", ts("2024-06-30 00:00:00"), months_body({"2024/06": games}), None)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        submitted = ingest_games(games_df(spark, []), resp, roster_df(spark, [("alice", None, None)])).submitted
+        plan = submitted._jdf.queryExecution().executedPlan().toString()
+        assert "BuildRight" in plan and "BuildLeft" not in plan
+        assert submitted.count() == 200
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
