@@ -100,7 +100,8 @@ def capture_polls(roster: DataFrame, poll_responses: DataFrame, buckets: int = 6
             .agg(F.max(F.struct("body", "transport_error")).alias("r")))
     runs = poll_responses.select("method", "fetched_at").distinct()
     grid = run_grid(runs, players, buckets)
-    joined = grid.join(best, on=["method", "fetched_at", "username"], how="left")
+    # Bodies are packed tightly when stored, so Spark would send far more of them to every executor than it expects.
+    joined = grid.join(best.hint("merge"), on=["method", "fetched_at", "username"], how="left")
     payload, error = _classify(F.col("r.body"), F.col("r.transport_error"))
     return joined.select("method", "username", F.col("fetched_at").alias("ingested_at_utc"),
                          payload.alias("payload"), error.alias("error"))

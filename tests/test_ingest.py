@@ -42,6 +42,12 @@ def test_capture_classifies_responses(spark):
                    "c": ('{"message": "ok"}', None), "d": (None, "timeout after 30s"), "e": (None, None)}
 
 
+def test_capture_never_collects_response_bodies(spark):
+    responses = poll_responses_df(spark, [("get_player", "a", ts("2024-06-27 00:35:00"), '{"x": 1}', None)])
+    plan = capture_polls(roster_df(spark, [("a", None, None)]), responses)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftOuter" in plan and not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftOuter" in line]
+
+
 def game(url, end, **kw):
     return {"url": url, "end_time": end, "time_class": "blitz", **kw}
 
