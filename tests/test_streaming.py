@@ -132,3 +132,17 @@ def test_sessions_batch_reads_and_rewrites_its_own_buckets_only(spark, tmp_path)
     write_file(polls_df(spark, late), pdir)
     assert online_sessions_stream(spark, pdir, gdir, str(work), buckets=64).count() == before + 1
     assert files("sessions") == others
+
+
+def test_ingest_stream_writes_new_rows_only(spark, tmp_path):
+    base = games_df(spark, [("alice", f"old{i}", ts("2024-06-01 12:00:00"), ts("2024-06-01 13:00:00"), "{}")
+                            for i in range(20)])
+    landed = str(tmp_path / "landed")
+    init_landed(base, landed, 4)
+    before = {p for p in (tmp_path / "landed").rglob("*.parquet") if p.is_file()}
+    batch = spark.createDataFrame(responses(spark)[:1], GAME_RESPONSES)
+    ingest_batch(roster_df(spark, [("alice", None, None)]), landed, str(tmp_path / "stage"), 4, batch, 0)
+    after = {p for p in (tmp_path / "landed").rglob("*.parquet") if p.is_file()}
+    assert before < after
+    assert spark.read.parquet(*map(str, after - before)).count() == 2
+    assert read_landed(spark, landed).count() == 22
