@@ -1,5 +1,6 @@
 """Streaming jobs: a stop and restart from the checkpoint equals the batch job (made-up data)."""
 
+import json
 import os
 
 from rookline.plans.ingest import capture_polls, ingest_games, new_games_feed
@@ -8,6 +9,7 @@ from rookline.streaming.capture import capture_polls_stream
 from rookline.streaming.common import player_bucket
 from rookline.streaming.feed import new_games_feed_stream
 from rookline.streaming.ingest import ingest_batch, ingest_games_stream, init_landed, read_landed
+from rookline.streaming.refresh import read_model, refresh_touched_players
 from rookline.streaming.sessions import online_sessions_stream, sessions_for
 from tests.builders import (daily_game_row, epoch, games_df, live_game_row, months_body, polls_df, roster_df, ts)
 
@@ -146,3 +148,19 @@ def test_ingest_stream_writes_new_rows_only(spark, tmp_path):
     assert before < after
     assert spark.read.parquet(*map(str, after - before)).count() == 2
     assert read_landed(spark, landed).count() == 22
+
+
+def test_refresh_recomputes_touched_players_only(spark, tmp_path):
+    row = live_game_row()
+    base = games_df(spark, [row, ("zoe", *row[1:])])
+    roster = roster_df(spark, [("alice", None, None), ("zoe", None, None)])
+    end = epoch("2024-03-04 00:00:10")
+    body = months_body({"2024/03": [{**json.loads(row[4]), "url": "https://example.test/game/9", "end_time": end}]})
+    src, work = str(tmp_path / "responses"), tmp_path / "job"
+    write_file(spark.createDataFrame([("alice", ts("2024-03-05 00:00:00"), body, None)], GAME_RESPONSES), src)
+    polls = polls_df(spark, [("zoe", ts("2024-03-01 12:00:00"), '{"last_online": 1}', None)])
+    counts = refresh_touched_players(spark, src, roster, base, polls, polls.limit(0), str(work), buckets=1)
+    assert {r.model: r.row_count for r in counts.collect()}["typed_games"] == 3
+    refreshed = spark.read.parquet(str(work / "models" / "typed_games")).where("batch_id = 0")
+    assert sorted(r.username for r in refreshed.collect()) == ["alice", "alice"]
+    assert read_model(spark, str(work / "models"), "typed_games").count() == 3
