@@ -8,6 +8,7 @@ tokens alone, so all pairs of a batch are tested together, and only words with a
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
 import os
 import re
@@ -16,14 +17,18 @@ from collections.abc import Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookline.llm.tables import read_table
 
-#: Encoded words that a Python worker remembers at most.
-REMEMBERED = 400_000
+#: Encoded words that a Python worker remembers at most, and the characters in them.
+REMEMBERED, REMEMBERED_CHARACTERS = 250_000, 1 << 21
+#: Texts and token lists are converted in parts of about this many bytes, so that a worker never holds a whole batch as
+#: Python objects; a longer one is a part of its own.
+PART_BYTES = 1 << 20
 
 #: How byte-level vocabularies cut a text into words.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -90,6 +95,7 @@ class BytePairs:
         self.longest.make_automaton()
         self.single = {c: vocabulary[c] for c in characters if c in vocabulary}
         self.known: dict[str, bytes] = {}
+        self.known_characters = 0
 
     def joined(self, left: np.ndarray, right: np.ndarray, until: np.ndarray | int = NEVER) -> np.ndarray:
         """Whether merging the bytes of both tokens joins something across their border before the time `until`.
@@ -176,11 +182,14 @@ class BytePairs:
             chunks = [[[p] if p in self.special else CHUNK.findall(p) for p in ps] for ps in parts]
             used = {c for ps in chunks for p in ps for c in p}.difference(self.special)
             new = used - self.known.keys()
-            if len(self.known) + len(new) > REMEMBERED:
+            if (len(self.known) + len(new) > REMEMBERED
+                    or self.known_characters + sum(map(len, new)) > REMEMBERED_CHARACTERS):
                 self.known.clear()
+                self.known_characters = 0
                 new = used
             if new:
                 self.learn(new)
+                self.known_characters += sum(map(len, new))
             special = {t: np.array([i], "<u4").tobytes() for t, i in self.special.items()}
             for ps in chunks:
                 out.append(b"".join(special.get(p[0]) or b"".join(map(self.known.__getitem__, p)) for p in ps if p))
@@ -207,12 +216,22 @@ def _share(spark: SparkSession, tokenizer_file: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about PART_BYTES in the first column each."""
+    bounds = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(batch[0]), 0).to_numpy(zero_copy_only=False).astype(np.int64)))
+    start = 0
+    while start < len(batch):
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + PART_BYTES, "right")) - 1)
+        yield batch.slice(start, end - start)
+        start = end
+
+
 def _replaced(docs: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
     """docs with the column `source` turned into `target` by a function of lists."""
     docs = docs.select(source, *(c for c in docs.columns if c not in (source, target)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in itertools.chain.from_iterable(map(_parts, batches)):
             new = pa.array(convert(batch[0].to_pylist()), pa.binary() if kind == "binary" else pa.string())
             yield pa.RecordBatch.from_arrays([new, *batch.columns[1:]], [target, *batch.schema.names[1:]])
 

@@ -84,3 +84,12 @@ def test_one_document_is_read_alone_and_damage_is_found(tmp_path):
 def test_object_storage_goes_by_sparks_name_too():
     storage, name = token_files._storage("s3a://some-bucket/tokens/part-0.zst?region=us-east-1")
     assert storage.type_name == "s3" and name == "some-bucket/tokens/part-0.zst"
+
+
+def test_remembered_words_are_bounded_by_their_characters(tokenizers_dir, monkeypatch):
+    with open(os.path.join(tokenizers_dir, "byte_bpe_50k.json"), encoding="utf-8") as f:
+        pairs = bpe.BytePairs(f.read())
+    monkeypatch.setattr(bpe, "REMEMBERED_CHARACTERS", 300, raising=False)
+    for letter in "abcdef":
+        pairs.encode([letter * 200])
+        assert sum(map(len, pairs.known)) <= 300
