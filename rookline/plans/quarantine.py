@@ -18,7 +18,7 @@ from rookline.plans.build import build_models
 from rookline.session import new_work_dir
 from rookline.sources.tables import materialize, read_table
 
-PARSED = "__parsed"
+PARSED, ROUNDS, CLOCKS = "__parsed", "__rounds", "__clocks"
 
 
 def _text(value: Column, pattern: str) -> Column:
@@ -62,7 +62,7 @@ RULES = {
         "WhiteElo": ("$.parsed_pgn.headers.WhiteElo", _whole_number),
         "BlackElo": ("$.parsed_pgn.headers.BlackElo", _whole_number),
         "StartTime": ("$.parsed_pgn.headers.StartTime", _time_of_day),
-        "moves": ("$.parsed_pgn.moves", lambda value: _rounds(value).isNotNull())},
+        "moves": ("$.parsed_pgn.moves", lambda _: F.col(ROUNDS).isNotNull())},
     "player": {
         "followers": ("$.followers", _whole_number), "joined": ("$.joined", _whole_number),
         "last_online": ("$.last_online", _whole_number),
@@ -75,28 +75,33 @@ def _given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def _clocks() -> tuple[Column, Column]:
-    """Whether a game has clocks, and whether one of them is no clock text."""
-    rounds = F.map_values(_rounds(F.try_variant_get(PARSED, "$.parsed_pgn.moves", "variant")))
-    clocks = F.filter(F.flatten(F.transform(rounds, lambda r: F.array(
+def _fence(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column behind a one-row generator, so that whatever reads it does not work it out again."""
+    return rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+
+
+def _with_clocks(parsed: DataFrame) -> DataFrame:
+    """Add a game's rounds, and for each of its clocks whether it is a clock text."""
+    parsed = _fence(parsed, ROUNDS, _rounds(F.try_variant_get(PARSED, "$.parsed_pgn.moves", "variant")))
+    clocks = F.filter(F.flatten(F.transform(F.map_values(ROUNDS), lambda r: F.array(
         F.try_variant_get(r, "$.white.clock", "variant"), F.try_variant_get(r, "$.black.clock", "variant")))), _given)
-    return F.size(clocks) > 0, F.exists(clocks, lambda c: ~_text(c, r"^\d+:[0-5]\d:[0-5]\d(\.\d+)?\z"))
+    return _fence(parsed, CLOCKS, F.transform(clocks, lambda c: _text(c, r"^\d+:[0-5]\d:[0-5]\d(\.\d+)?\z")))
 
 
 def judge_rows(rows: DataFrame, log: str) -> DataFrame:
     """Landed rows with ``present_fields`` and ``bad_fields``, the names of typed fields given and of those ill-typed.
 
     A missing or null value is never bad.  Fields inside a bad one count as missing."""
-    # A one-row generator keeps filters from parsing the payload a second time.
-    parsed = rows.select("*", F.inline(F.array(F.struct(F.try_parse_json("payload").alias(PARSED)))))
+    parsed = _fence(rows, PARSED, F.try_parse_json("payload"))
+    if log == "games":
+        parsed = _with_clocks(parsed)
     is_object = F.col(PARSED).isNotNull() & F.col("payload").rlike(r"^\s*\{")
     judged = {"payload": (F.col("payload").isNotNull(), ~is_object)}
     for name, (path, rule) in RULES[log].items():
         value = F.try_variant_get(PARSED, path, "variant")
         judged[name] = (is_object & _given(value), ~F.coalesce(rule(value), F.lit(False)))
     if log == "games":
-        present, bad = _clocks()
-        judged["clock"] = (is_object & present, bad)
+        judged["clock"] = (is_object & (F.size(CLOCKS) > 0), F.exists(CLOCKS, lambda is_clock: ~is_clock))
 
     def names(conditions):
         return F.array_compact(F.array(*(F.when(c, F.lit(name)) for name, c in conditions.items())))
@@ -122,11 +127,11 @@ def build_without_bad_rows(src_games: DataFrame, player_polls: DataFrame, archiv
     The others are stored under ``quarantine`` in ``out_root``, one table for each log, with their ``bad_fields``."""
     good, reports = [], []
     for log, rows in zip(RULES, (src_games, player_polls, archive_polls)):
-        judged = judge_rows(rows, log)
-        bad = materialize(judged.where(F.size("bad_fields") > 0).drop("present_fields"),
-                          os.path.join(out_root, "quarantine", log))
-        # A log without bad rows is read as it is, without judging its rows for every model again.
-        good.append(rows if bad.isEmpty() else judged.where(F.size("bad_fields") == 0).select(*rows.columns))
+        # Stored once, so that rows are not judged again for the quarantine, for the report and for every model.
+        judged = materialize(judge_rows(rows, log), new_work_dir(rows.sparkSession, f"judged-{log}"))
+        materialize(judged.where(F.size("bad_fields") > 0).drop("present_fields"),
+                    os.path.join(out_root, "quarantine", log))
+        good.append(judged.where(F.size("bad_fields") == 0).select(*rows.columns))
         reports.append(field_report(judged, log))
     return build_models(*good, out_root=out_root), reduce(DataFrame.unionByName, reports)
 
