@@ -1,8 +1,9 @@
 """Online sessions kept current as profile polls and landed games stream in.
 
 Both landing streams are read as one union, so each micro-batch sees the
-polls and games that arrived together.  The batch stages its rows, then
-recomputes the sessions of every player-bucket it touched from everything
+polls and games that arrived together.  The batch stages its polls and, of
+its games, the end times and the activity, so each game is parsed once.  Then
+it recomputes the sessions of every player-bucket it touched from everything
 staged so far and replaces those partitions.  No watermark is used: a late
 row that precedes earlier sessions renumbers that player's later sessions.
 """
@@ -13,7 +14,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rookline.plans.games import game_times
 from rookline.plans.players import player_logins, player_snapshot
@@ -34,16 +34,20 @@ def sessions_for(player_polls: DataFrame, src_games: DataFrame) -> DataFrame:
 
 def sessions_batch(state_dir: str, sessions_root: str, buckets: int, batch: DataFrame, batch_id: int) -> None:
     spark = batch.sparkSession
-    batch = batch.withColumn(BUCKET, player_bucket("username", buckets))
-    touched = parts_of(batch, BUCKET)
+    touched = parts_of(batch, player_bucket("username", buckets))
 
-    def all_rows_of_touched(source, schema):
-        root = os.path.join(state_dir, source)
-        stage_batch(batch.where(F.col("__source") == source).select(*schema.fieldNames(), BUCKET), root, batch_id, BUCKET)
-        staged = read_staged(spark, root, T.StructType([*schema.fields, T.StructField(BUCKET, T.IntegerType())]))
-        return staged.where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    def all_rows_of_touched(name, rows):
+        root = os.path.join(state_dir, name)
+        rows = rows.withColumn(BUCKET, player_bucket("username", buckets))
+        stage_batch(rows, root, batch_id, BUCKET)
+        return read_staged(spark, root, rows.schema).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
 
-    fresh = sessions_for(all_rows_of_touched("polls", POLL_LOG), all_rows_of_touched("games", GAMES)).withColumn(BUCKET, player_bucket("username", buckets))
+    games = batch.where(F.col("__source") == "games").select(*GAMES.fieldNames())
+    polls = all_rows_of_touched("polls", batch.where(F.col("__source") == "polls").select(*POLL_LOG.fieldNames()))
+    ends = all_rows_of_touched("game_ends", games.select("username", "end_time_utc"))
+    activity = all_rows_of_touched("activity", game_activity(game_times(games))).distinct()
+    fresh = online_sessions(player_logins(player_snapshot(polls, ends)), activity).withColumn(
+        BUCKET, player_bucket("username", buckets))
     # The sessions table is an output only (recomputed from the staged rows),
     # so its touched bucket partitions are replaced directly.
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(sessions_root)
@@ -57,6 +61,8 @@ def online_sessions_stream(spark: SparkSession, polls_dir: str, games_dir: str,
     both = polls.unionByName(games, allowMissingColumns=True)
     sessions_root = os.path.join(work_dir, "sessions")
     state = os.path.join(work_dir, "state")
+    if table_exists(spark, os.path.join(state, "games")):
+        raise RuntimeError(f"{work_dir} holds whole games staged by an older version; start with a new folder")
     writer = both.writeStream.foreachBatch(lambda df, bid: sessions_batch(state, sessions_root, buckets, df, bid))
     run_until_done(writer, os.path.join(work_dir, "checkpoint"))
     schema = ("id string, username string, session_id string, session_start_dt timestamp, "

@@ -5,6 +5,7 @@ import os
 
 from rookline.plans.ingest import capture_polls, ingest_games, new_games_feed
 from rookline.sources.schemas import FEED_KEYS, GAME_RESPONSES, POLL_RESPONSES
+from rookline.streaming import sessions
 from rookline.streaming.capture import capture_polls_stream
 from rookline.streaming.common import player_bucket
 from rookline.streaming.feed import new_games_feed_stream
@@ -136,6 +137,17 @@ def test_sessions_batch_reads_and_rewrites_its_own_buckets_only(spark, tmp_path)
     assert files("sessions") == others
 
 
+def test_sessions_stream_parses_each_game_once(spark, tmp_path, monkeypatch):
+    parsed, game_times = [], sessions.game_times
+    monkeypatch.setattr(sessions, "game_times", lambda games: parsed.append(games.count()) or game_times(games))
+    pdir, gdir, work = str(tmp_path / "polls"), str(tmp_path / "games"), str(tmp_path / "job")
+    write_file(polls_df(spark, []), pdir)
+    for game in (daily_game_row(), live_game_row()):
+        write_file(games_df(spark, [game]), gdir)
+        online_sessions_stream(spark, pdir, gdir, work, buckets=4)
+    assert [n for n in parsed if n] == [1, 1]
+
+
 def test_ingest_stream_writes_new_rows_only(spark, tmp_path):
     base = games_df(spark, [("alice", f"old{i}", ts("2024-06-01 12:00:00"), ts("2024-06-01 13:00:00"), "{}")
                             for i in range(20)])
