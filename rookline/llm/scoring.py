@@ -3,7 +3,8 @@
 A text's characters are written in prefix codes, and every bit is predicted.  Three contexts are hashed to counters of the
 bits that followed them in the training texts: the last two characters, the last four, and the word so far.  Each gives the log
 odds of the next bit; their weighted sum, squashed, is its probability.  How sure the longest context is picks the set of
-weights, which are learnt bit after bit.  A last table refines the result by what came of equal predictions before.
+weights.  A last table refines the result by what came of similar predictions.  Codes, counters, weights and that table are
+learnt from all training texts: tasks count what occurs in theirs, and the sums have a fixed size.
 
 Beside it stands a base score that knows single words only.  The counts of frequent words are at hand in every task; those
 of all others stay a distributed table.
@@ -14,7 +15,7 @@ from __future__ import annotations
 import heapq
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,6 @@ CONTEXTS = 3
 #: Texts are taken in slices of about this many bytes, whose arrays fit the processor's cache; longer texts are slices
 #: of their own.
 SLICE_BYTES = 1 << 16
-#: The weights are fitted on about this many training texts of at most so many characters.  All training texts are counted.
-SAMPLE_TEXTS, SAMPLE_CHARS = 400, 10_000
-#: How far one error moves the weights.
-ONLINE_RATE = 0.02
 #: Log odds are kept in steps of a twelfth.
 STEPS = 12.0
 #: The end of a text, and what stands before its start; no character contains this byte.
@@ -65,9 +62,10 @@ class BitCode:
     """Prefix codes for bytes, one for each byte before: what often follows it takes few bits."""
 
     def __init__(self, data: np.ndarray):
-        """Learn how often bytes follow each other in `data`."""
-        pairs = np.bincount(data[:-1].astype(np.int64) << 8 | data[1:], minlength=1 << 16).reshape(256, 256)
-        often = np.bincount(data, minlength=256)
+        """Learn how often bytes follow each other in `data`, or take a table of these counts."""
+        if data.ndim == 1:
+            data = np.bincount(data[:-1].astype(np.int64) << 8 | data[1:], minlength=1 << 16).reshape(256, 256)
+        pairs, often = data, data.sum(axis=0)
         usual, steps = _code_tree((16 * often + 1).tolist()), []
         for before in range(256):
             # A byte that was hardly seen has the code of all bytes.
@@ -81,29 +79,38 @@ class BitCode:
         self.places = (mix(nodes) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
+def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in one line of bytes, the places in it that are coded, the byte before and the byte at each, and the first
+    coded place of each text, counted among these."""
+    data, bounds = text_bytes(texts)
+    sizes = np.diff(bounds)
+    # Every text stands behind some ends and before one, so that it begins like all others.
+    line = np.full(len(data) + (BEFORE + 1) * len(sizes), END, np.uint8)
+    shift = np.repeat(BEFORE + (BEFORE + 1) * np.arange(len(sizes)), sizes)
+    line[np.arange(len(data)) + shift] = LOWER[data]
+    coded = np.ones(len(line), bool)
+    first = bounds[:-1] + (BEFORE + 1) * np.arange(len(sizes))
+    coded[(first[:, None] + np.arange(BEFORE)).ravel()] = False
+    coded = np.flatnonzero(coded)
+    return line, coded, line[coded - 1].astype(np.int64) << 8 | line[coded], bounds[:-1] + np.arange(len(sizes))
+
+
 class Bits:
     """The bits of some texts, each with the counters that its contexts point at."""
 
     def __init__(self, texts: pa.Array, code: BitCode):
-        data, bounds = text_bytes(texts)
-        sizes = np.diff(bounds)
-        # Every text stands behind some ends and before one, so that it begins like all others.
-        line = np.full(len(data) + (BEFORE + 1) * len(sizes), END, np.uint8)
-        shift = np.repeat(BEFORE + (BEFORE + 1) * np.arange(len(sizes)), sizes)
-        line[np.arange(len(data)) + shift] = LOWER[data]
-        coded = np.ones(len(line), bool)
-        first = bounds[:-1] + (BEFORE + 1) * np.arange(len(sizes))
-        coded[(first[:, None] + np.arange(BEFORE)).ravel()] = False
-        coded = np.flatnonzero(coded)
-        symbols = line[coded - 1].astype(np.int64) << 8 | line[coded]
-
+        line, coded, symbols, first = _symbols(texts)
         lengths = code.lengths[symbols]
-        self.symbol = np.repeat(np.arange(len(symbols)), lengths)
-        entry = np.arange(len(self.symbol)) - np.repeat(np.cumsum(lengths) - lengths - code.starts[symbols], lengths)
+        ends = np.cumsum(lengths)
+        begins = np.zeros(ends[-1] if len(ends) else 0, np.int8)
+        begins[ends[:-1]] = 1
+        self.symbol = np.cumsum(begins, dtype=np.int64)
+        entry = np.take(code.starts[symbols] - ends + lengths, self.symbol)
+        entry += np.arange(len(entry))
         self.bits, self.places = np.take(code.bits, entry), np.take(code.places, entry)
         self.contexts = [c[coded].astype(np.int64) for c in self._contexts(line)]
         #: The number of bits before each text.
-        self.bounds = np.append(0, np.cumsum(np.add.reduceat(lengths, bounds[:-1] + np.arange(len(sizes))))) if len(sizes) else np.zeros(1, np.int64)
+        self.bounds = np.append((ends - lengths)[first], len(entry))
 
     @staticmethod
     def _contexts(line: np.ndarray) -> Iterator[np.ndarray]:
@@ -140,16 +147,12 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-def count_bits(docs: DataFrame, code: BitCode) -> np.ndarray:
-    """How often a 0 and a 1 followed each counter's contexts, over all texts: contexts x counters x 2."""
-    shared = docs.sparkSession.sparkContext.broadcast(code)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((CONTEXTS, 2 << CELL_BITS), np.uint32)
+def _summed(docs: DataFrame, size: int, count: Callable[[pa.Array, np.ndarray], None]) -> np.ndarray:
+    """A table of `size` numbers to which `count` adds what it finds in texts, summed over all texts."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(size, np.uint32)
         for part in itertools.chain.from_iterable(map(slices, batches)):
-            bits = Bits(part["text"], shared.value)
-            for context in range(CONTEXTS):
-                np.add.at(held[context], bits.cells(context) << 1 | bits.bits, np.uint32(1))
+            count(part["text"], held)
         parts = held.reshape(-1, 2 * PART)
         for i in np.flatnonzero(parts.any(axis=1)).tolist():
             yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([parts[i].tobytes()], pa.binary())], ["part", "counts"])
@@ -164,10 +167,55 @@ def count_bits(docs: DataFrame, code: BitCode) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([counts.tobytes()], pa.binary())], ["part", "counts"])
 
     schema = "part long, counts binary"
-    total = np.zeros((CONTEXTS << CELL_BITS) * 2 // (2 * PART) * 2 * PART, np.int64).reshape(-1, 2 * PART)
-    for part, counts in docs.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
+    total = np.zeros((size // (2 * PART), 2 * PART), np.int64)
+    for part, counts in docs.select("text").mapInArrow(run, schema).repartition("part").mapInArrow(add, schema).toLocalIterator():
         total[part] = np.frombuffer(counts, np.int64)
-    return total.reshape(CONTEXTS, 1 << CELL_BITS, 2)
+    return total.ravel()
+
+
+def count_pairs(docs: DataFrame) -> np.ndarray:
+    """How often each byte follows each other one, over all texts and their ends: byte before x byte."""
+    def count(texts: pa.Array, held: np.ndarray) -> None:
+        held += np.bincount(_symbols(texts)[2], minlength=1 << 16).astype(np.uint32)
+
+    return _summed(docs, 1 << 16, count).reshape(256, 256)
+
+
+def count_bits(docs: DataFrame, code: BitCode) -> np.ndarray:
+    """How often a 0 and a 1 followed each counter's contexts, over all texts: contexts x counters x 2."""
+    shared = docs.sparkSession.sparkContext.broadcast(code)
+
+    def count(texts: pa.Array, held: np.ndarray) -> None:
+        bits = Bits(texts, shared.value)
+        for context, counters in enumerate(held.reshape(CONTEXTS, -1)):
+            np.add.at(counters, bits.cells(context) << 1 | bits.bits, np.uint32(1))
+
+    return _summed(docs, CONTEXTS << CELL_BITS + 1, count).reshape(CONTEXTS, 1 << CELL_BITS, 2)
+
+
+def count_predictions(docs: DataFrame, code: BitCode, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What came of the contexts' predictions, over all bits of all texts.
+
+    Each context's log odds fall into GRADES.  Returns how often a 0 and a 1 came with each combination of grades (grade of
+    the first, second and third context x 2) and the mean log odds of each context's grades.  Each bit is predicted from
+    counters that do not count it itself."""
+    grades, means = [], []
+    for context, (zeros, ones) in enumerate(counts.transpose(0, 2, 1)):
+        odds = np.stack([_log_odds(np.maximum(zeros - 1, 0), ones), _log_odds(zeros, np.maximum(ones - 1, 0))], axis=1).ravel()
+        grade, often = _GRADE[odds.view(np.uint8)], counts[context].ravel()
+        means.append(np.bincount(grade, often * odds.astype(float), GRADES) / np.maximum(np.bincount(grade, often, GRADES), 1))
+        grades.append((grade << 11 - 5 * context).astype(np.uint16))
+    shared = docs.sparkSession.sparkContext.broadcast((code, grades))
+
+    def count(texts: pa.Array, held: np.ndarray) -> None:
+        code, grades = shared.value
+        bits = Bits(texts, code)
+        came = bits.bits.astype(np.uint16)
+        for context in range(CONTEXTS):
+            came |= np.take(grades[context], bits.cells(context) << 1 | bits.bits)
+        held += np.bincount(came, minlength=len(held)).astype(np.uint32)
+
+    return _summed(docs, 2 * GRADES ** CONTEXTS, count).reshape(*[GRADES] * CONTEXTS, 2), np.stack(means)
 
 
 def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -179,41 +227,32 @@ _SURENESS = np.digitize(np.abs(np.arange(256).astype(np.uint8).view(np.int8).ast
 SETS = int(_SURENESS.max()) + 1
 #: Mixed log odds fall in steps of an eighth from -12 to 12.
 LEVELS = 193
+#: Log odds of one context in coarse grades, which never cross the bounds between sets of weights.
+GRADES = 32
+_GRADE = np.arange(256).astype(np.uint8).view(np.int8).astype(int)
+_GRADE = 16 + np.sign(_GRADE) * np.digitize(np.abs(_GRADE), (1, 4, 8, 12, 16, 21, 26, 32, 38, 45, 52, 60, 72, 86, 104))
 
 
 class MixingModel:
     """Counters turned to log odds, the weights that mix them, and what the mixed odds have come to mean."""
 
-    def __init__(self, code: BitCode, counts: np.ndarray, sample: pa.Array):
+    def __init__(self, code: BitCode, counts: np.ndarray, came: np.ndarray, means: np.ndarray):
+        """`came` and `means` are what `count_predictions` found for these counts."""
         self.code = code
         self.odds = [_log_odds(counts[c, :, 0], counts[c, :, 1]) for c in range(CONTEXTS)]
-        self.weights = np.full((SETS, CONTEXTS), 0.5 / STEPS, np.float32)
-        self._fit(counts, sample)
-
-    def _fit(self, counts: np.ndarray, sample: pa.Array) -> None:
-        """Learn the weights online, and how often the bit was 1 at each level of the mixed odds.
-
-        Each bit is predicted from counters that do not count it itself."""
-        # Every level begins as what it says, with the weight of some bits.
-        chance = _squash(np.linspace(-12, 12, LEVELS))
-        seen = 20 * np.stack([1 - chance, chance], axis=1)[None].repeat(SETS, axis=0)
-        for part in slices(pa.RecordBatch.from_arrays([sample], ["text"])):
-            bits = Bits(part["text"], self.code)
-            one = bits.bits.astype(np.int64)
-            found = [counts[c][bits.cells(c)] for c in range(CONTEXTS)]
-            odds = np.stack([_log_odds(np.maximum(n[:, 0] - 1 + one, 0), np.maximum(n[:, 1] - one, 0)) for n in found], axis=1)
-            which = _SURENESS[odds[:, 1].view(np.uint8)]
-            odds = odds.astype(np.float32)
-            for low in range(0, len(one), 256):
-                step = slice(low, low + 256)
-                mixed = (odds[step] * self.weights[which[step]]).sum(axis=1)
-                np.add.at(seen, (which[step], _level(mixed), one[step]), 1)
-                error = one[step] - _squash(mixed)
-                for s in range(SETS):
-                    held = which[step] == s
-                    self.weights[s] += ONLINE_RATE / STEPS ** 2 * (error[held] @ odds[step][held]) / 16
+        self.weights = np.zeros((SETS, CONTEXTS), np.float32)
         #: The log10 probability of a 0 and of a 1, by set and level.
-        self.chances = np.log10(seen / seen.sum(axis=2, keepdims=True)).astype(np.float32).ravel()
+        self.chances = np.zeros((SETS, LEVELS, 2), np.float32)
+        odds = np.stack(np.meshgrid(*means, indexing="ij"), axis=-1)
+        which = np.zeros(GRADES, int)
+        which[_GRADE] = _SURENESS
+        for s in range(SETS):
+            held = came[:, which == s].reshape(-1, 2)
+            x = odds[:, which == s].reshape(-1, CONTEXTS)[held.any(axis=1)]
+            held = held[held.any(axis=1)]
+            self.weights[s] = _fit(x / STEPS, held) / STEPS
+            self.chances[s] = _refine(x @ self.weights[s], held)
+        self.chances = self.chances.ravel()
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The log10 probability of each text."""
@@ -225,6 +264,42 @@ class MixingModel:
         return np.add.reduceat(came, bits.bounds[:-1], dtype=np.float64)
 
 
+def _fit(odds: np.ndarray, came: np.ndarray) -> np.ndarray:
+    """The weights under which the 0s and 1s that came with these log odds are likeliest.
+
+    They are drawn a little to one half each, which decides where nothing came."""
+    usual = np.full(CONTEXTS, 0.5)
+
+    def cost(weights: np.ndarray) -> float:
+        mixed = odds @ weights
+        return (came[:, 0] * np.logaddexp(0, mixed) + came[:, 1] * np.logaddexp(0, -mixed)).sum() + 5 * ((weights - usual) ** 2).sum()
+
+    weights, total = usual, came.sum(axis=1)
+    for _ in range(50):
+        chance = _squash(odds @ weights)
+        slope = odds.T @ (came[:, 1] - total * chance) - 10 * (weights - usual)
+        bend = (odds.T * (total * chance * (1 - chance))) @ odds + 10 * np.eye(CONTEXTS)
+        step = np.linalg.solve(bend, slope)
+        while np.abs(step).max() > 1e-6 and cost(weights + step) > cost(weights):
+            step = step / 2
+        if np.abs(step).max() <= 1e-6:
+            break
+        weights = weights + step
+    return weights
+
+
+def _refine(mixed: np.ndarray, came: np.ndarray) -> np.ndarray:
+    """The log10 probability of a 0 and a 1 at each level: what it says, corrected by what came at levels near it."""
+    says = np.linspace(-12, 12, LEVELS)
+    chance = np.stack([_squash(-says), _squash(says)], axis=1)
+    near = np.maximum(1 - np.abs(says[:, None] - says) / 0.75, 0)
+    level, own = _level(mixed), np.stack([_squash(-mixed), _squash(mixed)], axis=1) * came.sum(axis=1, keepdims=True)
+    found, expected = (near @ np.stack([np.bincount(level, n[:, bit], LEVELS) for bit in (0, 1)], axis=1) for n in (came, own))
+    # Every level begins as what it says, with the weight of some bits.
+    chance = chance * (found + 20 * chance) / (expected + 20 * chance)
+    return np.log10(chance / chance.sum(axis=1, keepdims=True))
+
+
 def _squash(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
@@ -234,14 +309,10 @@ def _level(mixed: np.ndarray) -> np.ndarray:
 
 
 def train(docs: DataFrame) -> MixingModel:
-    """A model of all texts of docs."""
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARS)).select("doc_id", "text")
-    share = SAMPLE_TEXTS / max(short.count(), 1)
-    picked = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < int(share * (1 << 40))
-    sample = pa.array([r["text"] for r in short.where(picked).limit(4 * SAMPLE_TEXTS).collect()], pa.string())
-    code = BitCode(np.concatenate([np.append(LOWER[text_bytes(sample[i:i + 1])[0]], np.uint8(END)) for i in range(len(sample))]
-                                  or [np.full(2, END, np.uint8)]))
-    return MixingModel(code, count_bits(docs, code), sample)
+    """A model of all texts of docs, each read whole."""
+    code = BitCode(count_pairs(docs))
+    counts = count_bits(docs, code)
+    return MixingModel(code, counts, *count_predictions(docs, code, counts))
 
 
 def count_words(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rookline.llm.scoring import END, BitCode, Bits, score_texts
+from rookline.llm.scoring import END, BitCode, Bits, score_texts, train
 
 
 def tokens(text):
@@ -80,6 +80,17 @@ def test_a_text_has_the_same_bits_alone_and_among_others():
             assert alone.cells(c).tolist() == together.cells(c)[part].tolist()
 
 
+def test_codes_and_weights_are_learnt_from_every_text(spark):
+    # One long text alone has the letter; all others are short.
+    docs = spark.createDataFrame([(i, f"short text {i}") for i in range(300)] + [(300, "\u0436" * 20_000)], "doc_id long, text string")
+    whole, parts = train(docs.repartition(1)), train(docs.repartition(6))
+    first, second = "\u0436".encode()
+    assert whole.code.lengths[first << 8 | second] <= 2 and whole.code.lengths[second << 8 | first] <= 2
+    assert whole.weights.tolist() == parts.weights.tolist() and whole.chances.tolist() == parts.chances.tolist()
+    # Weights follow the texts: without the long one they are others.
+    assert train(docs.where("doc_id < 300")).weights.tolist() != whole.weights.tolist()
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert score_texts(spark.createDataFrame([], schema)).collect() == []
