@@ -4,7 +4,8 @@ A text's characters are written in prefix codes, and every bit is predicted.  Th
 bits that followed them in the training texts: the last two characters, the last four, and the word so far.  Each gives the log
 odds of the next bit; their weighted sum, squashed, is its probability.  How sure the longest context is picks the set of
 weights.  A last table refines the result by what came of similar predictions.  Codes, counters, weights and that table are
-learnt from all training texts: tasks count what occurs in theirs, and the sums have a fixed size.
+learnt from all training texts: tasks count what occurs in theirs, and the sums have a fixed size.  Most characters occur
+again and again in the same contexts; a task works out the bits of such a character once for all places where it came.
 
 Beside it stands a base score that knows single words only.  The counts of frequent words are at hand in every task; those
 of all others stay a distributed table.
@@ -31,6 +32,8 @@ CONTEXTS = 3
 #: Texts are taken in slices of about this many bytes, whose arrays fit the processor's cache; longer texts are slices
 #: of their own.
 SLICE_BYTES = 1 << 16
+#: About so many characters are searched for equal ones at a time.
+TOGETHER = 1 << 20
 #: Log odds are kept in steps of a twelfth.
 STEPS = 12.0
 #: The end of a text, and what stands before its start; no character contains this byte.
@@ -95,11 +98,51 @@ def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     return line, coded, line[coded - 1].astype(np.int64) << 8 | line[coded], bounds[:-1] + np.arange(len(sizes))
 
 
+def _hashed(context: np.ndarray, factor: int) -> np.ndarray:
+    x = (context ^ context >> np.uint32(15)) * np.uint32(factor)
+    return (x ^ x >> np.uint32(13)) * np.uint32(0x27D4EB2F) >> np.uint32(32 - CELL_BITS)
+
+
+def _characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Every coded character in one number with all that its contexts see, and the first character of each text.
+
+    From the top: the hash of the word so far, the four characters before, the character."""
+    line, coded, symbols, first = _symbols(texts)
+    # The word so far is the sum of its characters, each times a weight for its place.
+    n = len(line)
+    apart = WHITE[line] | (line == END)
+    start = np.maximum.accumulate(np.where(apart, np.arange(n) + 1, 0))
+    place = np.arange(n) - start + apart
+    sums = np.zeros(n + 1, np.uint32)
+    np.cumsum((line + np.uint32(1)) * _PLACE_WEIGHTS[place & 63], out=sums[1:], dtype=np.uint32)
+    before = np.append(0, start[:-1]) if n else start
+    word = _hashed(sums[:-1] - sums[before], 0xC2B2AE35)
+    characters = word[coded].astype(np.int64) << 40 | symbols
+    for back in (2, 3, 4):
+        characters |= line[coded - back].astype(np.int64) << 8 * back
+    return characters, first
+
+
+def _distinct(texts: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The different characters of many texts, as `_characters` gives them, and how often each came."""
+    held: list[np.ndarray] = []
+    for last, part in itertools.chain(((False, part) for part in texts), [(True, None)]):
+        if not last:
+            held.append(_characters(part)[0])
+        if held and (last or sum(map(len, held)) >= TOGETHER):
+            found, times = np.unique(np.concatenate(held), return_counts=True)
+            held = []
+            for i in range(0, len(found), SLICE_BYTES):
+                yield found[i:i + SLICE_BYTES], times[i:i + SLICE_BYTES]
+
+
 class Bits:
-    """The bits of some texts, each with the counters that its contexts point at."""
+    """The bits of some texts or single characters, each with the counters that its contexts point at."""
 
-    def __init__(self, texts: pa.Array, code: BitCode):
-        line, coded, symbols, first = _symbols(texts)
+    def __init__(self, of: pa.Array | np.ndarray, code: BitCode):
+        """`of` holds texts, or characters as `_characters` gives them."""
+        characters, first = (of, np.arange(len(of))) if isinstance(of, np.ndarray) else _characters(of)
+        symbols = characters & 0xFFFF
         lengths = code.lengths[symbols]
         ends = np.cumsum(lengths)
         begins = np.zeros(ends[-1] if len(ends) else 0, np.int8)
@@ -108,28 +151,12 @@ class Bits:
         entry = np.take(code.starts[symbols] - ends + lengths, self.symbol)
         entry += np.arange(len(entry))
         self.bits, self.places = np.take(code.bits, entry), np.take(code.places, entry)
-        self.contexts = [c[coded].astype(np.int64) for c in self._contexts(line)]
-        #: The number of bits before each text.
+        four = (characters >> 8).astype(np.uint32)
+        self.contexts = [_hashed(four & np.uint32(0xFFFF), 0x9E3779B1).astype(np.int64),
+                         _hashed(four, 0x85EBCA6B).astype(np.int64), characters >> 40]
+        #: The number of bits before each text or character, and of all.
         self.bounds = np.append((ends - lengths)[first], len(entry))
 
-    @staticmethod
-    def _contexts(line: np.ndarray) -> Iterator[np.ndarray]:
-        wide = np.concatenate([np.full(BEFORE, END, np.uint8), line]).astype(np.uint32)
-        n = len(line)
-        two = wide[3:n + 3] | wide[2:n + 2] << np.uint32(8)
-        four = two | wide[1:n + 1] << np.uint32(16) | wide[:n] << np.uint32(24)
-        # The word so far is the sum of its characters, each times a weight for its place.
-        apart = WHITE[line] | (line == END)
-        start = np.maximum.accumulate(np.where(apart, np.arange(n) + 1, 0))
-        place = np.arange(n) - start + apart
-        sums = np.zeros(n + 1, np.uint32)
-        np.cumsum((line + np.uint32(1)) * _PLACE_WEIGHTS[place & 63], out=sums[1:], dtype=np.uint32)
-        before = np.append(0, start[:-1]) if n else start
-        word = sums[:-1] - sums[before]
-        for context, factor in zip((two, four, word), (0x9E3779B1, 0x85EBCA6B, 0xC2B2AE35)):
-            x = (context ^ context >> np.uint32(15)) * np.uint32(factor)
-            yield (x ^ x >> np.uint32(13)) * np.uint32(0x27D4EB2F) >> np.uint32(32 - CELL_BITS)
-
     def cells(self, context: int) -> np.ndarray:
         return np.take(self.contexts[context], self.symbol) ^ self.places
 
@@ -137,22 +164,21 @@ class Bits:
 _PLACE_WEIGHTS = (mix(np.arange(1, 65, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about SLICE_BYTES of text each."""
+def slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about `size` bytes of text each."""
     _, bounds = text_bytes(batch["text"])
     start = 0
     while start < len(batch):
-        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
 
 
-def _summed(docs: DataFrame, size: int, count: Callable[[pa.Array, np.ndarray], None]) -> np.ndarray:
+def _summed(docs: DataFrame, size: int, count: Callable[[Iterator[pa.Array], np.ndarray], None]) -> np.ndarray:
     """A table of `size` numbers to which `count` adds what it finds in texts, summed over all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(size, np.uint32)
-        for part in itertools.chain.from_iterable(map(slices, batches)):
-            count(part["text"], held)
+        count((part["text"] for part in itertools.chain.from_iterable(map(slices, batches))), held)
         parts = held.reshape(-1, 2 * PART)
         for i in np.flatnonzero(parts.any(axis=1)).tolist():
             yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([parts[i].tobytes()], pa.binary())], ["part", "counts"])
@@ -175,8 +201,9 @@ def _summed(docs: DataFrame, size: int, count: Callable[[pa.Array, np.ndarray],
 
 def count_pairs(docs: DataFrame) -> np.ndarray:
     """How often each byte follows each other one, over all texts and their ends: byte before x byte."""
-    def count(texts: pa.Array, held: np.ndarray) -> None:
-        held += np.bincount(_symbols(texts)[2], minlength=1 << 16).astype(np.uint32)
+    def count(texts: Iterator[pa.Array], held: np.ndarray) -> None:
+        for part in texts:
+            held += np.bincount(_symbols(part)[2], minlength=1 << 16).astype(np.uint32)
 
     return _summed(docs, 1 << 16, count).reshape(256, 256)
 
@@ -185,10 +212,12 @@ def count_bits(docs: DataFrame, code: BitCode) -> np.ndarray:
     """How often a 0 and a 1 followed each counter's contexts, over all texts: contexts x counters x 2."""
     shared = docs.sparkSession.sparkContext.broadcast(code)
 
-    def count(texts: pa.Array, held: np.ndarray) -> None:
-        bits = Bits(texts, shared.value)
-        for context, counters in enumerate(held.reshape(CONTEXTS, -1)):
-            np.add.at(counters, bits.cells(context) << 1 | bits.bits, np.uint32(1))
+    def count(texts: Iterator[pa.Array], held: np.ndarray) -> None:
+        for characters, times in _distinct(texts):
+            bits = Bits(characters, shared.value)
+            times = np.take(times.astype(np.uint32), bits.symbol)
+            for context, counters in enumerate(held.reshape(CONTEXTS, -1)):
+                np.add.at(counters, bits.cells(context) << 1 | bits.bits, times)
 
     return _summed(docs, CONTEXTS << CELL_BITS + 1, count).reshape(CONTEXTS, 1 << CELL_BITS, 2)
 
@@ -207,13 +236,14 @@ def count_predictions(docs: DataFrame, code: BitCode, counts: np.ndarray) -> tup
         grades.append((grade << 11 - 5 * context).astype(np.uint16))
     shared = docs.sparkSession.sparkContext.broadcast((code, grades))
 
-    def count(texts: pa.Array, held: np.ndarray) -> None:
+    def count(texts: Iterator[pa.Array], held: np.ndarray) -> None:
         code, grades = shared.value
-        bits = Bits(texts, code)
-        came = bits.bits.astype(np.uint16)
-        for context in range(CONTEXTS):
-            came |= np.take(grades[context], bits.cells(context) << 1 | bits.bits)
-        held += np.bincount(came, minlength=len(held)).astype(np.uint32)
+        for characters, times in _distinct(texts):
+            bits = Bits(characters, code)
+            came = bits.bits.astype(np.uint16)
+            for context in range(CONTEXTS):
+                came |= np.take(grades[context], bits.cells(context) << 1 | bits.bits)
+            held += np.bincount(came, np.take(times.astype(float), bits.symbol), len(held)).astype(np.uint32)
 
     return _summed(docs, 2 * GRADES ** CONTEXTS, count).reshape(*[GRADES] * CONTEXTS, 2), np.stack(means)
 
@@ -255,12 +285,19 @@ class MixingModel:
         self.chances = self.chances.ravel()
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The log10 probability of each text."""
-        bits = Bits(texts, self.code)
+        """The log10 probability of each text; there must be one at least."""
+        parts = [_characters(part["text"]) for part in slices(pa.record_batch([texts], ["text"]))]
+        found, which = np.unique(np.concatenate([characters for characters, _ in parts]), return_inverse=True)
+        scores = np.concatenate([self._scores(found[i:i + SLICE_BYTES]) for i in range(0, len(found), SLICE_BYTES)])
+        before = itertools.accumulate((len(characters) for characters, _ in parts), initial=0)
+        return np.add.reduceat(scores[which], np.concatenate([first + n for (_, first), n in zip(parts, before)]))
+
+    def _scores(self, characters: np.ndarray) -> np.ndarray:
+        bits = Bits(characters, self.code)
         odds = [np.take(self.odds[c], bits.cells(c)) for c in range(CONTEXTS)]
-        which = np.take(_SURENESS, odds[1].view(np.uint8))
-        mixed = sum(np.take(self.weights[:, c], which) * odds[c] for c in range(CONTEXTS))
-        came = np.take(self.chances, 2 * (LEVELS * which + _level(mixed)) + bits.bits)
+        longest = odds[1].view(np.uint8).astype(np.int64)
+        mixed = sum(np.take(self.weights[_SURENESS, c], longest) * odds[c] for c in range(CONTEXTS))
+        came = np.take(self.chances, 2 * (_level(mixed) + np.take(LEVELS * _SURENESS, longest)) + bits.bits)
         return np.add.reduceat(came, bits.bounds[:-1], dtype=np.float64)
 
 
@@ -326,6 +363,14 @@ def count_words(docs: DataFrame) -> DataFrame:
     return stored(docs.select("text").mapInArrow(run, "word long, c long").groupBy("word").agg(F.sum("c").alias("c")), "words")
 
 
+def _counted(owner: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different words of each owner, and how often each occurs there."""
+    order = np.lexsort((words, owner))
+    owner, words = owner[order], words[order]
+    last = np.flatnonzero(np.append((owner[1:] != owner[:-1]) | (words[1:] != words[:-1]), [True] * (len(words) > 0)))
+    return owner[last], words[last], np.diff(last, prepend=-1)
+
+
 def held_out() -> Column:
     """A fixed tenth of the documents that nothing is learnt from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
@@ -354,7 +399,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, words, often = shared.value
-        for part in itertools.chain.from_iterable(map(slices, batches)):
+        for part in (part for batch in batches for part in slices(batch, TOGETHER)):
             hashes, bounds = word_hashes(part["text"], fold_case=True)
             hashes = hashes.view(np.int64)
             owner = np.repeat(np.arange(len(part)), np.diff(bounds))
@@ -368,8 +413,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     pa.array(base), pa.array(model.score(part["text"]))]
             yield pa.RecordBatch.from_arrays(rows, names)
             # Rare words look up their count in the distributed table.
-            rare = np.unique(np.stack([owner[~found], hashes[~found]]), axis=1, return_counts=True)
-            (owner, hashes), times = rare
+            owner, hashes, times = _counted(owner[~found], hashes[~found])
             nothing = [pa.nulls(len(owner), column.type) for column in rows[3:]]
             yield pa.RecordBatch.from_arrays([pa.array(keys[owner]), pa.array(hashes), pa.array(times.astype(np.int32)),
                                               *nothing], names)

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rookline.llm.scoring import END, BitCode, Bits, score_texts, train
+from rookline.llm import scoring
+from rookline.llm.scoring import END, BitCode, Bits, count_bits, count_pairs, count_predictions, score_texts, train
 
 
 def tokens(text):
@@ -91,6 +92,24 @@ def test_codes_and_weights_are_learnt_from_every_text(spark):
     assert train(docs.where("doc_id < 300")).weights.tolist() != whole.weights.tolist()
 
 
+def test_a_character_that_comes_again_in_its_contexts_is_worked_out_once(spark, monkeypatch):
+    # Made-up texts: one that says the same 2000 times, and some others.
+    texts = ["the same again, " * 2000, "", "Other words", "other wordS \u00e9"]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
+    code = BitCode(count_pairs(docs))
+    counts, bits = count_bits(docs, code), Bits(pa.array(texts), code)
+    for context in range(3):
+        each = np.bincount(bits.cells(context) << 1 | bits.bits, minlength=counts[context].size)
+        assert (counts[context].ravel() == each).all()
+    assert count_predictions(docs, code, counts)[0].sum() == len(bits.bits)
+
+    model, worked_out = train(docs), []
+    monkeypatch.setattr(scoring, "Bits", lambda of, code: worked_out.append(len(of)) or Bits(of, code))
+    together = model.score(pa.array(texts))
+    assert sum(worked_out) < 100
+    assert np.allclose(together, [model.score(pa.array([text]))[0] for text in texts], rtol=1e-12)
+
+
 def test_nothing_to_learn_from(spark):
     schema = "doc_id long, text string"
     assert score_texts(spark.createDataFrame([], schema)).collect() == []
